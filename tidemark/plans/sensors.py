@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import event_time
 from tidemark.operators import event_time as et
-from tidemark.operators import records, running, windows
+from tidemark.operators import records, running, timers, windows
 from tidemark.operators.lookup import label_by_latest_control
 from tidemark.sources.tables import distinct_records, read_table
 
@@ -242,3 +242,24 @@ def control_lookup(spark: SparkSession, root: str) -> DataFrame:
                                 "control_events")
     labelled = label_by_latest_control(data, controls)
     return labelled.select("seq", "id", "ts", "vc", "control_seq", "label")
+
+
+# --- timers and approximate aggregates -------------------------------------------
+
+def delayed_emit(spark: SparkSession, root: str, delay_seconds: int = 10) -> DataFrame:
+    """An arrival row per reading and a follow-up 10 s of processing time
+    later, one per sensor and arrival instant."""
+    df = distinct_records(_readings(spark, root, "seq", "id", "arrived_at"),
+                          "sensor_readings")
+    return timers.delayed_emit(df, "id", "arrived_at", delay_seconds)
+
+
+def approx_vc_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 95th percentile per sensor and hour."""
+    df = distinct_records(_valued(spark, root, "seq", "id", "ts", "vc"), "sensor_readings")
+    w = windows.with_event_window(df, "ts", 3_600_000)
+    q = F.percentile_approx("vc", [0.5, 0.95], accuracy)
+    return (w.groupBy("id", "window_start", "window_end")
+            .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
+            .select("id", "window_start", "window_end", "readings",
+                    F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
