@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Iterator
 from urllib.parse import urlparse
 
 from pyspark import cloudpickle
@@ -61,24 +60,31 @@ class FeedSlice(InputPartition):
         self.partition, self.files, self.start, self.end = partition, files, start, end
 
 
-def _read_slice(part: FeedSlice) -> Iterator[tuple]:
-    import datetime
-
+def _read_slice(part: FeedSlice):
+    """Arrow batches of the slice's rows, stamped with their event time."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
     import pyarrow.parquet as pq
-    epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+    utc = pa.timestamp("us", tz="UTC")
     pos = 0
     for f in part.files:
         meta = pq.ParquetFile(f)
         n = meta.metadata.num_rows
         lo, hi = max(part.start - pos, 0), min(part.end - pos, n)
         pos += n
-        if lo >= hi:
-            continue
-        table = meta.read(columns=["seq", "id", "ts", "vc", "arrived_at"]).slice(lo, hi - lo)
-        for row in table.to_pylist():
-            ts = row["ts"]
-            stamp = None if ts is None else epoch + datetime.timedelta(milliseconds=ts)
-            yield (row["seq"], row["id"], ts, row["vc"], row["arrived_at"], stamp)
+        if lo < hi:
+            t = meta.read(columns=["seq", "id", "ts", "vc", "arrived_at"]).slice(lo, hi - lo)
+            arrived = t.column("arrived_at")
+            if arrived.type.tz is None:
+                # Spark stores instants as UTC values without a zone.
+                arrived = arrived.cast(pa.timestamp("us")).cast(utc)
+            ts = t.column("ts").cast(pa.int64())
+            stamp = pc.multiply(ts, 1000).cast(pa.timestamp("us")).cast(utc)
+            table = pa.table({"seq": t.column("seq").cast(pa.int64()),
+                              "id": t.column("id").cast(pa.string()),
+                              "ts": ts, "vc": t.column("vc").cast(pa.int32()),
+                              "arrived_at": arrived.cast(utc), "event_time": stamp})
+            yield from table.to_batches()
         if pos >= part.end:
             break
 
@@ -98,7 +104,7 @@ class SensorFeedStreamReader(DataSourceStreamReader):
         return [FeedSlice(p, files[p], int(start.get(p, 0)), int(end[p]))
                 for p in sorted(end) if int(end[p]) > int(start.get(p, 0))]
 
-    def read(self, partition: FeedSlice) -> Iterator[tuple]:
+    def read(self, partition: FeedSlice):
         return _read_slice(partition)
 
     def commit(self, end: dict) -> None:
@@ -113,7 +119,7 @@ class SensorFeedReader(DataSourceReader):
         return [FeedSlice(p, files, 0, sum(_row_counts(files)))
                 for p, files in _partition_files(self.feed).items()]
 
-    def read(self, partition: FeedSlice) -> Iterator[tuple]:
+    def read(self, partition: FeedSlice):
         return _read_slice(partition)
 
 
