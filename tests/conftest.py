@@ -1,4 +1,8 @@
-"""Shared fixtures: a local Spark session, the test tables and DuckDB views."""
+"""Shared fixtures: a local Spark session, the test tables and DuckDB views.
+
+``TEST_DATA_DIR`` names the folder holding the table folders ``sf0.001``,
+``sf0.01``, ``sf0.1`` and ``odd``.
+"""
 
 from __future__ import annotations
 
@@ -42,13 +46,6 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) \
-        else os.path.join(data_root(), "odd")
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
