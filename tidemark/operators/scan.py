@@ -14,8 +14,9 @@ two phases:
    chunk totals per key to get each chunk's *offset* (everything before it),
    and join the offsets back on ``(key, chunk)``.
 
-The large side is shuffled once, by ``(key, chunk)``; the join reuses that
-partitioning, and only the chunk table moves again.  Aggregates must be
+The large side is shuffled once, by ``(key, chunk)``: the chunk totals are
+read from the windowed rows, both branches share that one exchange, the join
+reuses its partitioning, and only the small chunk table moves again.  Aggregates must be
 associative: sums, counts, minima and maxima, including minima and maxima of
 structs, which give "first record" and "record holding the maximum".
 """
@@ -27,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK = "_chunk"
 
@@ -86,6 +88,16 @@ def range_chunk(df: DataFrame, column: str, chunks: int | None = None) -> Column
     return F.expr(f"(`{column}` - ({lo}L)) div {width}L")
 
 
+def _not_null(df: DataFrame, chunk: Column) -> Column:
+    """The chunk as a non-nullable column.  The self-join on the chunk would
+    otherwise add a not-null filter to one branch only, and the two branches
+    could no longer share their shuffle.  A struct is never null."""
+    dtype = df.select(chunk.alias("_c")).schema["_c"].dataType
+    if isinstance(dtype, T.StructType):
+        return chunk
+    return F.coalesce(chunk, F.lit(0).cast(dtype))
+
+
 def _window(by: list[str]) -> Window:
     return Window.partitionBy(*by) if by else Window.partitionBy()
 
@@ -103,25 +115,32 @@ def ordered_scan(df: DataFrame, by: list[str], order: list[str | Column],
     earlier rows gets null for an exclusive scan.
     """
     pk = list(by) + [CHUNK]
-    x = df.withColumn(CHUNK, chunk).repartition(*pk)
+    x = df.withColumn(CHUNK, _not_null(df, chunk)).repartition(*pk)
     if dedupe_on:
         x = x.dropDuplicates(pk + list(dedupe_on))
-    end = Window.currentRow if inclusive else -1
-    w_local = (_window(pk).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, end))
-    local = x.select("*", *[_AGG_FN[a.kind](a.expr).over(w_local).alias(f"_l_{n}")
-                            for n, a in aggs.items()])
-    totals = x.groupBy(*pk).agg(*[_AGG_FN[a.kind](a.expr).alias(f"_t_{n}")
-                                  for n, a in aggs.items()])
+    w_local = _window(pk).orderBy(*order)
+    upto = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w_local.rowsBetween(Window.unboundedPreceding, -1)
+    cols = [_AGG_FN[a.kind](a.expr).over(upto).alias(f"_li_{n}") for n, a in aggs.items()]
+    if not inclusive:
+        cols += [_AGG_FN[a.kind](a.expr).over(before).alias(f"_le_{n}")
+                 for n, a in aggs.items()]
+    local = x.select("*", *cols)
+    # A chunk's total is the inclusive running value of its last row.  It is
+    # read from the windowed rows, which are already partitioned by chunk, so
+    # the input is shuffled only once.
+    last = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    totals = local.groupBy(*pk).agg(*[F.max_by(F.col(f"_li_{n}"), last).alias(f"_t_{n}")
+                                      for n in aggs])
     w_prev = _window(by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*pk, *[_AGG_FN[a.kind](F.col(f"_t_{n}")).over(w_prev)
                                    .alias(f"_o_{n}") for n, a in aggs.items()])
     joined = local.join(offsets, on=pk, how="inner")
-    out = joined.select(
+    tag = "_li_" if inclusive else "_le_"
+    return joined.select(
         *[F.col(c) for c in df.columns],
-        *[_combine(a.kind, F.col(f"_o_{n}"), F.col(f"_l_{n}")).alias(n)
+        *[_combine(a.kind, F.col(f"_o_{n}"), F.col(f"{tag}{n}")).alias(n)
           for n, a in aggs.items()])
-    return out
 
 
 def ordered_neighbors(df: DataFrame, by: list[str], order: list[str],
@@ -133,15 +152,16 @@ def ordered_neighbors(df: DataFrame, by: list[str], order: list[str],
     """
     pk = list(by) + [CHUNK]
     val = F.struct(*[F.col(c) for c in fields])
-    x = df.withColumn(CHUNK, chunk).withColumn("_val", val).repartition(*pk)
+    x = df.withColumn(CHUNK, _not_null(df, chunk)).withColumn("_val", val).repartition(*pk)
     if dedupe_on:
         x = x.dropDuplicates(pk + list(dedupe_on))
     w = _window(pk).orderBy(*order)
     local = x.select("*", F.lag("_val").over(w).alias("_lag"),
                      F.lead("_val").over(w).alias("_lead"))
     key = F.struct(*[F.col(c) for c in order])
-    ends = x.groupBy(*pk).agg(F.min_by("_val", key).alias("_first"),
-                              F.max_by("_val", key).alias("_last"))
+    # First and last row of each chunk, from the rows already partitioned by chunk.
+    ends = local.groupBy(*pk).agg(F.min_by("_val", key).alias("_first"),
+                                  F.max_by("_val", key).alias("_last"))
     w2 = _window(by).orderBy(CHUNK)
     ends = ends.select(*pk, F.lag("_last").over(w2).alias("_prev_last"),
                        F.lead("_first").over(w2).alias("_next_first"))
