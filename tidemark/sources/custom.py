@@ -14,9 +14,7 @@ Register with ``spark.dataSource.register(SensorFeedSource)`` and read with
 
 from __future__ import annotations
 
-import os
 import sys
-from urllib.parse import urlparse
 
 from pyspark import cloudpickle
 from pyspark.sql.datasource import (DataSource, DataSourceReader,
@@ -29,46 +27,58 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCHEMA = "seq bigint, id string, ts bigint, vc int, arrived_at timestamp, event_time timestamp"
 
 
-def _local(path: str) -> str:
-    return urlparse(path).path if path.startswith("file:") else path
+def _filesystem(feed: str):
+    """The filesystem and root path of the feed (local, HDFS, S3, ...)."""
+    from pyarrow import fs
+    if "://" not in feed and not feed.startswith("file:"):
+        return fs.LocalFileSystem(), feed
+    if feed.startswith("file:") and not feed.startswith("file://"):
+        feed = "file://" + feed[len("file:"):]
+    return fs.FileSystem.from_uri(feed)
 
 
 def _partition_files(feed: str) -> dict[str, list[str]]:
-    root = _local(feed)
+    """Each partition's Parquet files in append (modification time) order."""
+    from pyarrow import fs
+    filesystem, root = _filesystem(feed)
     out: dict[str, list[str]] = {}
-    for entry in sorted(os.listdir(root)):
-        if not entry.startswith("p="):
+    for entry in filesystem.get_file_info(fs.FileSelector(root)):
+        name = entry.base_name
+        if entry.type != fs.FileType.Directory or not name.startswith("p="):
             continue
-        folder = os.path.join(root, entry)
-        names = [os.path.join(folder, f) for f in os.listdir(folder)
-                 if f.endswith(".parquet") and not f.startswith((".", "_"))]
-        # Append order: files are never rewritten, so modification time orders them.
-        files = sorted(names, key=lambda f: (os.stat(f).st_mtime_ns, f))
-        out[entry[2:]] = files
-    return out
+        files = [f for f in filesystem.get_file_info(fs.FileSelector(entry.path))
+                 if f.base_name.endswith(".parquet") and not f.base_name.startswith((".", "_"))]
+        files.sort(key=lambda f: (f.mtime_ns or 0, f.base_name))
+        out[name[2:]] = [f.path for f in files]
+    return dict(sorted(out.items()))
 
 
-def _row_counts(files: list[str]) -> list[int]:
+def _open(feed: str, path: str):
     import pyarrow.parquet as pq
-    return [pq.ParquetFile(f).metadata.num_rows for f in files]
+    filesystem, _ = _filesystem(feed)
+    return pq.ParquetFile(filesystem.open_input_file(path))
+
+
+def _row_counts(feed: str, files: list[str]) -> list[int]:
+    return [_open(feed, f).metadata.num_rows for f in files]
 
 
 class FeedSlice(InputPartition):
     """Rows ``[start, end)`` of one partition log."""
 
-    def __init__(self, partition: str, files: list[str], start: int, end: int):
-        self.partition, self.files, self.start, self.end = partition, files, start, end
+    def __init__(self, feed: str, partition: str, files: list[str], start: int, end: int):
+        self.feed, self.partition, self.files = feed, partition, files
+        self.start, self.end = start, end
 
 
 def _read_slice(part: FeedSlice):
     """Arrow batches of the slice's rows, stamped with their event time."""
     import pyarrow as pa
     import pyarrow.compute as pc
-    import pyarrow.parquet as pq
     utc = pa.timestamp("us", tz="UTC")
     pos = 0
     for f in part.files:
-        meta = pq.ParquetFile(f)
+        meta = _open(part.feed, f)
         n = meta.metadata.num_rows
         lo, hi = max(part.start - pos, 0), min(part.end - pos, n)
         pos += n
@@ -97,11 +107,12 @@ class SensorFeedStreamReader(DataSourceStreamReader):
         return {p: 0 for p in _partition_files(self.feed)}
 
     def latestOffset(self) -> dict:
-        return {p: sum(_row_counts(files)) for p, files in _partition_files(self.feed).items()}
+        return {p: sum(_row_counts(self.feed, files))
+                for p, files in _partition_files(self.feed).items()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         files = _partition_files(self.feed)
-        return [FeedSlice(p, files[p], int(start.get(p, 0)), int(end[p]))
+        return [FeedSlice(self.feed, p, files[p], int(start.get(p, 0)), int(end[p]))
                 for p in sorted(end) if int(end[p]) > int(start.get(p, 0))]
 
     def read(self, partition: FeedSlice):
@@ -116,7 +127,7 @@ class SensorFeedReader(DataSourceReader):
         self.feed = feed
 
     def partitions(self) -> list[InputPartition]:
-        return [FeedSlice(p, files, 0, sum(_row_counts(files)))
+        return [FeedSlice(self.feed, p, files, 0, sum(_row_counts(self.feed, files)))
                 for p, files in _partition_files(self.feed).items()]
 
     def read(self, partition: FeedSlice):
