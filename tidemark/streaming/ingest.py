@@ -51,7 +51,7 @@ def drop_redelivered(df: DataFrame, key: list[str], arrival: str = "arrived_at",
     return df.withWatermark(arrival, delay).dropDuplicatesWithinWatermark(key)
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+def start_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
            partition_by: list[str] | None = None, trigger: dict | None = None,
            options: dict | None = None) -> StreamingQuery:
     writer = (df.writeStream.format(fmt).outputMode("append")
@@ -80,7 +80,7 @@ def ingest_landing_lines(spark: SparkSession, landing: str, output: str, checkpo
     """Append each landed line once to the ``output`` table (``seq``, ``line``)."""
     lines = read_landing(spark, landing, LANDING_LINES, files_per_batch)
     kept = drop_redelivered(lines, ["seq"], delay=dedupe_delay).select("seq", "line")
-    return [_start(kept, output, f"{checkpoint}/lines", trigger=trigger)]
+    return [start_sink(kept, output, f"{checkpoint}/lines", trigger=trigger)]
 
 
 def ingest_sensor_lines(spark: SparkSession, landing: str, readings: str, quarantine: str,
@@ -98,8 +98,8 @@ def ingest_sensor_lines(spark: SparkSession, landing: str, readings: str, quaran
     good = parsed.where(F.col("valid")).select(
         "seq", "id", "ts", "vc", event_time("ts").alias("event_time"))
     bad = parsed.where(~F.col("valid")).select("seq", "line")
-    return [_start(good, readings, f"{checkpoint}/readings", trigger=trigger),
-            _start(bad, quarantine, f"{checkpoint}/quarantine", trigger=trigger)]
+    return [start_sink(good, readings, f"{checkpoint}/readings", trigger=trigger),
+            start_sink(bad, quarantine, f"{checkpoint}/quarantine", trigger=trigger)]
 
 
 def ingest_page_views(spark: SparkSession, landing: str, accepted: str, quarantine: str,
@@ -118,9 +118,9 @@ def ingest_page_views(spark: SparkSession, landing: str, accepted: str, quaranti
           .select("seq", "username", "url", "ts", event_time("ts").alias("event_time"))
           .withColumn("event_date", F.to_date("event_time")))
     bad = views.where(~complete).select("seq", "username", "url", "ts", "arrived_at")
-    return [_start(ok, accepted, f"{checkpoint}/accepted", partition_by=["event_date"],
+    return [start_sink(ok, accepted, f"{checkpoint}/accepted", partition_by=["event_date"],
                    trigger=trigger),
-            _start(bad, quarantine, f"{checkpoint}/quarantine", trigger=trigger)]
+            start_sink(bad, quarantine, f"{checkpoint}/quarantine", trigger=trigger)]
 
 
 # --- rolling text files ---------------------------------------------------------------
@@ -154,7 +154,7 @@ def rolling_text_sink(spark: SparkSession, landing: str, output: str, checkpoint
     readings = drop_redelivered(read_landing(spark, landing, SENSOR_READINGS, files_per_batch),
                                 ["seq"], delay=dedupe_delay)
     max_records = max(1, BYTES_PER_PART // approx_line_bytes)
-    return [_start(reading_line(readings), output, f"{checkpoint}/text", fmt="text",
+    return [start_sink(reading_line(readings), output, f"{checkpoint}/text", fmt="text",
                    trigger=trigger or {"processingTime": ROLL_INTERVAL},
                    options={"maxRecordsPerFile": str(max_records)})]
 
@@ -181,4 +181,4 @@ def ingest_sensor_feed(spark: SparkSession, feed: str, output: str, checkpoint:
     feed_rows = spark.readStream.format("sensor_feed").load(feed)
     kept = drop_redelivered(feed_rows, ["seq"], delay=dedupe_delay).select(
         "seq", "id", "ts", "vc", "event_time")
-    return _start(kept, output, f"{checkpoint}/feed", trigger={"processingTime": "1 second"})
+    return start_sink(kept, output, f"{checkpoint}/feed", trigger={"processingTime": "1 second"})

@@ -1,15 +1,22 @@
 """Streaming jobs by name, for the command line.
 
 Each takes ``(spark, landing_folder, output_folder, **parameters)``; the
-checkpoint and any side tables (quarantine) go below ``output_folder`` unless
-given, so one output folder holds one job's complete, restartable state.
+checkpoint and any side tables (quarantine) go below ``output_folder``, so
+one output folder holds one job's complete, restartable state.  Landing jobs
+run until their folder is drained (``availableNow``); timer and message-bus
+jobs run until stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.streaming import ingest, tables
+from tidemark.operators import records
+from tidemark.sources import bus
+from tidemark.sources.tables import (PAGE_VIEWS, PAYMENT_EVENTS, SENSOR_LINES,
+                                     SENSOR_READINGS, read_table)
+from tidemark.streaming import ingest, state, tables, windows
 
 
 def _landing_lines(spark: SparkSession, landing: str, output: str, **kw) -> None:
@@ -58,3 +65,92 @@ STREAM_JOBS = {
     "streaming_word_count_table": _words,
     "bucket_count_merge": _buckets,
 }
+
+
+# --- keyed state, timers and closed windows --------------------------------------------------
+
+def _dedupe(spark: SparkSession, landing: str, schema, files_per_batch: int = 2):
+    return ingest.drop_redelivered(ingest.read_landing(spark, landing, schema, files_per_batch),
+                                   ["seq"])
+
+
+def _sink(df, output: str, trigger: dict | None = None) -> None:
+    ingest.run_to_end([ingest.start_sink(df, f"{output}/result", f"{output}/_checkpoint/result",
+                                     trigger=trigger)])
+
+
+def _top_n_stream(spark: SparkSession, landing: str, output: str, n: int = 2, **kw) -> None:
+    views = _dedupe(spark, landing, PAGE_VIEWS, **kw).where(
+        F.col("url").isNotNull() & F.col("ts").isNotNull())
+    _sink(windows.window_top_n_stream(views, n), output)
+
+
+def _reconcile_stream(spark: SparkSession, landing: str, output: str,
+                      timeout_ms: int = 5000, **kw) -> None:
+    events = _dedupe(spark, landing, PAYMENT_EVENTS, **kw).where(F.col("order_id").isNotNull())
+    _sink(state.reconcile_stream(events, timeout_ms), output)
+
+
+def _report_stream(spark: SparkSession, landing: str, output: str,
+                   interval_ms: int = 1000, **kw) -> None:
+    views = _dedupe(spark, landing, PAGE_VIEWS, **kw).where(
+        F.col("username").isNotNull() & F.col("ts").isNotNull())
+    _sink(state.periodic_report_stream(views.select("username", "ts"), interval_ms), output)
+
+
+def _late_drop_stream(spark: SparkSession, landing: str, output: str, **kw) -> None:
+    lines = _dedupe(spark, landing, SENSOR_LINES, **kw)
+    valid = records.parse_delimited_reading(lines).where(F.col("valid"))
+    _sink(windows.event_time_counts_stream(valid.select("id", "ts"), "id"), output)
+
+
+def _delayed_stream(spark: SparkSession, landing: str, output: str,
+                    delay_seconds: int = 10, **kw) -> None:
+    readings = _dedupe(spark, landing, SENSOR_READINGS, **kw)
+    q = ingest.start_sink(state.delayed_emit_stream(readings, delay_seconds), f"{output}/result",
+                      f"{output}/_checkpoint/result", trigger={"processingTime": "1 second"})
+    q.awaitTermination()
+
+
+# --- message bus -----------------------------------------------------------------------------
+
+def _kafka_text(spark: SparkSession, servers: str, output: str, topic: str = "buy-events",
+                group: str = "tidemark-text") -> None:
+    records_ = bus.kafka_stream(spark, servers, topic, group)
+    q = ingest.start_sink(bus.decode_text(records_), f"{output}/result",
+                      f"{output}/_checkpoint/result", trigger={"processingTime": "10 seconds"})
+    q.awaitTermination()
+
+
+def _kafka_buy_counts(spark: SparkSession, servers: str, output: str, topic: str = "buy-events",
+                      group: str = "tidemark-buys") -> None:
+    decoded = bus.decode_buy(bus.kafka_stream(spark, servers, topic, group))
+    good = decoded.where(F.col("valid") & F.col("name").isNotNull() & F.col("ts").isNotNull())
+    counts = windows.event_time_counts_stream(good.select("name", "ts"), "name")
+    q = ingest.start_sink(counts, f"{output}/result", f"{output}/_checkpoint/result",
+                      trigger={"processingTime": "10 seconds"})
+    q.awaitTermination()
+
+
+def _publish_lines(spark: SparkSession, tables_dir: str, output: str, servers: str,
+                   topic: str = "buy-events") -> None:
+    lines = read_table(spark, tables_dir, "producer_lines")
+    encoded = bus.encode_producer_lines(lines).persist()
+    encoded.where(F.col("status") == "rejected").select("seq", "line") \
+        .write.mode("overwrite").parquet(f"{output}/rejected")
+    bus.write_kafka(encoded.where(F.col("status") == "sent"), servers, topic)
+    encoded.unpersist()
+
+
+STREAM_JOBS.update({
+    "window_top_n_stream": _top_n_stream,
+    "reconcile_payments_stream": _reconcile_stream,
+    "periodic_view_report_stream": _report_stream,
+    "late_drop_count_stream": _late_drop_stream,
+    "delayed_emit_stream": _delayed_stream,
+    # The input argument of the message-bus jobs is the bootstrap server list
+    # (the producer takes the table folder and a ``servers`` parameter).
+    "kafka_text_source_stream": _kafka_text,
+    "kafka_buy_counts_stream": _kafka_buy_counts,
+    "kafka_json_producer_publish": _publish_lines,
+})
