@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.scan import (Agg, ordered_neighbors, ordered_scan,
                                      range_chunk, running_count)
+from tidemark.session import materialize
 
 APP = "app"
 THIRD_PARTY = "third-party"
@@ -42,41 +43,42 @@ def reconcile(events: DataFrame, timeout_ms: int = 5_000, key: str = "order_id",
     time of a match, or the pending time plus the timeout on expiry).
     """
     order = ["ts", "seq"]
-    chunk = range_chunk(events, "ts")
-    nb = ordered_neighbors(events, [key], order, chunk, [channel, "ts", "seq"])
+    # One chunk column for all three scans, so they share one partitioning
+    # and the events are shuffled once.
+    events = events.withColumn("_rc", F.coalesce(range_chunk(events, "ts"), F.lit(0).cast("bigint")))
+    nb = ordered_neighbors(events, [key], order, "_rc", [channel, "ts", "seq"])
     can_match = (F.col("prev").isNotNull()
                  & (F.col(f"prev.{channel}") != F.col(channel))
                  & (F.col("prev.ts") + F.lit(timeout_ms) >= F.col("ts")))
     nb = nb.withColumn("_c", F.coalesce(can_match, F.lit(False)))
-    numbered = ordered_scan(nb, [key], order, range_chunk(events, "ts"),
-                            {"_i": running_count()})
-    restarts = ordered_scan(numbered, [key], order, range_chunk(events, "ts"),
+    numbered = materialize(ordered_scan(nb, [key], order, "_rc", {"_i": running_count()}))
+    restarts = ordered_scan(numbered, [key], order, "_rc",
                             {"_r": Agg("max", F.when(~F.col("_c"), F.col("_i")))})
     pending = ((F.col("_i") - F.col("_r")) % 2) == 0
-    x = restarts.withColumn("_pending", pending)
 
+    # Each record gives at most one outcome: a match (it was not left
+    # pending), an expiry (it was left pending and its partner never came in
+    # time), or nothing (it was replaced by a newer record of its channel).
     is_app = F.col(channel) == F.lit(first)
-    matched = x.where(~F.col("_pending")).select(
-        F.col(key), F.lit("matched").alias("status"),
-        F.when(is_app, F.col("seq")).otherwise(F.col("prev.seq")).alias("app_seq"),
-        F.when(is_app, F.col("ts")).otherwise(F.col("prev.ts")).alias("app_ts"),
-        F.when(is_app, F.col("prev.seq")).otherwise(F.col("seq")).alias("third_party_seq"),
-        F.when(is_app, F.col("prev.ts")).otherwise(F.col("ts")).alias("third_party_ts"),
-        F.greatest(F.col("ts"), F.col("prev.ts")).alias("decided_at"))
-
-    expires = (F.col("_pending")
-               & (F.col("next").isNull()
-                  | (F.col("ts") + F.lit(timeout_ms) < F.col("next.ts"))))
-    expired = x.where(expires).select(
-        F.col(key),
-        F.when(is_app, F.lit("third_party_missing")).otherwise(F.lit("app_missing"))
-        .alias("status"),
-        F.when(is_app, F.col("seq")).alias("app_seq"),
-        F.when(is_app, F.col("ts")).alias("app_ts"),
-        F.when(~is_app, F.col("seq")).alias("third_party_seq"),
-        F.when(~is_app, F.col("ts")).alias("third_party_ts"),
-        (F.col("ts") + F.lit(timeout_ms)).alias("decided_at"))
-    return matched.unionByName(expired)
+    expires = F.col("next").isNull() | (F.col("ts") + F.lit(timeout_ms) < F.col("next.ts"))
+    matched = ~pending
+    status = (F.when(matched, F.lit("matched"))
+              .when(expires & is_app, F.lit("third_party_missing"))
+              .when(expires, F.lit("app_missing")))
+    app_side = F.when(matched, F.when(is_app, F.struct("seq", "ts")).otherwise(
+        F.struct(F.col("prev.seq").alias("seq"), F.col("prev.ts").alias("ts")))) \
+        .when(is_app, F.struct("seq", "ts"))
+    third_side = F.when(matched, F.when(~is_app, F.struct("seq", "ts")).otherwise(
+        F.struct(F.col("prev.seq").alias("seq"), F.col("prev.ts").alias("ts")))) \
+        .when(~is_app, F.struct("seq", "ts"))
+    decided = F.when(matched, F.greatest(F.col("ts"), F.col("prev.ts"))) \
+        .otherwise(F.col("ts") + F.lit(timeout_ms))
+    out = restarts.select(F.col(key), status.alias("status"), app_side.alias("_a"),
+                          third_side.alias("_t"), decided.alias("decided_at"))
+    return out.where(F.col("status").isNotNull()).select(
+        key, "status", F.col("_a.seq").alias("app_seq"), F.col("_a.ts").alias("app_ts"),
+        F.col("_t.seq").alias("third_party_seq"), F.col("_t.ts").alias("third_party_ts"),
+        "decided_at")
 
 
 def hourly_summary(outcomes: DataFrame, hour_ms: int = 3_600_000) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.scan import (Agg, ordered_scan, range_chunk,
                                      running_count)
+from tidemark.session import materialize
 
 
 def rolling(df: DataFrame, key: str, order: str, value: str, kind: str,
@@ -62,8 +63,9 @@ def lanes(df: DataFrame, order: str, n_lanes: int, name: str = "lane",
     """Deal rows to ``n_lanes`` lanes round-robin in ``order``: the k-th row
     (0-based) goes to lane ``k mod n_lanes``."""
     pos = arrival_position(df, order, "_k", dedupe_on=dedupe_on)
-    return (pos.withColumn(name, F.pmod(F.col("_k"), F.lit(n_lanes)).cast("int"))
-            .drop("_k"))
+    # Written out, so a scan per lane that follows does not repeat this one.
+    return materialize(pos.withColumn(name, F.pmod(F.col("_k"), F.lit(n_lanes)).cast("int"))
+                       .drop("_k"))
 
 
 def flush_every(df: DataFrame, key: str, order: str, value: str, every: int,

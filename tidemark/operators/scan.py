@@ -102,22 +102,39 @@ def _window(by: list[str]) -> Window:
     return Window.partitionBy(*by) if by else Window.partitionBy()
 
 
+def _chunked(df: DataFrame, by: list[str], chunk: Column | str,
+             dedupe_on: list[str] | None, extra: dict[str, Column] | None = None
+             ) -> tuple[DataFrame, list[str], str]:
+    """Attach the chunk (a new column, or an existing column named by
+    ``chunk``) and, when dropping copies, co-locate them with their chunk in
+    the same shuffle.  Without copies to drop, the window's own requirement
+    places the exchange, so input already partitioned by ``(by, chunk)`` -
+    the output of an earlier scan on the same chunk column - is not shuffled
+    again."""
+    name = chunk if isinstance(chunk, str) else CHUNK
+    x = df if isinstance(chunk, str) else df.withColumn(CHUNK, _not_null(df, chunk))
+    for col_name, expr in (extra or {}).items():
+        x = x.withColumn(col_name, expr)
+    pk = list(by) + [name]
+    if dedupe_on:
+        x = x.repartition(*pk).dropDuplicates(pk + list(dedupe_on))
+    return x, pk, name
+
+
 def ordered_scan(df: DataFrame, by: list[str], order: list[str | Column],
-                 chunk: Column, aggs: dict[str, Agg], inclusive: bool = True,
+                 chunk: Column | str, aggs: dict[str, Agg], inclusive: bool = True,
                  dedupe_on: list[str] | None = None) -> DataFrame:
     """Add one column per ``aggs`` entry: the aggregate over the rows of the
     same ``by`` key that come before this row in ``order`` (and the row itself
     when ``inclusive``).
 
-    ``chunk`` must never decrease along ``order`` within a key and never be
-    null; ``by`` columns must not be null.  ``dedupe_on`` drops redelivered
+    ``chunk`` (an expression, or the name of an existing column) must never
+    decrease along ``order`` within a key and never be null; ``by`` columns
+    must not be null.  ``dedupe_on`` drops redelivered
     copies in the same shuffle (copies share key and chunk).  A row with no
     earlier rows gets null for an exclusive scan.
     """
-    pk = list(by) + [CHUNK]
-    x = df.withColumn(CHUNK, _not_null(df, chunk)).repartition(*pk)
-    if dedupe_on:
-        x = x.dropDuplicates(pk + list(dedupe_on))
+    x, pk, name = _chunked(df, by, chunk, dedupe_on)
     w_local = _window(pk).orderBy(*order)
     upto = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w_local.rowsBetween(Window.unboundedPreceding, -1)
@@ -132,7 +149,7 @@ def ordered_scan(df: DataFrame, by: list[str], order: list[str | Column],
     last = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
     totals = local.groupBy(*pk).agg(*[F.max_by(F.col(f"_li_{n}"), last).alias(f"_t_{n}")
                                       for n in aggs])
-    w_prev = _window(by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = _window(by).orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*pk, *[_AGG_FN[a.kind](F.col(f"_t_{n}")).over(w_prev)
                                    .alias(f"_o_{n}") for n, a in aggs.items()])
     joined = local.join(offsets, on=pk, how="inner")
@@ -144,17 +161,14 @@ def ordered_scan(df: DataFrame, by: list[str], order: list[str | Column],
 
 
 def ordered_neighbors(df: DataFrame, by: list[str], order: list[str],
-                      chunk: Column, fields: list[str],
+                      chunk: Column | str, fields: list[str],
                       dedupe_on: list[str] | None = None) -> DataFrame:
     """Add ``prev`` and ``next``: structs of ``fields`` of the row just before
     and just after this one within its ``by`` key in ``order`` (null at the
     ends), computed chunk by chunk like :func:`ordered_scan`.
     """
-    pk = list(by) + [CHUNK]
     val = F.struct(*[F.col(c) for c in fields])
-    x = df.withColumn(CHUNK, _not_null(df, chunk)).withColumn("_val", val).repartition(*pk)
-    if dedupe_on:
-        x = x.dropDuplicates(pk + list(dedupe_on))
+    x, pk, name = _chunked(df, by, chunk, dedupe_on, {"_val": val})
     w = _window(pk).orderBy(*order)
     local = x.select("*", F.lag("_val").over(w).alias("_lag"),
                      F.lead("_val").over(w).alias("_lead"))
@@ -162,7 +176,7 @@ def ordered_neighbors(df: DataFrame, by: list[str], order: list[str],
     # First and last row of each chunk, from the rows already partitioned by chunk.
     ends = local.groupBy(*pk).agg(F.min_by("_val", key).alias("_first"),
                                   F.max_by("_val", key).alias("_last"))
-    w2 = _window(by).orderBy(CHUNK)
+    w2 = _window(by).orderBy(name)
     ends = ends.select(*pk, F.lag("_last").over(w2).alias("_prev_last"),
                        F.lead("_first").over(w2).alias("_next_first"))
     joined = local.join(ends, on=pk, how="inner")

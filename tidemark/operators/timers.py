@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Agg, ordered_neighbors, ordered_scan, range_chunk, running_count
+from tidemark.session import materialize
 
 # The per-run fold is shipped to Python workers by value, so executors need
 # numpy and pandas but not this package.
@@ -106,7 +107,7 @@ def periodic_report(views: DataFrame, interval_ms: int) -> DataFrame:
     order = ["ts", "seq"]
     nb = ordered_neighbors(views, ["username"], order, range_chunk(views, "ts"), ["ts"])
     starts_run = F.col("prev").isNull() | (F.col("ts") - F.col("prev.ts") > interval_ms)
-    nb = nb.withColumn("_start", F.when(starts_run, F.struct("ts", "seq")))
+    nb = materialize(nb.withColumn("_start", F.when(starts_run, F.struct("ts", "seq"))))
     runs = ordered_scan(nb, ["username"], order, range_chunk(views, "ts"),
                         {"_pos": running_count(), "_run": Agg("max", F.col("_start"))})
     grouped = runs.select("username", "ts", "seq", (F.col("_pos") - 1).alias("before"),

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so epoch milliseconds map to the same
 # instants everywhere, adaptive execution for skew and partition coalescing,
@@ -62,17 +63,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Stateful jobs keep their checkpoints and output tables below it, so the
-    folder must be visible to every executor (HDFS, S3, a shared mount).
+    folder must be visible to every executor (HDFS, S3, a shared mount).  A
+    single-machine session without one gets a scratch folder of its own; a
+    cluster session without one is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; stateful jobs need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; stateful jobs need a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-checkpoints-"))
+        root = sc.getCheckpointDir()
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written
+    copy.  Used between chained scans, whose plans would otherwise repeat
+    every earlier step in each branch; the written copy also survives the
+    loss of the executors that computed it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root for one run."""
     path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
