@@ -311,3 +311,14 @@ def test_word_counts(spark):
     run = text.running_word_count(text.tokenize(df), lines_per_chunk=1)
     a = [r["count"] for r in run.where("word = 'a'").orderBy("file", "line_no", "pos").collect()]
     assert a == [1, 2]
+
+
+def test_key_value_lines(spark):
+    df = spark.createDataFrame([(0, "a,2"), (1, "a,3,x"), (2, "b, 3"), (3, "b"), (4, ",-4")],
+                               "seq long, line string")
+    got = {r.seq: (r.key, r.value, r.valid) for r in records.parse_key_value(df).collect()}
+    assert got == {0: ("a", 2, True), 1: ("a", 3, True), 2: (None, None, False),
+                   3: (None, None, False), 4: ("", -4, True)}
+    avg = (records.parse_key_value(df).where("valid and key = 'a'")
+           .agg(F.avg("value")).first()[0])
+    assert avg == 2.5

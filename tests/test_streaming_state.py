@@ -133,3 +133,62 @@ def test_delayed_emit_stream(spark):
                           ("follow_up", "s", None, T0 + later),
                           ("follow_up", "z", None, T0 + datetime.timedelta(seconds=1) + later)],
                          key=repr)
+
+
+def test_running_aggregates_stream_restart(spark):
+    from tidemark.sources.tables import SENSOR_READINGS
+    rows = [(i, "hot" if i % 4 else "cold", 1000 + i, v, T0 + datetime.timedelta(seconds=i))
+            for i, v in enumerate([20, 50, 50, 10, 30, -1, 9999, 7, 7, 3])]
+    w = tempfile.mkdtemp(prefix="tidemark-run-")
+    for kind in ("sum", "min", "max", "max_by", "count"):
+        landing, out, ck = f"{w}/{kind}/in", f"{w}/{kind}/out", f"{w}/{kind}/ck"
+        for part, half in enumerate((rows[:6], rows[6:])):
+            spark.createDataFrame(half, SENSOR_READINGS).coalesce(1).write.parquet(
+                f"{landing}/f{part}")
+            q = (state.running_stream(read_landing(spark, landing, SENSOR_READINGS, 1), "id", kind)
+                 .writeStream.format("parquet").option("checkpointLocation", ck)
+                 .trigger(availableNow=True).start(out))
+            q.awaitTermination()
+        got = {r.seq: r for r in spark.read.parquet(out).collect()}
+        assert len(got) == len(rows)
+        for key in ("hot", "cold"):
+            mine = [r for r in rows if r[1] == key]
+            acc, best = None, None
+            for n, (seq, _, ts, v, _) in enumerate(mine, 1):
+                acc = {"sum": v if acc is None else acc + v,
+                       "min": v if acc is None else min(acc, v),
+                       "max": v if acc is None else max(acc, v),
+                       "count": n, "max_by": None}[kind]
+                best = (seq, v) if best is None or v >= best[1] else best
+                r = got[seq]
+                assert r.first_ts == mine[0][2] and r.n == n
+                if kind == "max_by":
+                    assert (r.holder_seq, r.holder_value) == best
+                else:
+                    assert r.value == acc
+
+
+def test_flush_every_stream(spark):
+    from tidemark.sources.tables import SENSOR_READINGS
+    rows = [(i, "k", i, i, T0) for i in range(25)]
+    landing = _land(spark, rows, SENSOR_READINGS, files=3)
+    q, out = _run(state.flush_every_stream(read_landing(spark, landing, SENSOR_READINGS, 1)))
+    q.awaitTermination()
+    got = sorted((r.n, r.seq, r.readings, r.vc_sum) for r in spark.read.parquet(out).collect())
+    assert got == [(10, 9, 9, sum(range(9))), (20, 19, 9, sum(range(10, 19)))]
+
+
+def test_control_lookup_stream(spark):
+    from tidemark.sources.tables import CONTROL_EVENTS, SENSOR_READINGS
+    from tidemark.streaming import tables
+    w = tempfile.mkdtemp(prefix="tidemark-ctl-")
+    spark.createDataFrame([(0, 10, "1"), (1, 20, "0"), (2, 30, "x"), (3, 30, "1")],
+                          CONTROL_EVENTS).write.parquet(f"{w}/controls")
+    rows = [(10 + i, "s", t, 1, T0) for i, t in enumerate([5, 10, 25, 35, 30])]
+    landing = _land(spark, rows, SENSOR_READINGS, files=2)
+    from tidemark.streaming.ingest import run_to_end
+    run_to_end(tables.control_lookup_stream(spark, landing, f"{w}/controls", f"{w}/out",
+                                            f"{w}/ck"))
+    got = {r.seq: (r.control_seq, r.label) for r in spark.read.parquet(f"{w}/out").collect()}
+    assert got == {10: (None, "other"), 11: (0, "config1"), 12: (1, "config0"),
+                   13: (3, "config1"), 14: (3, "config1")}

@@ -84,3 +84,17 @@ def tag_and_union(parts: dict[str, DataFrame], tag: str, columns: list[str]) ->
         part = df.select(F.lit(name).alias(tag), *columns)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def parse_key_value(df: DataFrame, line: str = "line") -> DataFrame:
+    """Type ``key,value`` lines: add ``key``, ``value`` (signed 64-bit) and
+    ``valid``; the same splitting and strictness as readings, extra fields
+    ignored."""
+    fields = split_dropping_trailing(F.col(line), ",")
+    x = df.withColumn("_f", fields)
+    value = strict_long(F.get(F.col("_f"), 1))
+    valid = F.coalesce((F.size("_f") >= 2) & value.isNotNull(), F.lit(False))
+    return (x.withColumn("valid", valid)
+            .withColumn("key", F.when(F.col("valid"), F.get(F.col("_f"), 0)))
+            .withColumn("value", F.when(F.col("valid"), value))
+            .drop("_f"))

@@ -112,6 +112,23 @@ def _delayed_stream(spark: SparkSession, landing: str, output: str,
     q.awaitTermination()
 
 
+def _running_stream(spark: SparkSession, landing: str, output: str, kind: str = "sum",
+                    **kw) -> None:
+    readings = _dedupe(spark, landing, SENSOR_READINGS, **kw).where(F.col("vc").isNotNull())
+    _sink(state.running_stream(readings, "id", kind), output)
+
+
+def _flush_stream(spark: SparkSession, landing: str, output: str, every: int = 10, **kw) -> None:
+    readings = _dedupe(spark, landing, SENSOR_READINGS, **kw).where(F.col("vc").isNotNull())
+    _sink(state.flush_every_stream(readings, every), output)
+
+
+def _control_stream(spark: SparkSession, landing: str, output: str, controls: str = "",
+                    **kw) -> None:
+    ingest.run_to_end(tables.control_lookup_stream(
+        spark, landing, controls, f"{output}/result", f"{output}/_checkpoint", **kw))
+
+
 # --- message bus -----------------------------------------------------------------------------
 
 def _kafka_text(spark: SparkSession, servers: str, output: str, topic: str = "buy-events",
@@ -143,6 +160,9 @@ def _publish_lines(spark: SparkSession, tables_dir: str, output: str, servers: s
 
 
 STREAM_JOBS.update({
+    "running_aggregate_stream": _running_stream,
+    "count_flush_stream": _flush_stream,
+    "control_lookup_stream": _control_stream,
     "window_top_n_stream": _top_n_stream,
     "reconcile_payments_stream": _reconcile_stream,
     "periodic_view_report_stream": _report_stream,

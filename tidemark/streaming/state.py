@@ -217,3 +217,115 @@ def reconcile_stream(events: DataFrame, timeout_ms: int = 5000,
          .withWatermark("event_time", delay))
     return x.groupBy("order_id").transformWithStateInPandas(
         Reconcile(timeout_ms), OUTCOME_SCHEMA, "append", "eventTime")
+
+
+# --- per-record running aggregates -----------------------------------------------------------
+
+RUNNING_KINDS = ("sum", "min", "max", "max_by", "count")
+
+
+class RunningAggregate(StatefulProcessor):
+    """Per key, one output row per input row: the aggregate of the key's rows
+    so far in ``seq`` order, and the key's first row.
+
+    ``kind``: ``sum``, ``min``, ``max`` (of ``value``), ``count``, or
+    ``max_by`` (the row holding the largest value, the latest winning ties).
+    """
+
+    def __init__(self, kind: str, columns: list[str]):
+        if kind not in RUNNING_KINDS:
+            raise ValueError(kind)
+        self.kind, self.columns = kind, columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", "value bigint, n bigint")
+        self.first = handle.getValueState("first", "seq bigint, ts bigint")
+        self.holder = handle.getValueState("holder", "seq bigint, ts bigint, value bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
+                        timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
+        acc, n = self.acc.get() if self.acc.exists() else (None, 0)
+        first = self.first.get() if self.first.exists() else None
+        holder = self.holder.get() if self.holder.exists() else None
+        out = []
+        for seq, ts, value in batch[["seq", "ts", "value"]].itertuples(index=False):
+            seq, ts, value = int(seq), int(ts), int(value)
+            n += 1
+            if first is None:
+                first = (seq, ts)
+            if self.kind == "sum":
+                acc = value if acc is None else acc + value
+            elif self.kind == "min":
+                acc = value if acc is None else min(acc, value)
+            elif self.kind == "max":
+                acc = value if acc is None else max(acc, value)
+            elif self.kind == "count":
+                acc = n
+            if holder is None or value >= holder[2]:
+                holder = (seq, ts, value)
+            out.append((key[0], seq, ts, first[1], acc, n, holder[0], holder[1], holder[2]))
+        self.acc.update((acc, n))
+        self.first.update(first)
+        self.holder.update(holder)
+        yield pd.DataFrame(out, columns=["key", "seq", "ts", "first_ts", "value", "n",
+                                         "holder_seq", "holder_ts", "holder_value"])
+
+    def close(self) -> None:
+        pass
+
+
+RUNNING_SCHEMA = ("key string, seq bigint, ts bigint, first_ts bigint, value bigint, n bigint, "
+                  "holder_seq bigint, holder_ts bigint, holder_value bigint")
+
+
+def running_stream(records: DataFrame, key: str, kind: str, value: str = "vc") -> DataFrame:
+    """The running aggregate of ``value`` per ``key`` for every record of a
+    stream of ``seq, key, ts, value`` (distinct records, in any order within a
+    micro-batch).  Output: ``key, seq, ts`` (the record's), ``first_ts`` (the
+    key's first record's), ``value`` (the aggregate), ``n`` (records so far),
+    and the holder of the largest value."""
+    x = records.select(F.col(key).alias("key"), "seq", "ts",
+                       F.col(value).cast("bigint").alias("value"))
+    return x.groupBy("key").transformWithStateInPandas(
+        RunningAggregate(kind, ["seq", "ts", "value"]), RUNNING_SCHEMA, "append", "none")
+
+
+class FlushEvery(StatefulProcessor):
+    """Per key, every ``every``-th record emits the count and sum of the
+    records since the last flush, then starts again."""
+
+    def __init__(self, every: int):
+        self.every = every
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("state", "n bigint, count bigint, total bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
+                        timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
+        n, count, total = self.state.get() if self.state.exists() else (0, 0, 0)
+        out = []
+        for seq, value in batch[["seq", "value"]].itertuples(index=False):
+            n += 1
+            if n % self.every == 0:
+                out.append((key[0], n, int(seq), count, total))
+                count, total = 0, 0
+            else:
+                count, total = count + 1, total + int(value)
+        self.state.update((n, count, total))
+        if out:
+            yield pd.DataFrame(out, columns=["id", "n", "seq", "readings", "vc_sum"])
+
+    def close(self) -> None:
+        pass
+
+
+def flush_every_stream(records: DataFrame, every: int = 10, key: str = "id",
+                       value: str = "vc") -> DataFrame:
+    """Streaming form of the count flush: ``records`` is a stream of ``seq``,
+    key and value (distinct, value present)."""
+    x = records.select(F.col(key).alias("id"), "seq", F.col(value).cast("bigint").alias("value"))
+    return x.groupBy("id").transformWithStateInPandas(
+        FlushEvery(every), "id string, n bigint, seq bigint, readings bigint, vc_sum bigint",
+        "append", "none")

@@ -191,3 +191,31 @@ def bucket_count_merge(spark: SparkSession, landing: str, table: str, checkpoint
 
 def read_bucket_totals(spark: SparkSession, table: str) -> DataFrame:
     return read_versioned(spark, table, ["url", "window_start"], ["window_end", "count"])
+
+
+# --- control lookup on a stream --------------------------------------------------------------
+
+def control_lookup_stream(spark: SparkSession, landing: str, controls_path: str, output: str,
+                          checkpoint: str, files_per_batch: int = 2,
+                          dedupe_delay: str = DEDUPE_DELAY,
+                          trigger: dict | None = None) -> list[StreamingQuery]:
+    """Label landed readings by the control in force at their time.  Every
+    micro-batch re-reads the control table, so new controls apply from the
+    next batch, and joins it as in the batch lookup (broadcast when small)."""
+    from tidemark.operators.lookup import label_by_latest_control
+    from tidemark.sources.tables import CONTROL_EVENTS
+
+    readings = drop_redelivered(read_landing(spark, landing, SENSOR_READINGS, files_per_batch),
+                                ["seq"], delay=dedupe_delay).select("seq", "id", "ts", "vc")
+
+    def label(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        controls = spark.read.schema(CONTROL_EVENTS).parquet(controls_path).dropDuplicates(["seq"])
+        labelled = label_by_latest_control(batch, controls)
+        labelled.select("seq", "id", "ts", "vc", "control_seq", "label") \
+            .write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        batch.unpersist()
+
+    q = (readings.writeStream.option("checkpointLocation", f"{checkpoint}/controls")
+         .foreachBatch(label).trigger(**(trigger or {"availableNow": True})).start())
+    return [q]
