@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINES = "file string, line_no bigint, line string"
+TEXT_SCHEMA = "value string"
 
 
 def _path_of(uri: str) -> str:
@@ -32,7 +33,7 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     Only ``\\n`` ends a line; carriage returns, white space, empty lines and
     non-ASCII text are kept.
     """
-    raw = (spark.read.format("text").option("lineSep", "\n")
+    raw = (spark.read.format("text").schema(TEXT_SCHEMA).option("lineSep", "\n")
            .option("recursiveFileLookup", "true").load(folder))
     tagged = raw.select(
         F.col("value").alias("line"),

@@ -161,7 +161,7 @@ def rolling_text_sink(spark: SparkSession, landing: str, output: str, checkpoint
 
 def read_committed_text(spark: SparkSession, output: str) -> DataFrame:
     """The lines of every committed part file."""
-    return spark.read.format("text").option("lineSep", "\n").load(output) \
+    return spark.read.format("text").schema("value string").option("lineSep", "\n").load(output) \
         .withColumnRenamed("value", "line")
 
 

@@ -126,7 +126,7 @@ def word_count_table(spark: SparkSession, landing: str, table: str, checkpoint:
     The running counts are the streaming aggregation's state (checkpointed);
     in update mode a batch emits exactly the words whose count changed.
     """
-    lines = (spark.readStream.format("text").option("lineSep", "\n")
+    lines = (spark.readStream.format("text").schema("value string").option("lineSep", "\n")
              .option("maxFilesPerTrigger", files_per_batch)
              .option("recursiveFileLookup", "true").load(landing)
              .withColumnRenamed("value", "line"))
