@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import bucket_start
-from tidemark.operators.scan import ordered_scan, range_chunk, running_count
+from tidemark.operators.scan import default_chunks, ordered_scan, running_count
 from tidemark.operators.text import tokenize
 from tidemark.sources.tables import PAGE_VIEWS, SENSOR_READINGS
 from tidemark.streaming.ingest import DEDUPE_DELAY, drop_redelivered, read_landing
@@ -61,31 +61,49 @@ LANE_PROGRESS = T.StructType([T.StructField("total", T.LongType()),
                               T.StructField("count", T.LongType())])
 
 
+def _latest_earlier_batch(spark: SparkSession, table: str, batch_id: int) -> str | None:
+    """The folder of the latest batch before ``batch_id`` (by listing only)."""
+    if not _exists(spark, table):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and name[6:].isdigit() and int(name[6:]) < batch_id:
+            ids.append(int(name[6:]))
+    return _batch_path(table, max(ids)) if ids else None
+
+
 def _lane_batch(batch: DataFrame, batch_id: int, output: str, progress: str,
                 n_lanes: int) -> None:
     spark = batch.sparkSession
     # The batch is read more than once; keep it instead of re-running the
     # stateful deduplication.
     batch = batch.persist()
-    earlier = _earlier_batches(spark, progress, batch_id)
     total, lane_counts = 0, [0] * n_lanes
-    if earlier is not None:
-        last = earlier.agg(F.max("batch")).first()[0]
-        if last is not None:
-            for row in earlier.where(F.col("batch") == last).collect():
-                total = row["total"]
-                lane_counts[row["lane"]] = row["count"]
-    numbered = ordered_scan(batch.select("seq"), [], ["seq"], range_chunk(batch, "seq"),
-                            {"_pos": running_count()})
-    k = F.col("_pos") - 1 + F.lit(total)
-    out = numbered.select("seq", F.pmod(k, F.lit(n_lanes)).cast("int").alias("lane"),
-                          (F.expr(f"(_pos - 1 + {total}) div {n_lanes}") + 1).alias("count"))
-    out.write.mode("overwrite").parquet(_batch_path(output, batch_id))
-    added = out.groupBy("lane").agg(F.count(F.lit(1)).alias("n")).collect()
-    new_total = total + sum(r["n"] for r in added)
-    for r in added:
-        lane_counts[r["lane"]] += r["n"]
-    rows = [(new_total, lane, lane_counts[lane]) for lane in range(n_lanes)]
+    last = _latest_earlier_batch(spark, progress, batch_id)
+    if last is not None:
+        for row in spark.read.schema(LANE_PROGRESS).parquet(last).collect():
+            total = row["total"]
+            lane_counts[row["lane"]] = row["count"]
+    n, lo, hi = batch.agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
+    if n:
+        width = max(1, -(-(hi - lo + 1) // default_chunks(batch)))
+        chunk = F.expr(f"(seq - ({lo}L)) div {width}L")
+        numbered = ordered_scan(batch.select("seq"), [], ["seq"], chunk,
+                                {"_pos": running_count()})
+        k = F.col("_pos") - 1 + F.lit(total)
+        out = numbered.select("seq", F.pmod(k, F.lit(n_lanes)).cast("int").alias("lane"),
+                              (F.expr(f"(_pos - 1 + {total}) div {n_lanes}") + 1)
+                              .alias("count"))
+        out.write.mode("overwrite").parquet(_batch_path(output, batch_id))
+    # Records total .. total + n - 1 were dealt round-robin.
+    for lane in range(n_lanes):
+        first = total + (lane - total) % n_lanes
+        lane_counts[lane] += max(0, -(-(total + n - first) // n_lanes))
+    rows = [(total + n, lane, lane_counts[lane]) for lane in range(n_lanes)]
     spark.createDataFrame(rows, LANE_PROGRESS).coalesce(1).write.mode("overwrite") \
         .parquet(_batch_path(progress, batch_id))
     batch.unpersist()
@@ -112,7 +130,8 @@ def resumable_lane_count(spark: SparkSession, landing: str, output: str, checkpo
 
 
 def read_lane_counts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("seq", "lane", "count")
+    return (spark.read.schema("seq bigint, lane int, count bigint, batch bigint")
+            .parquet(output).select("seq", "lane", "count"))
 
 
 # --- word-count table ---------------------------------------------------------------
