@@ -23,7 +23,6 @@ structs, which give "first record" and "record holding the maximum".
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,16 +75,21 @@ def default_chunks(df: DataFrame) -> int:
 
 
 def range_chunk(df: DataFrame, column: str, chunks: int | None = None) -> Column:
-    """A chunk number rising with ``column``: equal-width ranges of its values.
+    """A chunk number rising with ``column``: equi-depth ranges of its values.
 
-    Reads only the minimum and maximum of the column (one small job).
+    The boundaries are approximate quantiles (one small aggregation job), so
+    outlying values - a reading stamped hours off - do not squeeze the bulk
+    of the data into a few chunks.  A value's chunk is the number of
+    boundaries at or below it.
     """
     chunks = chunks or default_chunks(df)
-    lo, hi = df.agg(F.min(column), F.max(column)).first()
-    if lo is None:
+    qs = [i / chunks for i in range(1, chunks)]
+    bounds = df.agg(F.percentile_approx(column, qs, 10 * chunks)).first()[0] if qs else []
+    bounds = sorted(set(b for b in (bounds or []) if b is not None))
+    if not bounds:
         return F.lit(0).cast("bigint")
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
-    return F.expr(f"(`{column}` - ({lo}L)) div {width}L")
+    arr = F.array(*[F.lit(b) for b in bounds])
+    return F.size(F.filter(arr, lambda b: b <= F.col(column))).cast("bigint")
 
 
 def _not_null(df: DataFrame, chunk: Column) -> Column:
