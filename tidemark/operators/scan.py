@@ -80,16 +80,23 @@ def range_chunk(df: DataFrame, column: str, chunks: int | None = None) -> Column
     The boundaries are approximate quantiles (one small aggregation job), so
     outlying values - a reading stamped hours off - do not squeeze the bulk
     of the data into a few chunks.  A value's chunk is the number of
-    boundaries at or below it.
+    boundaries at or below it; null values fall in chunk 0.
     """
     chunks = chunks or default_chunks(df)
     qs = [i / chunks for i in range(1, chunks)]
     bounds = df.agg(F.percentile_approx(column, qs, 10 * chunks)).first()[0] if qs else []
     bounds = sorted(set(b for b in (bounds or []) if b is not None))
-    if not bounds:
-        return F.lit(0).cast("bigint")
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= F.col(column))).cast("bigint")
+    return _count_at_or_below(F.col(column), bounds, 0, len(bounds))
+
+
+def _count_at_or_below(v: Column, bounds: list, lo: int, hi: int) -> Column:
+    """How many of the sorted ``bounds`` are at or below ``v``, as a balanced
+    tree of comparisons (a binary search that stays in generated code)."""
+    if lo == hi:
+        return F.lit(lo).cast("bigint")
+    mid = (lo + hi) // 2
+    return F.when(v >= F.lit(bounds[mid]), _count_at_or_below(v, bounds, mid + 1, hi)) \
+        .otherwise(_count_at_or_below(v, bounds, lo, mid))
 
 
 def _not_null(df: DataFrame, chunk: Column) -> Column:
