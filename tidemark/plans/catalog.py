@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "route_sensor_lines": lines.route_sensor_lines,
     "union_streams": lines.union_streams,
     "late_drop_count": lines.late_drop_count,
+    "quarantined_lines": lines.quarantined_lines,
     # text files
     "tokenize_lines": text.tokenize_lines,
     "batch_word_count": text.batch_word_count,
@@ -75,6 +76,7 @@ JOBS: dict[str, Job] = {
     "kafka_json_source": bus.kafka_json_source,
     "kafka_buy_counts": bus.kafka_buy_counts,
     "kafka_json_producer": bus.kafka_json_producer,
+    "kafka_producer_rejects": bus.kafka_producer_rejects,
 }
 
 # Jobs whose output is written partitioned by a column, one folder per value.
