@@ -82,23 +82,23 @@ def _lane_batch(batch: DataFrame, batch_id: int, output: str, progress: str,
     # The batch is read more than once; keep it instead of re-running the
     # stateful deduplication.
     batch = batch.persist()
+    n, lo, hi = batch.agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
+    if not n:
+        batch.unpersist()
+        return  # a batch run only to move the watermark: the counts stand
     total, lane_counts = 0, [0] * n_lanes
     last = _latest_earlier_batch(spark, progress, batch_id)
     if last is not None:
         for row in spark.read.schema(LANE_PROGRESS).parquet(last).collect():
             total = row["total"]
             lane_counts[row["lane"]] = row["count"]
-    n, lo, hi = batch.agg(F.count(F.lit(1)), F.min("seq"), F.max("seq")).first()
-    if n:
-        width = max(1, -(-(hi - lo + 1) // default_chunks(batch)))
-        chunk = F.expr(f"(seq - ({lo}L)) div {width}L")
-        numbered = ordered_scan(batch.select("seq"), [], ["seq"], chunk,
-                                {"_pos": running_count()})
-        k = F.col("_pos") - 1 + F.lit(total)
-        out = numbered.select("seq", F.pmod(k, F.lit(n_lanes)).cast("int").alias("lane"),
-                              (F.expr(f"(_pos - 1 + {total}) div {n_lanes}") + 1)
-                              .alias("count"))
-        out.write.mode("overwrite").parquet(_batch_path(output, batch_id))
+    width = max(1, -(-(hi - lo + 1) // default_chunks(batch)))
+    chunk = F.expr(f"(seq - ({lo}L)) div {width}L")
+    numbered = ordered_scan(batch.select("seq"), [], ["seq"], chunk, {"_pos": running_count()})
+    k = F.col("_pos") - 1 + F.lit(total)
+    out = numbered.select("seq", F.pmod(k, F.lit(n_lanes)).cast("int").alias("lane"),
+                          (F.expr(f"(_pos - 1 + {total}) div {n_lanes}") + 1).alias("count"))
+    out.write.mode("overwrite").parquet(_batch_path(output, batch_id))
     # Records total .. total + n - 1 were dealt round-robin.
     for lane in range(n_lanes):
         first = total + (lane - total) % n_lanes
@@ -152,7 +152,8 @@ def word_count_table(spark: SparkSession, landing: str, table: str, checkpoint:
     counts = tokenize(lines, delimiter).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+        if not batch.isEmpty():
+            batch.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
     q = (counts.writeStream.outputMode("update")
          .option("checkpointLocation", f"{checkpoint}/words")
@@ -168,6 +169,8 @@ def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def _merge_partials(batch: DataFrame, batch_id: int, table: str, size_ms: int) -> None:
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return  # a batch run only to move the watermark: nothing to merge
     batch = batch.persist()
     partial = (batch.where(F.col("url").isNotNull() & F.col("ts").isNotNull())
                .withColumn("window_start", bucket_start("ts", size_ms))
