@@ -116,7 +116,9 @@ def ingest_page_views(spark: SparkSession, landing: str, accepted: str, quaranti
                 & F.col("ts").isNotNull())
     ok = (views.where(complete)
           .select("seq", "username", "url", "ts", event_time("ts").alias("event_time"))
-          .withColumn("event_date", F.to_date("event_time")))
+          # The UTC date, whatever the session time zone.
+          .withColumn("event_date", F.date_from_unix_date(F.floor(F.col("ts") / 86_400_000)
+                                                          .cast("int"))))
     bad = views.where(~complete).select("seq", "username", "url", "ts", "arrived_at")
     return [start_sink(ok, accepted, f"{checkpoint}/accepted", partition_by=["event_date"],
                    trigger=trigger),
