@@ -322,3 +322,28 @@ def test_key_value_lines(spark):
     avg = (records.parse_key_value(df).where("valid and key = 'a'")
            .agg(F.avg("value")).first()[0])
     assert avg == 2.5
+
+
+def _reports_by_fold(ts_by_user: dict[str, list[int]], interval: int) -> list[tuple]:
+    out = []
+    for user, ts in ts_by_user.items():
+        ts = sorted(ts)
+        deadline = None
+        for t in ts:
+            if deadline is None or t > deadline:
+                deadline = t + interval
+                out.append((user, deadline, sum(1 for x in ts if x <= deadline)))
+    return sorted(out)
+
+
+def test_periodic_report_steady_crawler(spark):
+    """A user viewing every 600 ms never pauses for the 1 s interval: one long
+    run whose report chains from neighbouring views never merge."""
+    ts = {"crawler": [600 * i for i in range(300)], "person": [0, 500, 5000, 5400, 9000]}
+    rows = [(i, u, t) for i, (u, t) in enumerate((u, t) for u, v in ts.items() for t in v)]
+    views = spark.createDataFrame(rows, "seq long, username string, ts long")
+    want = _reports_by_fold(ts, 1000)
+    for long_run in (10**9, 10):  # folded per run, then by pointer jumping
+        got = sorted((r.username, r.report_at, r.views)
+                     for r in timers.periodic_report(views, 1000, long_run).collect())
+        assert got == want

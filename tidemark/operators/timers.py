@@ -92,7 +92,59 @@ def _report_partition(batches, interval_ms: int):
         yield _fold_runs(carry, interval_ms)
 
 
-def periodic_report(views: DataFrame, interval_ms: int) -> DataFrame:
+# Runs with more views than this are resolved by pointer jumping instead of
+# being folded by one task.
+LONG_RUN = 200_000
+
+
+def _long_run_reports(long_runs: DataFrame, user_views: DataFrame,
+                      interval_ms: int) -> DataFrame:
+    """Reports of long runs, found without folding a run in one task.
+
+    ``long_runs``: ``username, pos, ts, run, first`` for every view of a long
+    run (``pos``: the view's 0-based place among the user's views in time
+    order; ``first``: it opens its run).  ``user_views``: ``username, pos, ts``
+    for all views of those users.
+
+    A view's deadline is ``ts + interval``; counting the user's views at or
+    before it (an ordered scan over views and deadlines merged) gives both
+    the report's view count and the place of the first view after the
+    deadline - the view that opens the next report if this one opened a
+    report.  These "next" pointers are doubled ``log2(run length)`` times,
+    then walked back down from each run's first view, which marks exactly
+    the views that open reports.  Every join is keyed by ``(username, pos)``,
+    so a hot user is spread over all tasks; each level is written out.
+    """
+    views = user_views.select("username", "pos", F.col("ts").alias("t"), F.lit(0).alias("_kind"))
+    probes = long_runs.select("username", "pos", (F.col("ts") + interval_ms).alias("t"),
+                              F.lit(1).alias("_kind"))
+    merged = views.unionByName(probes)
+    counted = ordered_scan(merged, ["username"], ["t", "_kind", "pos"], range_chunk(merged, "t"),
+                           {"_views": running_count(F.col("_kind") == 0)})
+    at_deadline = materialize(counted.where(F.col("_kind") == 1).select(
+        "username", "pos", F.col("t").alias("report_at"), F.col("_views").alias("views")))
+    run_end = long_runs.groupBy("username", "run").agg(F.max("pos").alias("_last"))
+    nxt = (at_deadline.join(long_runs.select("username", "pos", "run"), ["username", "pos"])
+           .join(run_end, ["username", "run"])
+           .select("username", "pos",
+                   F.when(F.col("views") <= F.col("_last"), F.col("views")).alias("j")))
+    levels = [materialize(nxt)]
+    while levels[-1].where(F.col("j").isNotNull()).limit(1).count() > 0:
+        a, b = levels[-1].alias("a"), levels[-1].alias("b")
+        doubled = a.join(b, (F.col("a.username") == F.col("b.username"))
+                         & (F.col("a.j") == F.col("b.pos")), "left").select(
+            F.col("a.username").alias("username"), F.col("a.pos").alias("pos"),
+            F.col("b.j").alias("j"))
+        levels.append(materialize(doubled))
+    starts = long_runs.where(F.col("first")).select("username", "pos")
+    for level in reversed(levels):
+        jumped = (starts.join(level, ["username", "pos"]).where(F.col("j").isNotNull())
+                  .select("username", F.col("j").alias("pos")))
+        starts = materialize(starts.unionByName(jumped).distinct())
+    return starts.join(at_deadline, ["username", "pos"]).select("username", "report_at", "views")
+
+
+def periodic_report(views: DataFrame, interval_ms: int, long_run: int = LONG_RUN) -> DataFrame:
     """Per user, cumulative view counts at report deadlines.
 
     ``views``: distinct ``(seq, username, ts)`` with non-null user and time.
@@ -102,7 +154,9 @@ def periodic_report(views: DataFrame, interval_ms: int) -> DataFrame:
     view of the user always start a fresh chain, so each user's timeline is
     cut at those gaps into independent runs (found with parallel neighbour
     and prefix scans) and only a run is folded in one task, with binary
-    search from deadline to deadline.
+    search from deadline to deadline.  Runs longer than ``long_run`` views
+    (a user who never pauses) are resolved by pointer jumping instead, so no
+    task holds such a run whole.
     """
     order = ["ts", "seq"]
     nb = ordered_neighbors(views, ["username"], order, range_chunk(views, "ts"), ["ts"])
@@ -112,10 +166,24 @@ def periodic_report(views: DataFrame, interval_ms: int) -> DataFrame:
                         {"_pos": running_count(), "_run": Agg("max", F.col("_start"))})
     grouped = runs.select("username", "ts", "seq", (F.col("_pos") - 1).alias("before"),
                           F.col("_run.ts").alias("run_ts"), F.col("_run.seq").alias("run_seq"))
+    sizes = grouped.groupBy("username", "run_ts", "run_seq").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = materialize(grouped.join(sizes, ["username", "run_ts", "run_seq"]))
+    short = grouped.where(F.col("_n") <= long_run)
     # Runs are hashed to tasks whole and sorted, then folded in one Arrow
     # pass per task instead of one Python call per run.
-    ordered = (grouped.repartition("username", "run_ts")
+    ordered = (short.repartition("username", "run_ts")
                .sortWithinPartitions("username", "run_ts", "run_seq", "ts", "seq"))
-    return ordered.select("username", "ts", "before", "run_ts", "run_seq").mapInPandas(
+    folded = ordered.select("username", "ts", "before", "run_ts", "run_seq").mapInPandas(
         lambda it: _report_partition(it, interval_ms),
         schema="username string, report_at bigint, views bigint")
+    long_runs = grouped.where(F.col("_n") > long_run)
+    if long_runs.limit(1).count() == 0:
+        return folded
+    long_runs = long_runs.select(
+        "username", F.col("before").alias("pos"), "ts",
+        F.struct("run_ts", "run_seq").alias("run"),
+        ((F.col("ts") == F.col("run_ts")) & (F.col("seq") == F.col("run_seq"))).alias("first"))
+    users = long_runs.select("username").distinct()
+    user_views = grouped.join(users, "username", "left_semi").select(
+        "username", F.col("before").alias("pos"), "ts")
+    return folded.unionByName(_long_run_reports(long_runs, user_views, interval_ms))
