@@ -164,11 +164,14 @@ def periodic_report(views: DataFrame, interval_ms: int, long_run: int = LONG_RUN
     nb = materialize(nb.withColumn("_start", F.when(starts_run, F.struct("ts", "seq"))))
     runs = ordered_scan(nb, ["username"], order, range_chunk(views, "ts"),
                         {"_pos": running_count(), "_run": Agg("max", F.col("_start"))})
-    grouped = runs.select("username", "ts", "seq", (F.col("_pos") - 1).alias("before"),
-                          F.col("_run.ts").alias("run_ts"), F.col("_run.seq").alias("run_seq"))
-    sizes = grouped.groupBy("username", "run_ts", "run_seq").agg(F.count(F.lit(1)).alias("_n"))
-    grouped = materialize(grouped.join(sizes, ["username", "run_ts", "run_seq"]))
-    short = grouped.where(F.col("_n") <= long_run)
+    grouped = materialize(runs.select(
+        "username", "ts", "seq", (F.col("_pos") - 1).alias("before"),
+        F.col("_run.ts").alias("run_ts"), F.col("_run.seq").alias("run_seq")))
+    run_keys = ["username", "run_ts", "run_seq"]
+    long_keys = (grouped.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > long_run).select(*run_keys))
+    has_long = long_keys.limit(1).count() > 0
+    short = grouped.join(long_keys, run_keys, "left_anti") if has_long else grouped
     # Runs are hashed to tasks whole and sorted, then folded in one Arrow
     # pass per task instead of one Python call per run.
     ordered = (short.repartition("username", "run_ts")
@@ -176,9 +179,9 @@ def periodic_report(views: DataFrame, interval_ms: int, long_run: int = LONG_RUN
     folded = ordered.select("username", "ts", "before", "run_ts", "run_seq").mapInPandas(
         lambda it: _report_partition(it, interval_ms),
         schema="username string, report_at bigint, views bigint")
-    long_runs = grouped.where(F.col("_n") > long_run)
-    if long_runs.limit(1).count() == 0:
+    if not has_long:
         return folded
+    long_runs = grouped.join(long_keys, run_keys, "left_semi")
     long_runs = long_runs.select(
         "username", F.col("before").alias("pos"), "ts",
         F.struct("run_ts", "run_seq").alias("run"),
