@@ -178,3 +178,11 @@ def test_feed_source_replays_partitions(spark):
     assert out.where(F.unix_millis("event_time") != F.col("ts")).count() == 0
     batch = spark.read.format("sensor_feed").load(f"{w}/feed")
     assert batch.count() == 41
+
+
+def test_snapshots_give_the_same_tables(spark, monkeypatch):
+    """With a snapshot after every batch, merges and reads use the snapshots
+    and still give the same totals across a restart."""
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 1)
+    test_bucket_merge_restart(spark)
+    test_word_count_table_restart(spark)

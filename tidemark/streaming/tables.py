@@ -33,12 +33,53 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """The rows written by batches before ``batch_id``, with their ``batch``."""
+# Every this many micro-batches a table also gets a compacted snapshot, so
+# readers read one snapshot and the few batches after it.
+SNAPSHOT_EVERY = 20
+
+
+def _folder_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
+    """The ids of ``table/<prefix>=<id>`` folders (by listing only)."""
     if not _exists(spark, table):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        tag = f"{prefix}="
+        if name.startswith(tag) and name[len(tag):].isdigit():
+            ids.append(int(name[len(tag):]))
+    return sorted(ids)
+
+
+def _versions_before(spark: SparkSession, table: str, batch_id: int,
+                     schema: str | None = None) -> DataFrame | None:
+    """Rows that describe the table before ``batch_id``: the latest snapshot
+    taken before it and the batches written after that snapshot, each row with
+    the ``batch`` that wrote it."""
+    snaps = [i for i in _folder_ids(spark, table, "snapshot") if i < batch_id]
+    base = snaps[-1] if snaps else -1
+    parts = []
+    if snaps:
+        snap = spark.read.parquet(f"{table}/snapshot={base}")
+        parts.append(snap.withColumn("batch", F.lit(base).cast("int")))
+    for i in _folder_ids(spark, table, "batch"):
+        if base < i < batch_id:
+            part = spark.read.parquet(_batch_path(table, i))
+            parts.append(part.withColumn("batch", F.lit(i).cast("int")))
+    if not parts:
         return None
-    df = spark.read.parquet(table)
-    return df.where(F.col("batch") < batch_id)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def _earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The table's rows as written before ``batch_id``, with their ``batch``."""
+    return _versions_before(spark, table, batch_id)
 
 
 def latest_version(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -51,7 +92,25 @@ def latest_version(df: DataFrame, keys: list[str], values: list[str]) -> DataFra
 def read_versioned(spark: SparkSession, table: str, keys: list[str],
                    values: list[str]) -> DataFrame:
     """The current content of an upserted table."""
-    return latest_version(spark.read.parquet(table), keys, values)
+    rows = _versions_before(spark, table, 1 << 62)
+    if rows is None:
+        raise FileNotFoundError(table)
+    return latest_version(rows, keys, values)
+
+
+def _maybe_snapshot(spark: SparkSession, table: str, batch_id: int, keys: list[str],
+                    values: list[str], partition_by: list[str] | None = None) -> None:
+    """After every ``SNAPSHOT_EVERY``-th batch, write the table's content as of
+    that batch as ``snapshot=<batch>``; rewriting it on a replay is harmless."""
+    if batch_id == 0 or batch_id % SNAPSHOT_EVERY:
+        return
+    rows = _versions_before(spark, table, batch_id + 1)
+    if rows is None:
+        return
+    writer = latest_version(rows, keys, values).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table}/snapshot={batch_id}")
 
 
 # --- resumable lane counter ---------------------------------------------------------
@@ -154,6 +213,7 @@ def word_count_table(spark: SparkSession, landing: str, table: str, checkpoint:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             batch.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+            _maybe_snapshot(batch.sparkSession, table, batch_id, ["word"], ["count"])
 
     q = (counts.writeStream.outputMode("update")
          .option("checkpointLocation", f"{checkpoint}/words")
@@ -188,6 +248,8 @@ def _merge_partials(batch: DataFrame, batch_id: int, table: str, size_ms: int) -
     (merged.select("url", "window_start", (F.col("window_start") + size_ms).alias("window_end"),
                    "count", "bucket_day")
      .write.mode("overwrite").partitionBy("bucket_day").parquet(_batch_path(table, batch_id)))
+    _maybe_snapshot(spark, table, batch_id, ["url", "window_start", "bucket_day"],
+                    ["window_end", "count"], partition_by=["bucket_day"])
     batch.unpersist()
 
 
