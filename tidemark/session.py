@@ -20,6 +20,12 @@ BASE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Long-lived sessions (streams, many jobs) keep little execution history,
+    # so the status store does not grow and slow the driver down.
+    "spark.sql.ui.retainedExecutions": "50",
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
+    "spark.sql.streaming.ui.retainedQueries": "20",
 }
 
 
