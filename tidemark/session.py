@@ -95,9 +95,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def new_path(spark: SparkSession, label: str) -> str:
+    """A fresh path below the checkpoint folder, for a Spark writer to create."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet below the checkpoint folder and read back, so
+    that later steps neither compute it again nor depend on the executors that
+    did.  The files stay until the cluster clears the folder."""
+    path = new_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root for one run."""
-    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = new_path(spark, label)
     if "://" not in path or path.startswith("file://"):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
