@@ -58,8 +58,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from two labelled folds of three."""
     docs = read(spark, folder, "documents").withColumn(
         "held_out", F.coalesce(_fold(3) == 1, F.lit(False)))
-    labels = read(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.train(docs.where("not held_out"), read(spark, folder, "labels"))
     return toxicity.score(docs.select("doc_id", "held_out", "text"), model)
 
 
