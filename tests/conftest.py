@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the test tables and DuckDB views.
+"""Shared fixtures: a local Spark session and the test tables.
 
 ``TEST_DATA_DIR`` names the folder holding the table folders ``sf0.001``,
 ``sf0.01``, ``sf0.1`` and ``odd``.
@@ -6,25 +6,15 @@
 
 from __future__ import annotations
 
-import datetime
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from tables import data_root
 from tidemark.session import build_session
 
-TABLES = ["page_views", "purchases", "sensor_readings", "sensor_lines",
-          "text_lines", "payment_events", "control_events", "kafka_records",
-          "producer_lines"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -44,38 +34,3 @@ def sf_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return _norm(v.tolist())
-    if isinstance(v, bytearray):
-        return bytes(v)
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
-    rel = con.sql(sql)
-    cols = rel.columns
-    rows = rel.fetchall()
-    return cols, sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 import brute
-from conftest import data_root, rows_of_spark
+from tables import data_root, rows_of_spark
 from tidemark.plans import bus, clicks, payments, sensors
 
 FOLDERS = ["sf0.01", "odd"]

@@ -11,14 +11,16 @@ import datetime
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from tables import rows_of_spark
 from tidemark.functions.text import split_dropping_trailing, strict_int, strict_long
 from tidemark.functions.time import bucket_start, sliding_starts
 from tidemark.operators import event_time as et
 from tidemark.operators import joins, reconcile, records, running, text, timers, windows
 from tidemark.operators.lookup import label_by_latest_control
+from tidemark.sources.bus import decode_buy
 from tidemark.operators.scan import Agg, ordered_neighbors, ordered_scan, range_chunk
 from tidemark.plans.lines import route_readings
 
@@ -240,18 +242,31 @@ def test_interval_join_bounds_both_ways(spark):
     assert rows_of_spark(fwd) == rows_of_spark(rev)
 
 
-def test_control_lookup_both_paths(spark):
+def test_control_lookup_keeps_every_reading(spark):
     controls = spark.createDataFrame([(0, 10, "1"), (1, 20, "0"), (2, 30, "x"),
                                       (3, 30, "1"), (4, None, "0")],
                                      "seq long, ts long, value string")
+    far = 9_000_000_000_000_000
     data = sensors_df(spark, [(10, "s", 5, 1), (11, "s", 10, 1), (12, "s", 25, 1),
-                              (13, "s", 35, 1), (14, "s", 30, 1)])
+                              (13, "s", 35, 1), (14, "s", 30, 1), (15, "s", None, 1),
+                              (16, "s", far, 1)])
     want = {10: (None, "other"), 11: (0, "config1"), 12: (1, "config0"),
-            13: (3, "config1"), 14: (3, "config1")}
-    for limit in (1_000_000, 0):  # broadcast ranges, then the merged scan
-        got = {r.seq: (r.control_seq, r.label)
-               for r in label_by_latest_control(data, controls, limit).collect()}
-        assert got == want
+            13: (3, "config1"), 14: (3, "config1"), 15: (None, "other"), 16: (3, "config1")}
+    got = {r.seq: (r.control_seq, r.label)
+           for r in label_by_latest_control(data, controls).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("text, valid, name", [
+    ('{"name":"a","ts":1}', True, "a"), ('{"name":"a","ts":1} \n', True, "a"),
+    ('{"name":"a","name":"b"}', True, "b"), ('{"name":"a"} junk', False, None),
+    ('{"name":"a"}]', False, None), ('{"name":"a"}} x', False, None),
+    ('{"name":"a"}, {"b":1}', False, None), ('{"a":{}}, "b":1', False, None),
+    ("[1]", False, None), ("", False, None)])
+def test_a_buy_is_one_json_object(spark, text, valid, name):
+    record = spark.createDataFrame([(bytearray(text.encode()),)], "value binary")
+    row = decode_buy(record).first()
+    assert (row.valid, row.name) == (valid, name)
 
 
 # --- reconciliation and timers -------------------------------------------------------

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duck, rows_of_duck, rows_of_spark
+from tables import data_root, duck, rows_of_duck, rows_of_spark
 from tidemark.plans import reference_sql, reference_sql_names
 from tidemark.plans.catalog import JOBS
 

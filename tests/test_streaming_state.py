@@ -10,7 +10,7 @@ import os
 import tempfile
 import time
 
-from conftest import rows_of_spark
+from tables import rows_of_spark
 from tidemark.operators import reconcile as batch_reconcile
 from tidemark.operators import timers
 from tidemark.sources.tables import PAGE_VIEWS, PAYMENT_EVENTS

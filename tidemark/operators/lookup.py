@@ -2,11 +2,9 @@
 
 Each data record is labelled by the control in force at its event time: the
 control with the largest ``(ts, seq)`` among those with ``ts`` at or before
-the record's.  Controls become validity ranges ``[ts, next ts)``.  When the
-ranges are few (checked by counting them), they are broadcast to every task
-and joined on an hour bucket; otherwise the two streams are merged and the
-latest control is carried forward by a parallel ordered scan, which needs no
-broadcast at all.
+the record's.  Both streams are merged in time order and the latest control is
+carried forward by a parallel ordered scan, so neither the number of controls
+nor their size matters, and no record is compared with more than one.
 """
 
 from __future__ import annotations
@@ -14,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Agg, ordered_neighbors, ordered_scan, range_chunk
-
-BUCKET_MS = 3_600_000
-# Largest number of (range, hour) rows shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+from tidemark.operators.scan import Agg, ordered_scan, range_chunk
 
 
 def control_label(value: F.Column) -> F.Column:
@@ -28,60 +22,26 @@ def control_label(value: F.Column) -> F.Column:
             .otherwise(F.lit("other")))
 
 
-def _validity_ranges(controls: DataFrame) -> DataFrame:
-    """One row per distinct control time: the winning control (largest seq)
-    and the time its validity ends (the next control time, or null)."""
-    winners = (controls.where(F.col("ts").isNotNull())
-               .groupBy("ts").agg(F.max_by(F.struct("seq", "value"), "seq").alias("c"))
-               .select("ts", F.col("c.seq").alias("seq"), F.col("c.value").alias("value")))
-    chunk = range_chunk(winners, "ts")
-    with_next = ordered_neighbors(winners, [], ["ts"], chunk, ["ts"])
-    return with_next.select(F.col("ts").alias("valid_from"),
-                            F.col("next.ts").alias("valid_to"),
-                            F.col("seq").alias("control_seq"),
-                            F.col("value").alias("control_value"))
-
-
-def label_by_latest_control(data: DataFrame, controls: DataFrame,
-                            broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Add ``control_seq`` (null when no control is in force) and ``label``."""
-    ranges = _validity_ranges(controls)
-    hi = data.agg(F.max("ts")).first()[0]
-    if hi is None:
-        return (data.withColumn("control_seq", F.lit(None).cast("bigint"))
-                .withColumn("label", F.lit("other")))
-    last_bucket = F.lit(hi // BUCKET_MS)
-    first_b = F.floor(F.col("valid_from") / BUCKET_MS)
-    end_b = F.when(F.col("valid_to").isNull(), F.greatest(first_b, last_bucket)) \
-        .otherwise(F.floor((F.col("valid_to") - 1) / BUCKET_MS))
-    expanded = ranges.withColumn("_b", F.explode(F.sequence(first_b, F.greatest(first_b, end_b))))
-    n_rows = expanded.count()
-    if n_rows <= broadcast_max_rows:
-        d = data.withColumn("_b", F.floor(F.col("ts") / BUCKET_MS))
-        cond = ((d["_b"] == expanded["_b"]) & (d["ts"] >= expanded["valid_from"])
-                & (expanded["valid_to"].isNull() | (d["ts"] < expanded["valid_to"])))
-        joined = d.join(F.broadcast(expanded), cond, "left")
-        return (joined.select(*[d[c] for c in data.columns], "control_seq", "control_value")
-                .withColumn("label", control_label(F.col("control_value")))
-                .drop("control_value"))
-    return _label_by_scan(data, controls)
-
+def label_by_latest_control(data: DataFrame, controls: DataFrame) -> DataFrame:
+    """Add ``control_seq`` (null when no control is in force) and ``label``.
 
-def _label_by_scan(data: DataFrame, controls: DataFrame) -> DataFrame:
-    """Merge data and controls in time order (controls first at equal times)
-    and carry the latest control forward with an ordered scan."""
+    Every record is kept; one without a ``ts`` has no control in force.
+    Controls without a ``ts`` are never in force.
+    """
+    control = "struct<ts:bigint,seq:bigint,value:string>"
     c = controls.where(F.col("ts").isNotNull()).select(
         F.col("ts").alias("_t"), F.lit(0).alias("_kind"), F.col("seq").alias("_s"),
-        F.struct(F.col("ts"), F.col("seq"), F.col("value")).alias("_ctl"))
-    d = data.select(F.col("ts").alias("_t"), F.lit(1).alias("_kind"),
-                    F.col("seq").alias("_s"), F.lit(None).cast(
-                        "struct<ts:bigint,seq:bigint,value:string>").alias("_ctl"),
-                    F.struct(*[F.col(x) for x in data.columns]).alias("_row"))
-    merged = c.withColumn("_row", F.lit(None).cast(d.schema["_row"].dataType)) \
-        .unionByName(d)
-    merged = merged.where(F.col("_t").isNotNull())
+        F.struct("ts", "seq", "value").cast(control).alias("_ctl"))
+    d = data.where(F.col("ts").isNotNull()).select(
+        F.col("ts").alias("_t"), F.lit(1).alias("_kind"), F.col("seq").alias("_s"),
+        F.lit(None).cast(control).alias("_ctl"), F.struct(*data.columns).alias("_row"))
+    # At equal times controls come first.
+    merged = c.withColumn("_row", F.lit(None).cast(d.schema["_row"].dataType)).unionByName(d)
     scanned = ordered_scan(merged, [], ["_t", "_kind", "_s"], range_chunk(merged, "_t"),
                            {"_latest": Agg("max", F.col("_ctl"))})
-    out = scanned.where(F.col("_kind") == 1).select("_row.*", F.col("_latest.seq").alias(
-        "control_seq"), F.col("_latest.value").alias("_v"))
-    return out.withColumn("label", control_label(F.col("_v"))).drop("_v")
+    timed = scanned.where(F.col("_kind") == 1).select(
+        "_row.*", F.col("_latest.seq").alias("control_seq"), F.col("_latest.value").alias("_v"))
+    untimed = data.where(F.col("ts").isNull()).select(
+        *data.columns, F.lit(None).cast("bigint").alias("control_seq"),
+        F.lit(None).cast("string").alias("_v"))
+    return timed.union(untimed).withColumn("label", control_label(F.col("_v"))).drop("_v")

@@ -29,7 +29,6 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, group_id: str,
           .option("subscribe", topic)
           .option("kafka.group.id", group_id)
           .option("startingOffsets", starting_offsets)
-          .option("failOnDataLoss", "false")
           .load())
     return df.withColumnRenamed("timestamp", "kafka_ts")
 
@@ -53,12 +52,17 @@ def decode_buy(records: DataFrame) -> DataFrame:
     """Decode JSON buy records into ``name``, ``ts``, ``event_time``, ``valid``.
 
     ``valid``: the value is present, valid UTF-8 and a JSON object.  ``name``
-    is the member ``name`` when it is a JSON string; ``ts`` is the member
+    is the member ``name`` when it is a JSON string (the last one, if repeated); ``ts`` is the member
     ``ts`` when it is a JSON integer, or a string of ASCII digits, within the
     signed 64-bit range.  Member order and extra members do not matter.
     """
     text = F.col("value").cast("string")
-    doc = F.try_parse_json(text)
+    # The parser stops after the first value.  Text that is one member of an array
+    # and of an object at once has nothing after it.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    doc = F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
     valid = (F.col("value").isNotNull() & F.is_valid_utf8(text)
              & F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False)))
     name_v = _member(doc, "name")

@@ -74,32 +74,48 @@ def _dedupe(spark: SparkSession, landing: str, schema, files_per_batch: int = 2)
                                    ["seq"])
 
 
+def _distinct(spark: SparkSession, landing: str, schema, output: str, files_per_batch: int = 2):
+    """The landed records without redelivered copies, as a stream of their own.
+
+    A stream has one watermark.  Copies are told by arrival time and windows
+    close by event time, so the distinct records are first written to
+    ``output/distinct`` and read from there.  Records without an arrival time
+    count as arriving at their event time.
+    """
+    landed = ingest.read_landing(spark, landing, schema, files_per_batch)
+    if "arrived_at" not in landed.columns:
+        landed = landed.withColumn("arrived_at", F.timestamp_millis("ts"))
+    ingest.run_to_end([ingest.start_sink(ingest.drop_redelivered(landed, ["seq"]),
+                                         f"{output}/distinct", f"{output}/_checkpoint/distinct")])
+    return ingest.read_landing(spark, f"{output}/distinct", landed.schema, files_per_batch)
+
+
 def _sink(df, output: str, trigger: dict | None = None) -> None:
     ingest.run_to_end([ingest.start_sink(df, f"{output}/result", f"{output}/_checkpoint/result",
                                      trigger=trigger)])
 
 
 def _top_n_stream(spark: SparkSession, landing: str, output: str, n: int = 2, **kw) -> None:
-    views = _dedupe(spark, landing, PAGE_VIEWS, **kw).where(
+    views = _distinct(spark, landing, PAGE_VIEWS, output, **kw).where(
         F.col("url").isNotNull() & F.col("ts").isNotNull())
     _sink(windows.window_top_n_stream(views, n), output)
 
 
 def _reconcile_stream(spark: SparkSession, landing: str, output: str,
                       timeout_ms: int = 5000, **kw) -> None:
-    events = _dedupe(spark, landing, PAYMENT_EVENTS, **kw).where(F.col("order_id").isNotNull())
+    events = _distinct(spark, landing, PAYMENT_EVENTS, output, **kw).where(F.col("order_id").isNotNull())
     _sink(state.reconcile_stream(events, timeout_ms), output)
 
 
 def _report_stream(spark: SparkSession, landing: str, output: str,
                    interval_ms: int = 1000, **kw) -> None:
-    views = _dedupe(spark, landing, PAGE_VIEWS, **kw).where(
+    views = _distinct(spark, landing, PAGE_VIEWS, output, **kw).where(
         F.col("username").isNotNull() & F.col("ts").isNotNull())
     _sink(state.periodic_report_stream(views.select("username", "ts"), interval_ms), output)
 
 
 def _late_drop_stream(spark: SparkSession, landing: str, output: str, **kw) -> None:
-    lines = _dedupe(spark, landing, SENSOR_LINES, **kw)
+    lines = _distinct(spark, landing, SENSOR_LINES, output, **kw)
     valid = records.parse_delimited_reading(lines).where(F.col("valid"))
     _sink(windows.event_time_counts_stream(valid.select("id", "ts"), "id"), output)
 
