@@ -23,6 +23,7 @@ structs, which give "first record" and "record holding the maximum".
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,17 +87,23 @@ def range_chunk(df: DataFrame, column: str, chunks: int | None = None) -> Column
     qs = [i / chunks for i in range(1, chunks)]
     bounds = df.agg(F.percentile_approx(column, qs, 10 * chunks)).first()[0] if qs else []
     bounds = sorted(set(b for b in (bounds or []) if b is not None))
-    return _count_at_or_below(F.col(column), bounds, 0, len(bounds))
+    return _count_at_or_below(F.col(column), bounds)
 
 
-def _count_at_or_below(v: Column, bounds: list, lo: int, hi: int) -> Column:
-    """How many of the sorted ``bounds`` are at or below ``v``, as a balanced
-    tree of comparisons (a binary search that stays in generated code)."""
-    if lo == hi:
-        return F.lit(lo).cast("bigint")
-    mid = (lo + hi) // 2
-    return F.when(v >= F.lit(bounds[mid]), _count_at_or_below(v, bounds, mid + 1, hi)) \
-        .otherwise(_count_at_or_below(v, bounds, lo, mid))
+def _count_at_or_below(v: Column, bounds: list) -> Column:
+    """How many of the sorted ``bounds`` are at or below ``v``.
+
+    Bounds lie in one flat array, so the plan stays small however many there
+    are.  Every ``step``-th bound tells the group, a look into that group the rest.
+    """
+    if not bounds:
+        return F.lit(0).cast("bigint")
+    step = math.isqrt(len(bounds)) + 1
+    values = F.array(*[F.lit(b) for b in bounds])
+    groups = F.array(*[F.lit(b) for b in bounds[step - 1::step]] or [F.lit(bounds[-1])])
+    full = F.size(F.filter(groups, lambda b: b <= v)) if len(bounds) >= step else F.lit(0)
+    rest = F.filter(F.slice(values, full * step + 1, F.lit(step)), lambda b: b <= v)
+    return (full * step + F.size(rest)).cast("bigint")
 
 
 def _not_null(df: DataFrame, chunk: Column) -> Column:
