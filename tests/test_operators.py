@@ -20,6 +20,7 @@ from tidemark.functions.time import bucket_start, sliding_starts
 from tidemark.operators import event_time as et
 from tidemark.operators import joins, reconcile, records, running, text, timers, windows
 from tidemark.operators.lookup import label_by_latest_control
+from tidemark.plans import bus as bus_plans
 from tidemark.sources.bus import decode_buy
 from tidemark.operators.scan import Agg, ordered_neighbors, ordered_scan, range_chunk
 from tidemark.plans.lines import route_readings
@@ -362,3 +363,10 @@ def test_periodic_report_steady_crawler(spark):
         got = sorted((r.username, r.report_at, r.views)
                      for r in timers.periodic_report(views, 1000, long_run).collect())
         assert got == want
+
+
+def test_quarantine_and_valid_buys_make_up_the_topic(spark, small_dir):
+    decoded = bus_plans.kafka_json_source(spark, small_dir)
+    held = bus_plans.quarantined_buys(spark, small_dir)
+    assert held.columns == ["topic", "partition", "offset", "kafka_ts", "value"]
+    assert 0 < held.count() == decoded.where("not valid").count()

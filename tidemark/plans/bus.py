@@ -27,6 +27,12 @@ def kafka_json_source(spark: SparkSession, root: str) -> DataFrame:
         "topic", "partition", "offset", "name", "ts", "event_time", "valid")
 
 
+def quarantined_buys(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose value is no JSON object, as they came; tombstones too."""
+    return bus.decode_buy(_records(spark, root)).where(~F.col("valid")).select(
+        "topic", "partition", "offset", "kafka_ts", "value")
+
+
 def kafka_buy_counts(spark: SparkSession, root: str, size_ms: int = 5_000,
                      delay_ms: int = 2_000) -> DataFrame:
     """Buys per buyer and 5 s event-time window under a 2 s disorder
@@ -34,8 +40,11 @@ def kafka_buy_counts(spark: SparkSession, root: str, size_ms: int = 5_000,
     decoded = bus.decode_buy(_records(spark, root)).where(
         F.col("valid") & F.col("name").isNotNull() & F.col("ts").isNotNull())
     decoded = decoded.withColumn("_arrival", F.unix_micros("kafka_ts"))
+    # Chunk bounds come from the stored times, so nothing is decoded for them.
+    times = read_table(spark, root, "kafka_records").select(
+        F.unix_micros("kafka_ts").alias("_arrival"))
     marked = et.with_arrival_watermark(decoded, ["_arrival", "partition", "offset"], "ts",
-                                       delay_ms, chunk=range_chunk(decoded, "_arrival"))
+                                       delay_ms, chunk=range_chunk(times, "_arrival"))
     return et.count_kept_per_window(marked, ["name"], "ts", size_ms).select(
         "name", "window_start", "window_end", "count")
 

@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "kafka_buy_counts": bus.kafka_buy_counts,
     "kafka_json_producer": bus.kafka_json_producer,
     "kafka_producer_rejects": bus.kafka_producer_rejects,
+    "quarantined_buys": bus.quarantined_buys,
 }
 
 # Jobs whose output is written partitioned by a column, one folder per value.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import event_time as et
 from tidemark.operators import records
+from tidemark.operators.scan import range_chunk
 from tidemark.sources.tables import distinct_records, read_table
 
 ROUTES = {"ws-000001": "main", "ws-000002": "second"}
@@ -71,6 +72,8 @@ def late_drop_count(spark: SparkSession, root: str, size_ms: int = 5_000,
     """Per sensor and 5 s window, parsed readings not late on arrival under a
     2 s bounded-disorder watermark."""
     valid = parsed_lines(spark, root).where(F.col("valid")).select("seq", "id", "ts")
-    marked = et.with_arrival_watermark(valid, "seq", "ts", delay_ms)
+    # Chunk bounds come from the stored offsets, so nothing is parsed for them.
+    chunk = range_chunk(read_table(spark, root, "sensor_lines").select("seq"), "seq")
+    marked = et.with_arrival_watermark(valid, "seq", "ts", delay_ms, chunk=chunk)
     return et.count_kept_per_window(marked, ["id"], "ts", size_ms).select(
         "id", "window_start", "window_end", "count")
