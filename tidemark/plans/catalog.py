@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import bus, clicks, lines, payments, sensors, text
+from tidemark.plans import bus, clicks, lines, payments, sensors, site, text
 
 Job = Callable[..., DataFrame]
 
@@ -31,6 +31,10 @@ JOBS: dict[str, Job] = {
     "approx_distinct_users_per_window": clicks.approx_distinct_users_per_window,
     "approx_top_urls": clicks.approx_top_urls,
     "periodic_view_report": clicks.periodic_view_report,
+    "user_sessions": site.user_sessions,
+    "checkout_funnel": site.checkout_funnel,
+    "revenue_by_last_view": site.revenue_by_last_view,
+    "hourly_site_report": site.hourly_site_report,
     # sensor readings
     "map_square": sensors.map_square,
     "flat_map_powers": sensors.flat_map_powers,
@@ -56,6 +60,7 @@ JOBS: dict[str, Job] = {
     "marker_closed_windows": sensors.marker_closed_windows,
     "control_lookup": sensors.control_lookup,
     "delayed_emit": sensors.delayed_emit,
+    "sensor_outages": sensors.sensor_outages,
     "approx_vc_quantiles": sensors.approx_vc_quantiles,
     # raw sensor lines
     "parse_sensor_lines": lines.parse_sensor_lines,

@@ -3,10 +3,10 @@ windows, watermarks and control lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import event_time
+from tidemark.functions.time import bucket_start, event_time
 from tidemark.operators import event_time as et
 from tidemark.operators import records, running, timers, windows
 from tidemark.operators.lookup import label_by_latest_control
@@ -263,3 +263,20 @@ def approx_vc_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000)
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
             .select("id", "window_start", "window_end", "readings",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+
+
+def sensor_outages(spark: SparkSession, root: str, silence_ms: int = 600_000) -> DataFrame:
+    """Times in which a sensor sent nothing for more than ``silence_ms``; the last
+    one stays open if the sensor is still silent when the feed ends.
+
+    No outage fits between two readings of one slot of ``silence_ms``, so only the
+    first and last reading of each slot are compared.
+    """
+    readings = _readings(spark, root, "id", "ts")
+    feed_end = readings.agg(F.max("ts")).first()[0]
+    slots = readings.groupBy("id", bucket_start("ts", silence_ms).alias("slot")) \
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("silent_from"))
+    until = F.lead("first").over(Window.partitionBy("id").orderBy("slot"))
+    end = F.coalesce("silent_until", F.lit(feed_end).cast("bigint"))
+    return slots.select("id", "silent_from", until.alias("silent_until")) \
+        .withColumn("silent_ms", end - F.col("silent_from")).where(F.col("silent_ms") > silence_ms)
