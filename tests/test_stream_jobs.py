@@ -1,26 +1,26 @@
-"""The streaming jobs that close windows or keep timers, run by name, stopped
-and run again on files that land later."""
+"""The streaming jobs that close windows or settle keys, run by name, stopped and
+run again on files that land later, give the rows of the batch jobs."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
+from tables import rows_of_spark
+from tidemark.plans.catalog import JOBS
 from tidemark.sources.tables import read_table
 from tidemark.streaming.jobs import STREAM_JOBS
 
 
 @pytest.mark.parametrize("job, table", [
-    ("window_top_n_stream", "page_views"), ("late_drop_count_stream", "sensor_lines"),
-    ("reconcile_payments_stream", "payment_events"), ("periodic_view_report_stream", "page_views")])
-def test_job_runs_by_name_and_resumes(spark, small_dir, tmp_path, job, table):
+    ("window_top_n", "page_views"), ("late_drop_count", "sensor_lines"),
+    ("reconcile_payments", "payment_events"), ("periodic_view_report", "page_views")])
+def test_job_resumes_and_equals_batch(spark, small_dir, tmp_path, job, table):
     rows = read_table(spark, small_dir, table)
     middle = rows.approxQuantile("seq", [0.5], 0.01)[0]
     landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
-    counts = []
-    for part in (F.col("seq") <= middle, F.col("seq") > middle):
+    for part, ended in ((F.col("seq") <= middle, 0), (F.col("seq") > middle - 20, 1)):
         rows.where(part).coalesce(1).write.mode("append").parquet(landing)
-        STREAM_JOBS[job](spark, landing, output)
-        counts.append(spark.read.parquet(f"{output}/result").count())
-    assert 0 < counts[0] < counts[1]
-    assert spark.read.parquet(f"{output}/distinct").count() == rows.select("seq").distinct().count()
+        STREAM_JOBS[f"{job}_stream"](spark, landing, output, ended=ended)
+    final = spark.read.parquet(f"{output}/final")
+    assert rows_of_spark(final) == rows_of_spark(JOBS[job](spark, small_dir).select(final.columns))

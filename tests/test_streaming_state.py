@@ -1,7 +1,5 @@
 """Stateful streaming forms against their batch forms on small landing
-folders.  Each input ends with two far-future records in files of their own:
-the watermark of a batch comes from the batches before it, so the second one
-runs with a far-future watermark and closes every window and timer."""
+folders."""
 
 from __future__ import annotations
 
@@ -13,10 +11,10 @@ import time
 from tables import rows_of_spark
 from tidemark.operators import reconcile as batch_reconcile
 from tidemark.operators import timers
-from tidemark.sources.tables import PAGE_VIEWS, PAYMENT_EVENTS
-from tidemark.streaming import state
+from tidemark.sources.tables import KAFKA_RECORDS, PAGE_VIEWS, PAYMENT_EVENTS
+from tidemark.streaming import closing, state, tables
 from tidemark.streaming.ingest import read_landing
-from tidemark.streaming.windows import event_time_counts_stream, window_top_n_stream
+from tidemark.streaming.windows import event_time_counts_stream
 
 T0 = datetime.datetime(2024, 6, 3, 0, 0, 0)
 FAR = 10 ** 12
@@ -41,19 +39,23 @@ def _land(spark, rows, schema, files: int = 3, closing: list | None = None) -> s
     return w
 
 
-def test_window_top_n_stream(spark):
-    urls = ["/a", "/a", "/b", "/c", "/c", "/c", "/a", "/a", "/b"]
-    times = [1000, 2000, 3000, 6000, 7000, 8000, 6500, 7500, 12000]
-    rows = [(i, "u", u, t, T0) for i, (u, t) in enumerate(zip(urls, times))]
-    far = [(98, "u", "/z", FAR, T0), (99, "u", "/z", FAR + 1, T0)]
-    landing = _land(spark, rows, PAGE_VIEWS, closing=far)
-    q, out = _run(window_top_n_stream(read_landing(spark, landing, PAGE_VIEWS, 1)))
-    q.awaitTermination()
-    got = {(r.window_end, r.rank): (r.url, r["count"])
-           for r in spark.read.parquet(out).collect() if r.window_end < FAR}
-    assert got[(5000, 1)] == ("/a", 2) and got[(5000, 2)] == ("/b", 1)
-    assert got[(10000, 1)] == ("/a", 4) and got[(10000, 2)] == ("/c", 3)
-    assert got[(15000, 1)] == ("/c", 3)
+def test_windows_close_once_and_leave_out_late_views(spark, tmp_path):
+    # The view at 4000 comes after 6500 closed the window up to 5000; the copy of
+    # the first view comes last.
+    times = [1000, 2000, 3000, 6500, 4000, 7000, 12000, 1000]
+    seqs = [0, 1, 2, 3, 4, 5, 6, 0]
+    urls = ["/a", "/a", "/b", "/c", "/b", "/c", "/b", "/a"]
+    rows = [(i, "u", u, t, T0) for i, u, t in zip(seqs, urls, times)]
+    views = read_landing(spark, _land(spark, rows, PAGE_VIEWS, files=3), PAGE_VIEWS, 1)
+    best, out = closing.best_urls(2), str(tmp_path / "out")
+    for q in closing.count_closing_windows(views, out, str(tmp_path / "ck"), "url", 10_000, 5_000,
+                                           finish=best):
+        q.awaitTermination()
+    closed = [tuple(r) for r in closing.read_closed_windows(spark, out).collect()]
+    assert sorted(closed) == [(-5000, 5000, 1, "/a", 2), (-5000, 5000, 2, "/b", 1),
+                              (0, 10000, 1, "/a", 2), (0, 10000, 2, "/b", 2)]
+    every = closing.read_closed_windows(spark, out, ended=True, finish=best).collect()
+    assert len(every) == len(closed) + 3
 
 
 def test_event_time_counts_stream_drops_late(spark):
@@ -72,39 +74,52 @@ def test_event_time_counts_stream_drops_late(spark):
     assert got == [(0, 4), (5000, 3), (10000, 3), (15000, 1), (20000, 1)]
 
 
-def test_periodic_report_stream_equals_batch(spark):
-    ts = [1000, 1500, 2000, 2500, 5000, 5100, 9000]
+def test_periodic_reports_apply_late_views_in_time_order(spark):
+    ts = [1500, 1000, 2500, 2000, 5000, 3_599_900, 3_600_500, 3_601_000, 3_599_500]
     rows = [(i, "u", "/p", t, T0) for i, t in enumerate(ts)]
     rows += [(50 + i, "v", "/p", t, T0) for i, t in enumerate([1200, 1300, 4000])]
-    rows.sort(key=lambda r: r[3])  # arrival respects the watermark
-    far = [(98, "w", "/p", FAR, T0), (99, "w", "/p", FAR + 1, T0)]
-    landing = _land(spark, rows, PAGE_VIEWS, files=4, closing=far)
-    views = read_landing(spark, landing, PAGE_VIEWS, 1).select("username", "ts")
-    q, out = _run(state.periodic_report_stream(views, 1000))
+    rows.append(rows[0])
+    landing = _land(spark, rows, PAGE_VIEWS, files=4)
+    q, out = _run(state.periodic_report_stream(read_landing(spark, landing, PAGE_VIEWS, 1), 1000))
     q.awaitTermination()
-    got = sorted((r.username, r.report_at, r.views) for r in spark.read.parquet(out).collect()
-                 if r.username != "w")
-    batch_in = spark.createDataFrame([(s, u, t) for s, u, _, t, _ in rows],
+    got = rows_of_spark(state.read_reports(spark.read.parquet(out)))
+    assert {("u", 2000, 3), ("u", 3500, 4), ("u", 6000, 5)} <= set(got)
+    batch_in = spark.createDataFrame([(s, u, t) for s, u, _, t, _ in rows[:-1]],
                                      "seq long, username string, ts long")
-    want = sorted((r.username, r.report_at, r.views)
-                  for r in timers.periodic_report(batch_in, 1000).collect())
-    assert got == want
+    assert got == rows_of_spark(timers.periodic_report(batch_in, 1000))
+    due = state.read_reports(spark.read.parquet(out), now=3500)
+    assert due.where("username = 'u'").count() == 2
 
 
-def test_reconcile_stream_equals_batch(spark):
+def test_reconcile_applies_late_confirmations_in_time_order(spark):
     rows = [(0, "o1", "app", 1000), (1, "o2", "app", 2000), (2, "o1", "third-party", 3000),
             (3, "o3", "third-party", 4000), (4, "o4", "app", 100), (5, "o4", "app", 200),
             (6, "o4", "third-party", 5300), (7, "o4", "third-party", 20000),
-            (8, "o5", "app", 30000), (9, "o5", "third-party", 35000)]
-    far = [(98, "zz", "app", FAR), (99, "zy", "app", FAR + 1)]
-    landing = _land(spark, rows, PAYMENT_EVENTS, files=4, closing=far)
-    events = read_landing(spark, landing, PAYMENT_EVENTS, 1)
-    q, out = _run(state.reconcile_stream(events, 5000, delay="1 minute"))
+            (8, "o5", "app", 30000), (9, "o5", "third-party", 35000),
+            # 6 s apart, the later one first.
+            (10, "o6", "app", 10000), (11, "o6", "third-party", 4000), (0, "o1", "app", 1000)]
+    landing = _land(spark, rows, PAYMENT_EVENTS, files=5)
+    q, out = _run(state.reconcile_stream(read_landing(spark, landing, PAYMENT_EVENTS, 1), 5000))
     q.awaitTermination()
-    got = [r for r in rows_of_spark(spark.read.parquet(out)) if r[0] not in ("zz", "zy")]
-    want = rows_of_spark(batch_reconcile.reconcile(
-        spark.createDataFrame(rows, "seq long, order_id string, channel string, ts long"), 5000))
-    assert got == want
+    got = spark.read.parquet(out)
+    want = batch_reconcile.reconcile(spark.createDataFrame(
+        rows[:-1], "seq long, order_id string, channel string, ts long"), 5000)
+    assert rows_of_spark(state.read_outcomes(got)) == rows_of_spark(want)
+    pending = state.read_outcomes(got, now=7000).where("order_id = 'o2'")
+    assert pending.count() == 0
+
+
+def test_buys_and_other_records_part_ways(spark, tmp_path):
+    # Made-up messages.
+    values = [b'{"name":"a","ts":1}', b'{"name":"b","ts":"2"}', b'{"name":"c"}', None, b"junk"]
+    rows = [("t", i % 2, i, T0, None, v) for i, v in enumerate(values)]
+    landing = _land(spark, rows + rows[:1], KAFKA_RECORDS, files=2)
+    out = str(tmp_path / "out")
+    for q in tables.ingest_buys(read_landing(spark, landing, KAFKA_RECORDS, 1), out, str(tmp_path / "ck")):
+        q.awaitTermination()
+    buys = spark.read.parquet(f"{out}/buys")
+    assert sorted((r.name, r.ts) for r in buys.collect()) == [("a", 1), ("b", 2)]
+    assert sorted(r.offset for r in spark.read.parquet(f"{out}/quarantine").collect()) == [2, 3, 4]
 
 
 def test_delayed_emit_stream(spark):

@@ -16,7 +16,7 @@ from tidemark.operators import records
 from tidemark.sources import bus
 from tidemark.sources.tables import (PAGE_VIEWS, PAYMENT_EVENTS, SENSOR_LINES,
                                      SENSOR_READINGS, read_table)
-from tidemark.streaming import ingest, state, tables, windows
+from tidemark.streaming import closing, ingest, state, tables, windows
 
 
 def _landing_lines(spark: SparkSession, landing: str, output: str, **kw) -> None:
@@ -74,50 +74,60 @@ def _dedupe(spark: SparkSession, landing: str, schema, files_per_batch: int = 2)
                                    ["seq"])
 
 
-def _distinct(spark: SparkSession, landing: str, schema, output: str, files_per_batch: int = 2):
-    """The landed records without redelivered copies, as a stream of their own.
-
-    A stream has one watermark.  Copies are told by arrival time and windows
-    close by event time, so the distinct records are first written to
-    ``output/distinct`` and read from there.  Records without an arrival time
-    count as arriving at their event time.
-    """
-    landed = ingest.read_landing(spark, landing, schema, files_per_batch)
-    if "arrived_at" not in landed.columns:
-        landed = landed.withColumn("arrived_at", F.timestamp_millis("ts"))
-    ingest.run_to_end([ingest.start_sink(ingest.drop_redelivered(landed, ["seq"]),
-                                         f"{output}/distinct", f"{output}/_checkpoint/distinct")])
-    return ingest.read_landing(spark, f"{output}/distinct", landed.schema, files_per_batch)
-
-
 def _sink(df, output: str, trigger: dict | None = None) -> None:
     ingest.run_to_end([ingest.start_sink(df, f"{output}/result", f"{output}/_checkpoint/result",
                                      trigger=trigger)])
 
 
-def _top_n_stream(spark: SparkSession, landing: str, output: str, n: int = 2, **kw) -> None:
-    views = _distinct(spark, landing, PAGE_VIEWS, output, **kw).where(
-        F.col("url").isNotNull() & F.col("ts").isNotNull())
-    _sink(windows.window_top_n_stream(views, n), output)
+def _final(rows, output: str) -> None:
+    rows.write.mode("overwrite").parquet(f"{output}/final")
 
 
-def _reconcile_stream(spark: SparkSession, landing: str, output: str,
-                      timeout_ms: int = 5000, **kw) -> None:
-    events = _distinct(spark, landing, PAYMENT_EVENTS, output, **kw).where(F.col("order_id").isNotNull())
-    _sink(state.reconcile_stream(events, timeout_ms), output)
+def _count_windows(records_, output: str, ended: int, finish=lambda counts: counts, **kw) -> None:
+    """Closed windows go to ``output/closed``; once the input has ``ended``, all
+    of them go to ``output/final``."""
+    ingest.run_to_end(closing.count_closing_windows(records_, output, f"{output}/_checkpoint",
+                                                    finish=finish, **kw))
+    if ended:
+        _final(closing.read_closed_windows(records_.sparkSession, output, True, finish), output)
 
 
-def _report_stream(spark: SparkSession, landing: str, output: str,
-                   interval_ms: int = 1000, **kw) -> None:
-    views = _distinct(spark, landing, PAGE_VIEWS, output, **kw).where(
-        F.col("username").isNotNull() & F.col("ts").isNotNull())
-    _sink(state.periodic_report_stream(views.select("username", "ts"), interval_ms), output)
+def _top_n_stream(spark: SparkSession, landing: str, output: str, n: int = 2, ended: int = 0,
+                  files_per_batch: int = 2) -> None:
+    views = ingest.read_landing(spark, landing, PAGE_VIEWS, files_per_batch).dropna(subset=["url", "ts"])
+    _count_windows(views, output, ended, closing.best_urls(n), key="url", size_ms=10_000, slide_ms=5_000)
 
 
-def _late_drop_stream(spark: SparkSession, landing: str, output: str, **kw) -> None:
-    lines = _distinct(spark, landing, SENSOR_LINES, output, **kw)
+def _late_drop_stream(spark: SparkSession, landing: str, output: str, delay_ms: int = 2_000,
+                      ended: int = 0, files_per_batch: int = 2) -> None:
+    lines = ingest.read_landing(spark, landing, SENSOR_LINES, files_per_batch)
     valid = records.parse_delimited_reading(lines).where(F.col("valid"))
-    _sink(windows.event_time_counts_stream(valid.select("id", "ts"), "id"), output)
+    _count_windows(valid, output, ended, key="id", size_ms=5_000, delay_ms=delay_ms)
+
+
+def _reconcile_stream(spark: SparkSession, landing: str, output: str, timeout_ms: int = 5000,
+                      ended: int = 0, files_per_batch: int = 2) -> None:
+    events = ingest.read_landing(spark, landing, PAYMENT_EVENTS, files_per_batch).dropna(subset=["order_id"])
+    _sink(state.reconcile_stream(events, timeout_ms), output)
+    if ended:
+        _final(state.read_outcomes(spark.read.parquet(f"{output}/result")), output)
+
+
+def _report_stream(spark: SparkSession, landing: str, output: str, interval_ms: int = 1000,
+                   ended: int = 0, files_per_batch: int = 2) -> None:
+    views = ingest.read_landing(spark, landing, PAGE_VIEWS, files_per_batch) \
+        .dropna(subset=["username", "ts"])
+    _sink(state.periodic_report_stream(views, interval_ms), output)
+    if ended:
+        _final(state.read_reports(spark.read.parquet(f"{output}/result")), output)
+
+
+def _feed_readings(spark: SparkSession, feed: str, output: str) -> None:
+    ingest.ingest_sensor_feed(spark, feed, f"{output}/readings", f"{output}/_checkpoint").awaitTermination()
+
+
+def _sensor_levels(spark: SparkSession, feed: str, output: str) -> None:
+    tables.current_sensor_levels(spark, feed, f"{output}/levels", f"{output}/_checkpoint").awaitTermination()
 
 
 def _delayed_stream(spark: SparkSession, landing: str, output: str,
@@ -165,6 +175,13 @@ def _kafka_buy_counts(spark: SparkSession, servers: str, output: str, topic: str
     q.awaitTermination()
 
 
+def _ingest_buys(spark: SparkSession, servers: str, output: str, topic: str = "buy-events",
+                 group: str = "tidemark-buy-table") -> None:
+    for q in tables.ingest_buys(bus.kafka_stream(spark, servers, topic, group), output,
+                                f"{output}/_checkpoint", trigger={"processingTime": "10 seconds"}):
+        q.awaitTermination()
+
+
 def _publish_lines(spark: SparkSession, tables_dir: str, output: str, servers: str,
                    topic: str = "buy-events") -> None:
     lines = read_table(spark, tables_dir, "producer_lines")
@@ -184,9 +201,13 @@ STREAM_JOBS.update({
     "periodic_view_report_stream": _report_stream,
     "late_drop_count_stream": _late_drop_stream,
     "delayed_emit_stream": _delayed_stream,
+    # The input is the folder of the partitioned feed.
+    "custom_sensor_source": _feed_readings,
+    "current_sensor_levels": _sensor_levels,
     # The input argument of the message-bus jobs is the bootstrap server list
     # (the producer takes the table folder and a ``servers`` parameter).
     "kafka_text_source_stream": _kafka_text,
+    "ingest_buys": _ingest_buys,
     "kafka_buy_counts_stream": _kafka_buy_counts,
     "kafka_json_producer_publish": _publish_lines,
 })

@@ -5,10 +5,9 @@ in :mod:`tidemark.operators.timers` and :mod:`tidemark.operators.reconcile`.
 State lives in the RocksDB state store and is checkpointed with the query,
 so pending timers and pending records survive a restart.
 
-Rows of one key arrive in micro-batches in no particular order; each
-processor sorts a key's rows of a batch by event time (then ``seq``) before
-applying them.  Event-time timers fire once the watermark passes them, so
-results equal the batch forms when the input respects the watermark.
+Rows of one key arrive in no particular order.  Reports and reconciliation apply
+them in event-time order all the same: they keep what they need to correct an
+earlier answer, and readers take the newest version of each.
 """
 
 from __future__ import annotations
@@ -16,14 +15,16 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
 
-from tidemark.functions.time import epoch_millis
+from tidemark.functions.time import bucket_start, epoch_millis
+from tidemark.operators.scan import ordered_scan, running_sum
 
 # Processors run in Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,154 +70,164 @@ def delayed_emit_stream(records: DataFrame, delay_seconds: int = 10) -> DataFram
         DelayedEmit(delay_seconds * 1000), DELAYED_SCHEMA, "append", "processingTime")
 
 
-# --- periodic view report on event-time timers --------------------------------------------
+# --- periodic view report -------------------------------------------------------------------
 
-REPORT_SCHEMA = "username string, report_at bigint, views bigint"
+REPORT_SCHEMA = "username string, slot bigint, version bigint, report_at bigint, views bigint"
+SLOT_MS = 3_600_000
 
 
 class PeriodicReport(StatefulProcessor):
-    """Per user: a view with no report pending schedules a report
-    ``interval_ms`` later; at the deadline the report counts the user's views
-    up to it.  Views not yet reported are kept until their deadline passes."""
+    """Per user: a view with no report pending schedules one ``interval_ms`` later.
+
+    A user's views are kept in slots of an hour, each with the deadline that was
+    pending when it began and when it ended.  A view that comes late changes its
+    own slot, and the next one only if the deadline between them moves.  Every
+    changed slot is written anew under a higher ``version``: its reports and how
+    many views of the slot each of them adds.
+    """
 
     def __init__(self, interval_ms: int):
-        self.interval_ms = interval_ms
+        self.interval_ms, self.slot_ms = interval_ms, max(SLOT_MS, interval_ms)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.reported = handle.getValueState("reported", "count bigint")
-        self.pending = handle.getValueState("pending", "deadline bigint")
-        self.waiting = handle.getListState("waiting", "ts bigint")
+        self.slots = handle.getMapState(
+            "slots", "slot bigint", "views binary, begins bigint, ends bigint, version bigint")
 
-    def _schedule(self, waiting: list[int]) -> None:
-        if waiting and not self.pending.exists():
-            deadline = min(waiting) + self.interval_ms
-            self.pending.update((deadline,))
-            self.handle.registerTimer(deadline)
+    def _stored(self, slot: int) -> tuple:
+        return self.slots.getValue((slot,)) if self.slots.containsKey((slot,)) else (b"", -1, -1, 0)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
                         timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        new = [int(t) for pdf in rows for t in pdf["ts"]]
-        waiting = [t for (t,) in self.waiting.get()] if self.waiting.exists() else []
-        waiting.extend(new)
-        self.waiting.put([(t,) for t in waiting])
-        self._schedule(waiting)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        deadline = expiredTimerInfo.getExpiryTimeInMs()
-        waiting = [t for (t,) in self.waiting.get()] if self.waiting.exists() else []
-        done = [t for t in waiting if t <= deadline]
-        rest = [t for t in waiting if t > deadline]
-        total = (self.reported.get()[0] if self.reported.exists() else 0) + len(done)
-        self.reported.update((total,))
-        self.pending.clear()
-        if rest:
-            self.waiting.put([(t,) for t in rest])
-        else:
-            self.waiting.clear()
-        self._schedule(rest)
-        yield pd.DataFrame({"username": [key[0]], "report_at": [deadline], "views": [total]})
+        new = np.concatenate([pdf[["ts", "seq"]].to_numpy(np.int64) for pdf in rows])
+        slot_of = new[:, 0] // self.slot_ms
+        waiting = sorted(set(slot_of.tolist()))
+        while waiting:
+            slot = waiting.pop(0)
+            old, began, ended, version = self._stored(slot)
+            stored = np.frombuffer(old, np.int64).reshape(-1, 2)
+            views = np.unique(np.concatenate([stored, new[slot_of == slot]]), axis=0)
+            begins = self._stored(slot - 1)[2]
+            if len(views) == len(stored) and begins == began:
+                continue
+            reports, ends = self._reports(views[:, 0], begins), -1
+            if reports[-1][0] >= (slot + 1) * self.slot_ms:
+                ends = reports[-1][0]
+            self.slots.updateValue((slot,), (views.tobytes(), begins, ends, version + 1))
+            if ends != ended and slot + 1 not in waiting[:1] and self.slots.containsKey((slot + 1,)):
+                waiting.insert(0, slot + 1)
+            yield pd.DataFrame(reports, columns=["report_at", "views"]).assign(
+                username=key[0], slot=slot, version=version + 1)[
+                ["username", "slot", "version", "report_at", "views"]]
+
+    def _reports(self, ts: np.ndarray, pending: int) -> list[tuple[int, int]]:
+        """Deadlines and the views that each adds; ``pending`` is -1 for none."""
+        out, i = [], 0
+        while i < len(ts):
+            deadline = pending if i == 0 and ts[0] <= pending else int(ts[i]) + self.interval_ms
+            after = int(np.searchsorted(ts, deadline, side="right"))
+            out.append((deadline, after - i))
+            i = after
+        return out
 
     def close(self) -> None:
         pass
 
 
-def periodic_report_stream(views: DataFrame, interval_ms: int = 1000,
-                           delay: str = "1 millisecond") -> DataFrame:
-    """``views``: a stream of ``username, ts`` (distinct views, known user and
-    time).  Event time is ``ts``; ``delay`` is the disorder the watermark allows."""
-    x = (views.select("username", "ts", F.timestamp_millis("ts").alias("event_time"))
-         .withWatermark("event_time", delay))
-    return x.groupBy("username").transformWithStateInPandas(
-        PeriodicReport(interval_ms), REPORT_SCHEMA, "append", "eventTime")
+def periodic_report_stream(views: DataFrame, interval_ms: int = 1000) -> DataFrame:
+    """``views``: a stream of ``seq, username, ts`` with known user and time, in
+    any order, copies included.  Read the written rows with :func:`read_reports`."""
+    return views.select("username", "ts", "seq").groupBy("username").transformWithStateInPandas(
+        PeriodicReport(interval_ms), REPORT_SCHEMA, "append", "none")
 
 
-# --- payment reconciliation on event-time timers ---------------------------------------------
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    newest = F.max("version").over(Window.partitionBy(*keys))
+    return rows.withColumn("_newest", newest).where("version = _newest").drop("_newest", "version")
 
-OUTCOME_SCHEMA = ("order_id string, status string, app_seq bigint, app_ts bigint, "
-                  "third_party_seq bigint, third_party_ts bigint, decided_at bigint")
+
+def read_reports(rows: DataFrame, now: int | None = None) -> DataFrame:
+    """``username, report_at, views`` of all reports due by the event time ``now``;
+    without it the input has ended, and all are due."""
+    added = _newest(rows, ["username", "slot"]).groupBy("username", "report_at") \
+        .agg(F.sum("views").alias("added"))
+    total = ordered_scan(added, ["username"], ["report_at"], bucket_start("report_at", SLOT_MS),
+                         {"views": running_sum(F.col("added"))})
+    due = total.select("username", "report_at", "views")
+    return due if now is None else due.where(F.col("report_at") <= now)
 
 
-def _outcome(order: str, status: str, app, third, decided: int) -> dict:
-    return {"order_id": order, "status": status,
-            "app_seq": app[0] if app else None, "app_ts": app[1] if app else None,
-            "third_party_seq": third[0] if third else None,
-            "third_party_ts": third[1] if third else None, "decided_at": decided}
+# --- payment reconciliation ------------------------------------------------------------------
+
+OUTCOME_COLUMNS = ["order_id", "status", "app_seq", "app_ts", "third_party_seq", "third_party_ts",
+                   "decided_at"]
+OUTCOME_SCHEMA = ("order_id string, status string, app_seq bigint, app_ts bigint, "
+                  "third_party_seq bigint, third_party_ts bigint, decided_at bigint, version bigint")
 
 
 class Reconcile(StatefulProcessor):
-    """Per order: match app and third-party confirmations within
-    ``timeout_ms``; a pending one expires on an event-time timer."""
+    """Per order: match app and third-party confirmations within ``timeout_ms``.
 
-    def __init__(self, timeout_ms: int, first: str = "app"):
+    An order has few confirmations.  All are kept, and a new one, however late,
+    settles the order again in time order.  The outcomes are written under a
+    ``version`` that rises with the number of confirmations.
+    """
+
+    def __init__(self, timeout_ms: int):
         self.timeout_ms = timeout_ms
-        self.first = first
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pending = handle.getValueState("pending", "channel string, seq bigint, ts bigint")
-
-    def _expire(self, order: str, pend) -> dict:
-        channel, seq, ts = pend
-        if channel == self.first:
-            return _outcome(order, "third_party_missing", (seq, ts), None, ts + self.timeout_ms)
-        return _outcome(order, "app_missing", None, (seq, ts), ts + self.timeout_ms)
+        self.seen = handle.getListState("seen", "ts bigint, seq bigint, channel string")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
                         timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        order = key[0]
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["ts", "seq"])
-        pend = self.pending.get() if self.pending.exists() else None
-        out = []
-        for channel, seq, ts in batch[["channel", "seq", "ts"]].itertuples(index=False):
-            seq, ts = int(seq), int(ts)
-            if pend is not None and pend[2] + self.timeout_ms < ts:
-                out.append(self._expire(order, pend))
-                self.handle.deleteTimer(pend[2] + self.timeout_ms + 1)
-                pend = None
-            if pend is not None and pend[0] != channel:
-                mine, theirs = (seq, ts), (pend[1], pend[2])
-                app, third = (mine, theirs) if channel == self.first else (theirs, mine)
-                out.append(_outcome(order, "matched", app, third, max(ts, pend[2])))
-                self.handle.deleteTimer(pend[2] + self.timeout_ms + 1)
-                pend = None
+        old = {tuple(r) for r in self.seen.get()}
+        seen = old.union(*(pdf[["ts", "seq", "channel"]].itertuples(index=False, name=None)
+                           for pdf in rows))
+        if len(seen) > len(old):
+            self.seen.put(sorted(seen))
+            out = pd.DataFrame([(key[0], *o, len(seen)) for o in self._settle(sorted(seen))],
+                               columns=[*OUTCOME_COLUMNS, "version"])
+            yield out.astype({c: "Int64" for c in OUTCOME_COLUMNS[2:]})
+
+    def _settle(self, records: list[tuple]) -> Iterator[tuple]:
+        pending = None
+        for ts, seq, channel in records:
+            if pending and pending[0] + self.timeout_ms < ts:
+                yield self._missing(pending)
+                pending = None
+            if pending and pending[2] != channel:
+                app, third = ((ts, seq), pending) if channel == "app" else (pending, (ts, seq))
+                yield "matched", app[1], app[0], third[1], third[0], ts
+                pending = None
             else:
-                if pend is not None:
-                    self.handle.deleteTimer(pend[2] + self.timeout_ms + 1)
-                pend = (channel, seq, ts)
-                self.handle.registerTimer(ts + self.timeout_ms + 1)
-        if pend is None:
-            self.pending.clear()
-        else:
-            self.pending.update(pend)
-        if out:
-            yield pd.DataFrame(out)
+                pending = (ts, seq, channel)
+        if pending:
+            yield self._missing(pending)
 
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.pending.exists():
-            pend = self.pending.get()
-            if pend[2] + self.timeout_ms + 1 == expiredTimerInfo.getExpiryTimeInMs():
-                self.pending.clear()
-                yield pd.DataFrame([self._expire(key[0], pend)])
+    def _missing(self, record: tuple) -> tuple:
+        ts, seq, channel = record
+        if channel == "app":
+            return "third_party_missing", seq, ts, None, None, ts + self.timeout_ms
+        return "app_missing", None, None, seq, ts, ts + self.timeout_ms
 
     def close(self) -> None:
         pass
 
 
-def reconcile_stream(events: DataFrame, timeout_ms: int = 5000,
-                     delay: str = "1 minute") -> DataFrame:
-    """``events``: a stream of ``seq, order_id, channel, ts`` from both
-    channels (distinct, known order).  ``delay`` is the arrival disorder the
-    watermark allows; a pending record expires once the watermark passes
-    its deadline."""
-    x = (events.select("order_id", "channel", "seq", "ts",
-                       F.timestamp_millis("ts").alias("event_time"))
-         .withWatermark("event_time", delay))
-    return x.groupBy("order_id").transformWithStateInPandas(
-        Reconcile(timeout_ms), OUTCOME_SCHEMA, "append", "eventTime")
+def reconcile_stream(events: DataFrame, timeout_ms: int = 5000) -> DataFrame:
+    """``events``: a stream of ``seq, order_id, channel, ts`` from both channels
+    with known order, in any order, copies included.  Read the written rows with
+    :func:`read_outcomes`."""
+    return events.select("order_id", "channel", "seq", "ts").groupBy("order_id") \
+        .transformWithStateInPandas(Reconcile(timeout_ms), OUTCOME_SCHEMA, "append", "none")
+
+
+def read_outcomes(rows: DataFrame, now: int | None = None) -> DataFrame:
+    """The outcomes decided by the event time ``now``; without it the input has
+    ended, and every pending confirmation has expired."""
+    newest = _newest(rows, ["order_id"]).select(OUTCOME_COLUMNS)
+    return newest if now is None else newest.where(
+        (F.col("status") == "matched") | (F.col("decided_at") < now))
 
 
 # --- per-record running aggregates -----------------------------------------------------------

@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.time import bucket_start
 from tidemark.operators.scan import default_chunks, ordered_scan, running_count
 from tidemark.operators.text import tokenize
+from tidemark.sources import bus
+from tidemark.sources.custom import SensorFeedSource
 from tidemark.sources.tables import PAGE_VIEWS, SENSOR_READINGS
 from tidemark.streaming.ingest import DEDUPE_DELAY, drop_redelivered, read_landing
 
@@ -38,7 +40,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 SNAPSHOT_EVERY = 20
 
 
-def _folder_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
+def folder_ids(spark: SparkSession, table: str, prefix: str) -> list[int]:
     """The ids of ``table/<prefix>=<id>`` folders (by listing only)."""
     if not _exists(spark, table):
         return []
@@ -59,13 +61,13 @@ def _versions_before(spark: SparkSession, table: str, batch_id: int,
     """Rows that describe the table before ``batch_id``: the latest snapshot
     taken before it and the batches written after that snapshot, each row with
     the ``batch`` that wrote it."""
-    snaps = [i for i in _folder_ids(spark, table, "snapshot") if i < batch_id]
+    snaps = [i for i in folder_ids(spark, table, "snapshot") if i < batch_id]
     base = snaps[-1] if snaps else -1
     parts = []
     if snaps:
         snap = spark.read.parquet(f"{table}/snapshot={base}")
         parts.append(snap.withColumn("batch", F.lit(base).cast("int")))
-    for i in _folder_ids(spark, table, "batch"):
+    for i in folder_ids(spark, table, "batch"):
         if base < i < batch_id:
             part = spark.read.parquet(_batch_path(table, i))
             parts.append(part.withColumn("batch", F.lit(i).cast("int")))
@@ -303,3 +305,80 @@ def control_lookup_stream(spark: SparkSession, landing: str, controls_path: str,
     q = (readings.writeStream.option("checkpointLocation", f"{checkpoint}/controls")
          .foreachBatch(label).trigger(**(trigger or {"availableNow": True})).start())
     return [q]
+
+
+# --- buys from the message bus ---------------------------------------------------------------
+
+def ingest_buys(records: DataFrame, output: str, checkpoint: str,
+                trigger: dict | None = None) -> list[StreamingQuery]:
+    """Write the buys of a stream of topic records to ``output/buys`` and every
+    other record, as it came, to ``output/quarantine``.
+
+    Offsets rise within a partition of the topic.  The last one of each is stored
+    with every micro-batch, and records up to it are redelivered copies.
+    """
+    place = ["topic", "partition"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        marks = batch.groupBy(*place).agg(F.max("offset").alias("last"))
+        new = batch.dropDuplicates([*place, "offset"])
+        last = _latest_earlier_batch(spark, f"{output}/progress", batch_id)
+        if last is not None:
+            # One row per partition of the topic.
+            before = spark.read.parquet(last)
+            new = new.join(F.broadcast(before), place, "left") \
+                .where(F.col("last").isNull() | (F.col("offset") > F.col("last"))).drop("last")
+            marks = marks.unionByName(before).groupBy(*place).agg(F.max("last").alias("last"))
+        decoded = bus.decode_buy(new).persist()
+        is_buy = F.col("valid") & F.col("name").isNotNull() & F.col("ts").isNotNull()
+        decoded.where(is_buy).select(*place, "offset", "kafka_ts", "name", "ts") \
+            .write.mode("overwrite").parquet(_batch_path(f"{output}/buys", batch_id))
+        decoded.where(~is_buy).select(*place, "offset", "value") \
+            .write.mode("overwrite").parquet(_batch_path(f"{output}/quarantine", batch_id))
+        marks.coalesce(1).write.mode("overwrite").parquet(_batch_path(f"{output}/progress", batch_id))
+        decoded.unpersist()
+        batch.unpersist()
+
+    return [records.writeStream.option("checkpointLocation", f"{checkpoint}/buys")
+            .foreachBatch(step).trigger(**(trigger or {"availableNow": True})).start()]
+
+
+# --- newest reading per sensor ---------------------------------------------------------------
+
+LEVEL = ["seq", "ts", "vc", "readings"]
+
+
+def current_sensor_levels(spark: SparkSession, feed: str, table: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Keep each sensor's newest reading and its number of readings in ``table``,
+    from the partitioned sensor feed.
+
+    A late reading counts but replaces no newer one.  Copies are told by ``seq``
+    however late they come, so the state holds the ``seq`` of every reading.
+    Read the table with :func:`read_sensor_levels`.
+    """
+    spark.dataSource.register(SensorFeedSource)
+    readings = spark.readStream.format("sensor_feed").load(feed).select("seq", "id", "ts", "vc") \
+        .dropDuplicates(["seq"])
+    newest = F.max("newest").alias("newest")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        levels = batch.select("id", F.struct("ts", "seq", "vc").alias("newest")) \
+            .groupBy("id").agg(newest, F.count(F.lit(1)).alias("readings"))
+        earlier = _earlier_batches(spark, table, batch_id)
+        if earlier is not None:
+            old = latest_version(earlier, ["id"], LEVEL).select(
+                "id", F.struct("ts", "seq", "vc").alias("newest"), "readings")
+            levels = levels.unionByName(old).groupBy("id").agg(newest, F.sum("readings").alias("readings"))
+        levels.select("id", "newest.seq", "newest.ts", "newest.vc", "readings") \
+            .write.mode("overwrite").parquet(_batch_path(table, batch_id))
+        _maybe_snapshot(spark, table, batch_id, ["id"], LEVEL)
+
+    return readings.writeStream.option("checkpointLocation", f"{checkpoint}/levels") \
+        .foreachBatch(step).trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
+def read_sensor_levels(spark: SparkSession, table: str) -> DataFrame:
+    return read_versioned(spark, table, ["id"], LEVEL)

@@ -9,30 +9,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import epoch_millis
 
 
-def window_top_n_stream(views: DataFrame, n: int = 2, size: str = "10 seconds",
-                        slide: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
-    """Top ``n`` URLs per sliding window, emitted when the window closes.
-
-    ``views``: a stream of ``url, ts`` (known url and time).  The count per
-    URL and window is the first stateful aggregate; a second aggregate per
-    window keeps the ``n`` best ``(count desc, url)`` pairs.  Both run in
-    append mode, so each window's ranking is written exactly once.
-    """
-    x = (views.select("url", F.timestamp_millis("ts").alias("event_time"))
-         .withWatermark("event_time", delay))
-    counts = x.groupBy(F.window("event_time", size, slide).alias("window"), "url").count()
-    ranked = counts.groupBy("window").agg(
-        F.slice(F.array_sort(F.collect_list(
-            F.struct((-F.col("count")).alias("neg"), F.col("url"), F.col("count")))), 1, n)
-        .alias("top"))
-    return ranked.select(
-        epoch_millis("window.start").alias("window_start"),
-        epoch_millis("window.end").alias("window_end"),
-        F.posexplode("top").alias("pos", "t")).select(
-        "window_start", "window_end", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("t.url").alias("url"), F.col("t.count").alias("count"))
-
-
 def spark_delay(delay_ms: int) -> str:
     """The ``withWatermark`` delay giving a watermark of ``max - delay_ms - 1``.
 
