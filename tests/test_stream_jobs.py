@@ -24,3 +24,14 @@ def test_job_resumes_and_equals_batch(spark, small_dir, tmp_path, job, table):
         STREAM_JOBS[f"{job}_stream"](spark, landing, output, ended=ended)
     final = spark.read.parquet(f"{output}/final")
     assert rows_of_spark(final) == rows_of_spark(JOBS[job](spark, small_dir).select(final.columns))
+
+
+@pytest.mark.parametrize("job", ["running_aggregate_stream", "count_flush_stream"])
+def test_keyed_state_follows_deduplication(spark, small_dir, tmp_path, job):
+    rows = read_table(spark, small_dir, "sensor_readings").where("seq % 5 = 0")
+    rows.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    STREAM_JOBS[job](spark, str(tmp_path / "landing"), str(tmp_path / "output"))
+    written = spark.read.parquet(str(tmp_path / "output/result"))
+    assert written.count() > 0
+    if job == "running_aggregate_stream":
+        assert written.count() == rows.where("vc is not null").select("seq").distinct().count()

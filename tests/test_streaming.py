@@ -45,6 +45,16 @@ def test_landing_lines_restart(spark):
     assert got == [(s, line) for s, line, _ in lines]
 
 
+def test_lines_that_land_days_late_are_kept(spark):
+    w = _work()
+    schema = "seq long, line string, arrived_at timestamp"
+    for name, rows in (("f0", [(5, "e,1,2", _at(90_000)), (6, "f,1,2", _at(180_000))]),
+                       ("f1", [(1, "a,1,2", _at(0)), (5, "e,1,2", _at(90_000))])):
+        _land(spark, rows, schema, f"{w}/in", name)
+        ingest.run_to_end(ingest.ingest_landing_lines(spark, f"{w}/in", f"{w}/out", f"{w}/ck"))
+    assert sorted(r.seq for r in spark.read.parquet(f"{w}/out").collect()) == [1, 5, 6]
+
+
 def test_sensor_lines_quarantine(spark):
     w = _work()
     rows = [(0, "s1,1000,5", _at(0)), (1, "s1,1000", _at(1)), (2, "s1,x,5", _at(2)),

@@ -6,12 +6,9 @@ files per micro-batch, and writes with Spark's file sink, whose commit log
 a stopped job restarts from its checkpoint.  Readers that go through the
 commit log see only finished files.
 
-Redelivered copies share their record id and their arrival time.  They are
-dropped with ``dropDuplicatesWithinWatermark`` on the arrival time, so the
-deduplication state holds only the records of the last ``dedupe_delay``
-instead of every id ever seen; a copy arriving later than that is behind the
-watermark and dropped as late.  This relies on landing files arriving in
-arrival order, as a landing folder does.
+Redelivered copies share their record id.  A record that comes late, even by
+days, is kept, and so the state store holds the id of every record, on the
+executors' disks and spread by key.  Start a new checkpoint to begin afresh.
 """
 
 from __future__ import annotations
@@ -25,8 +22,6 @@ from tidemark.functions.time import event_time
 from tidemark.operators import records
 from tidemark.sources.tables import PAGE_VIEWS, SENSOR_LINES, SENSOR_READINGS
 
-DEDUPE_DELAY = "1 hour"
-
 LANDING_LINES = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("line", T.StringType()),
@@ -45,10 +40,9 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
             .load(folder))
 
 
-def drop_redelivered(df: DataFrame, key: list[str], arrival: str = "arrived_at",
-                     delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Keep the first copy of each record; state lasts ``delay`` of arrival time."""
-    return df.withWatermark(arrival, delay).dropDuplicatesWithinWatermark(key)
+def drop_redelivered(df: DataFrame, key: list[str]) -> DataFrame:
+    """Keep the first copy of each record, however late a record or copy comes."""
+    return df.dropDuplicates(key)
 
 
 def start_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
@@ -75,17 +69,16 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
 # --- raw line landing ---------------------------------------------------------------
 
 def ingest_landing_lines(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                         files_per_batch: int = 2, dedupe_delay: str = DEDUPE_DELAY,
+                         files_per_batch: int = 2,
                          trigger: dict | None = None) -> list[StreamingQuery]:
     """Append each landed line once to the ``output`` table (``seq``, ``line``)."""
     lines = read_landing(spark, landing, LANDING_LINES, files_per_batch)
-    kept = drop_redelivered(lines, ["seq"], delay=dedupe_delay).select("seq", "line")
+    kept = drop_redelivered(lines, ["seq"]).select("seq", "line")
     return [start_sink(kept, output, f"{checkpoint}/lines", trigger=trigger)]
 
 
 def ingest_sensor_lines(spark: SparkSession, landing: str, readings: str, quarantine: str,
                         checkpoint: str, files_per_batch: int = 2,
-                        dedupe_delay: str = DEDUPE_DELAY,
                         trigger: dict | None = None) -> list[StreamingQuery]:
     """Type landed ``id,ts,vc`` lines into a readings table; lines that do not
     parse go, with ``seq`` and ``line``, to a quarantine table.
@@ -94,7 +87,7 @@ def ingest_sensor_lines(spark: SparkSession, landing: str, readings: str, quaran
     """
     lines = read_landing(spark, landing, SENSOR_LINES, files_per_batch)
     parsed = records.parse_delimited_reading(
-        drop_redelivered(lines, ["seq"], delay=dedupe_delay))
+        drop_redelivered(lines, ["seq"]))
     good = parsed.where(F.col("valid")).select(
         "seq", "id", "ts", "vc", event_time("ts").alias("event_time"))
     bad = parsed.where(~F.col("valid")).select("seq", "line")
@@ -104,14 +97,13 @@ def ingest_sensor_lines(spark: SparkSession, landing: str, readings: str, quaran
 
 def ingest_page_views(spark: SparkSession, landing: str, accepted: str, quarantine: str,
                       checkpoint: str, files_per_batch: int = 2,
-                      dedupe_delay: str = DEDUPE_DELAY,
                       trigger: dict | None = None) -> list[StreamingQuery]:
     """Validate landed page views: complete views (user, URL and time
     present, values kept exactly) go to ``accepted``, partitioned by the UTC
     event date; incomplete ones go with all fields to ``quarantine``.
     Late views are accepted like any other."""
     views = drop_redelivered(read_landing(spark, landing, PAGE_VIEWS, files_per_batch),
-                             ["seq"], delay=dedupe_delay)
+                             ["seq"])
     complete = (F.col("username").isNotNull() & F.col("url").isNotNull()
                 & F.col("ts").isNotNull())
     ok = (views.where(complete)
@@ -142,7 +134,6 @@ def reading_line(df: DataFrame) -> DataFrame:
 
 def rolling_text_sink(spark: SparkSession, landing: str, output: str, checkpoint: str,
                       files_per_batch: int = 2, approx_line_bytes: int = 40,
-                      dedupe_delay: str = DEDUPE_DELAY,
                       trigger: dict | None = None) -> list[StreamingQuery]:
     """Write landed readings as UTF-8 text lines into part files.
 
@@ -154,7 +145,7 @@ def rolling_text_sink(spark: SparkSession, landing: str, output: str, checkpoint
     through the commit log see only committed parts.
     """
     readings = drop_redelivered(read_landing(spark, landing, SENSOR_READINGS, files_per_batch),
-                                ["seq"], delay=dedupe_delay)
+                                ["seq"])
     max_records = max(1, BYTES_PER_PART // approx_line_bytes)
     return [start_sink(reading_line(readings), output, f"{checkpoint}/text", fmt="text",
                    trigger=trigger or {"processingTime": ROLL_INTERVAL},
@@ -169,8 +160,7 @@ def read_committed_text(spark: SparkSession, output: str) -> DataFrame:
 
 # --- user-defined partitioned source --------------------------------------------------
 
-def ingest_sensor_feed(spark: SparkSession, feed: str, output: str, checkpoint: str,
-                       dedupe_delay: str = DEDUPE_DELAY) -> StreamingQuery:
+def ingest_sensor_feed(spark: SparkSession, feed: str, output: str, checkpoint: str) -> StreamingQuery:
     """Stream the partitioned sensor feed (see :mod:`tidemark.sources.custom`)
     into a readings table stamped with event time.
 
@@ -181,6 +171,6 @@ def ingest_sensor_feed(spark: SparkSession, feed: str, output: str, checkpoint:
     from tidemark.sources.custom import SensorFeedSource
     spark.dataSource.register(SensorFeedSource)
     feed_rows = spark.readStream.format("sensor_feed").load(feed)
-    kept = drop_redelivered(feed_rows, ["seq"], delay=dedupe_delay).select(
+    kept = drop_redelivered(feed_rows, ["seq"]).select(
         "seq", "id", "ts", "vc", "event_time")
     return start_sink(kept, output, f"{checkpoint}/feed", trigger={"processingTime": "1 second"})

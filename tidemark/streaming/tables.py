@@ -21,7 +21,7 @@ from tidemark.operators.text import tokenize
 from tidemark.sources import bus
 from tidemark.sources.custom import SensorFeedSource
 from tidemark.sources.tables import PAGE_VIEWS, SENSOR_READINGS
-from tidemark.streaming.ingest import DEDUPE_DELAY, drop_redelivered, read_landing
+from tidemark.streaming.ingest import drop_redelivered, read_landing
 
 
 def _batch_path(table: str, batch_id: int) -> str:
@@ -172,7 +172,6 @@ def _lane_batch(batch: DataFrame, batch_id: int, output: str, progress: str,
 
 def resumable_lane_count(spark: SparkSession, landing: str, output: str, checkpoint: str,
                          n_lanes: int = 3, files_per_batch: int = 2,
-                         dedupe_delay: str = DEDUPE_DELAY,
                          trigger: dict | None = None) -> list[StreamingQuery]:
     """Deal landed readings round-robin to ``n_lanes`` lanes in ``seq`` order
     and emit each lane's running count.
@@ -182,7 +181,7 @@ def resumable_lane_count(spark: SparkSession, landing: str, output: str, checkpo
     come from a parallel scan.
     """
     readings = drop_redelivered(read_landing(spark, landing, SENSOR_READINGS, files_per_batch),
-                                ["seq"], delay=dedupe_delay).select("seq")
+                                ["seq"]).select("seq")
     progress = f"{checkpoint}/lane_progress"
     q = (readings.writeStream.option("checkpointLocation", f"{checkpoint}/lanes")
          .foreachBatch(lambda df, bid: _lane_batch(df, bid, output, progress, n_lanes))
@@ -257,7 +256,6 @@ def _merge_partials(batch: DataFrame, batch_id: int, table: str, size_ms: int) -
 
 def bucket_count_merge(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        size_ms: int = 5_000, files_per_batch: int = 2,
-                       dedupe_delay: str = DEDUPE_DELAY,
                        trigger: dict | None = None) -> list[StreamingQuery]:
     """Merge each batch's partial view counts per URL and bucket into a
     totals table: new keys are inserted, existing keys get the partial added.
@@ -268,7 +266,7 @@ def bucket_count_merge(spark: SparkSession, landing: str, table: str, checkpoint
     added twice.
     """
     views = drop_redelivered(read_landing(spark, landing, PAGE_VIEWS, files_per_batch),
-                             ["seq"], delay=dedupe_delay).select("url", "ts")
+                             ["seq"]).select("url", "ts")
     q = (views.writeStream.option("checkpointLocation", f"{checkpoint}/buckets")
          .foreachBatch(lambda df, bid: _merge_partials(df, bid, table, size_ms))
          .trigger(**(trigger or {"availableNow": True})).start())
@@ -283,7 +281,6 @@ def read_bucket_totals(spark: SparkSession, table: str) -> DataFrame:
 
 def control_lookup_stream(spark: SparkSession, landing: str, controls_path: str, output: str,
                           checkpoint: str, files_per_batch: int = 2,
-                          dedupe_delay: str = DEDUPE_DELAY,
                           trigger: dict | None = None) -> list[StreamingQuery]:
     """Label landed readings by the control in force at their time.  Every
     micro-batch re-reads the control table, so new controls apply from the
@@ -292,7 +289,7 @@ def control_lookup_stream(spark: SparkSession, landing: str, controls_path: str,
     from tidemark.sources.tables import CONTROL_EVENTS
 
     readings = drop_redelivered(read_landing(spark, landing, SENSOR_READINGS, files_per_batch),
-                                ["seq"], delay=dedupe_delay).select("seq", "id", "ts", "vc")
+                                ["seq"]).select("seq", "id", "ts", "vc")
 
     def label(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
