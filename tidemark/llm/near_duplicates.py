@@ -1,14 +1,15 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
 A document is the set of its word shingles.  Documents with equal sets are
-folded into one representative.  Each representative then walks down several
-independent random trees: at every step it follows the token of its set that
-comes first in that tree's random order, so two documents take the same branch
-with a probability equal to their Jaccard similarity.  A node that holds few
-documents is compared exhaustively on full sets; a larger node is branched
-further.  The trees are independent, so each one more reduces the chance that
-a similar pair never meets: at a similarity of 0.85, ten trees branched on
-three tokens miss fewer than one pair in 10,000.
+folded into one representative.  Several independent random orders each place
+it in a node, named by the tokens of its set that come first in that order, so
+two documents share a node with a probability that grows with their Jaccard
+similarity.  All documents of a node are compared on full sets.  In a crowded
+node, near copies are linked first, and then only documents that no link
+connects yet are compared, in many tasks.  Whether a similar pair is found
+therefore does not depend on how many others resemble it: with twelve orders of
+three tokens, fewer than one pair in 5,000 never meets at a similarity of 0.8,
+and one in 90,000 at 0.85.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.words import hash_words, mix, shingles, slices
 from tidemark.session import stored
 
-TREES = 10
-LEVELS = 3             # times that a node is branched
-TOKENS = 3             # tokens chosen at each level
-NODE = 128             # documents compared exhaustively
+TREES = 12
+TOKENS = 3             # tokens that name a node
+NODE = 128             # documents compared at once; a node of more is crowded
+BLOCK = 1024           # at most so many of a crowded node meet as many others in one step
 BINS = 4096            # columns of the quick comparison within a node
 
 
@@ -56,15 +57,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
     same = ["n_shingles", "low", "high"]
     heads = stored(sets.where("n_shingles > 0").groupBy(*same)
                     .agg(F.min("doc_id").alias("head"), F.first("paths").alias("paths")), "heads")
-    members = _nodes(heads.where("head is not null").select(F.col("head").alias("id"), "paths"))
-    places = members.groupBy("id").agg(F.collect_list("node").alias("nodes"))
-    links = stored(
-        docs.select("doc_id", "text").join(places, F.col("doc_id") == F.col("id"))
-        .select("id", "text", "nodes")
-        .mapInArrow(_full_sets(shingle), "node long, id long, tokens binary")
-        .repartition("node").sortWithinPartitions("node", "id")
-        .mapInArrow(_compare(percent), "a long, b long"), "links")
+    nodes = stored(_nodes(heads.where("head is not null")
+                          .select(F.col("head").alias("id"), "paths")), "nodes")
+    links = stored(_similar(docs, _blocks(nodes), shingle, percent), "links")
     component = connected_components(links)
+    apart = stored(_cells(nodes.where(F.col("n") > NODE), component), "cells")
+    if not apart.isEmpty():
+        more = _similar(docs, apart, shingle, percent)
+        component = connected_components(
+            component.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     named = heads.select(*same, "head").join(component, F.col("head") == F.col("id"), "left") \
         .select(*same, F.coalesce("component", "head").alias("component_id"))
     return sets.drop("paths").join(named, same, "left").select(
@@ -76,38 +77,61 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
 
 
 def _nodes(heads: DataFrame) -> DataFrame:
-    """``(node, id)``: the nodes to compare exhaustively.  A node is named by
-    its members, so one that several trees reach is compared once.  What is
-    still large after the last level agrees on so many random tokens that its
-    documents are near copies of each other: it is cut into blocks that share
-    their smallest document."""
-    step = ", ".join(f"paths[{LEVELS} * t + {i}] as k{i}" for i in range(LEVELS))
-    rows = heads.select("id", F.expr(
-        f"inline(transform(sequence(0, cast(size(paths) / {LEVELS} as int) - 1), "
-        f"t -> struct({step})))"))
-    found = []
-    for level in range(LEVELS):
-        key = f"k{level}"
-        sizes = rows.groupBy(key).agg(F.count("*").alias("n"), F.min("id").alias("least"),
-                                      F.bit_xor(F.xxhash64("id")).alias("who"))
-        placed = rows.join(sizes.where("n > 1"), key)
-        found.append(placed.where(F.col("n") <= NODE)
-                     .select(F.xxhash64("n", "least", "who").alias("node"), "id"))
-        rows = placed.where(F.col("n") > NODE)
-        if level < LEVELS - 1:
-            rows = rows.drop("n", "least", "who")
+    """``(node, id, n, least)``: the nodes of several documents, their size and
+    smallest document.  A node is named by its members, so one that several
+    trees reach is compared once."""
+    rows = heads.select("id", F.explode("paths").alias("path"))
+    sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("least"),
+                                     F.bit_xor(F.xxhash64("id")).alias("who"))
+    return rows.join(sizes.where("n > 1"), "path") \
+        .select(F.xxhash64("n", "least", "who").alias("node"), "id", "n", "least").distinct()
+
+
+def _blocks(nodes: DataFrame) -> DataFrame:
+    """``(node, id)``: small nodes as they are, and crowded ones in blocks that
+    share their smallest document, which connects near copies of it."""
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / NODE))
-    found.append(rows.select(F.xxhash64(key, block).alias("node"),
-                             F.explode(F.array("id", "least")).alias("id")))
-    members = found[0]
-    for part in found[1:]:
-        members = members.union(part)
-    return members.distinct()
+    return nodes.where(F.col("n") <= NODE).select("node", "id").union(
+        nodes.where(F.col("n") > NODE).select(F.xxhash64("node", block).alias("node"),
+                                              F.explode(F.array("id", "least")).alias("id"))
+        .distinct())
+
+
+def _cells(crowded: DataFrame, component: DataFrame) -> DataFrame:
+    """``(node, id)``: parts of crowded nodes in which every two documents meet
+    that are not both in the node's largest component."""
+    rows = crowded.join(component, "id", "left") \
+        .select("node", "id", F.coalesce("component", "id").alias("component"))
+    main = rows.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node") \
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    size = F.least(F.greatest(F.col("n") / 8, F.lit(NODE)), F.lit(BLOCK))
+    main = main.where("n > main.n").select(
+        "node", F.col("main.component").alias("largest"),
+        F.ceil((F.col("n") - F.col("main.n")) / size).alias("others"),
+        F.ceil(F.col("main.n") / size).alias("own"))
+    # Blocks of the largest component are numbered after those of the others, and meet only these.
+    return rows.join(main, "node").withColumn("inside", F.expr("component = largest")) \
+        .withColumn("block", F.expr("if(inside, others + pmod(xxhash64(id), own), "
+                                    "pmod(xxhash64(id), others))")) \
+        .withColumn("other", F.expr("explode(sequence(0L, if(inside, others, others + own) - 1))")) \
+        .where("block <> other") \
+        .select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other"))
+                .alias("node"), "id")
+
+
+def _similar(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the documents of each node of ``members (node, id)``."""
+    places = members.groupBy("id").agg(F.collect_list("node").alias("nodes"))
+    return docs.select("doc_id", "text").join(places, F.col("doc_id") == F.col("id")) \
+        .select("id", "text", "nodes") \
+        .mapInArrow(_full_sets(shingle), "node long, id long, tokens binary") \
+        .repartition("node").sortWithinPartitions("node", "id") \
+        .mapInArrow(_compare(percent), "a long, b long")
 
 
 def _sketches(shingle: int, trees: int, names: list[str]):
     rng = np.random.default_rng(7)
-    count = trees * LEVELS * TOKENS
+    count = trees * TOKENS
     flips = rng.integers(0, 2**63, count, dtype=np.uint64)
     factors = rng.integers(0, 2**62, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -120,7 +144,7 @@ def _sketches(shingle: int, trees: int, names: list[str]):
                         for a, b in zip(words.first[:-1], words.first[1:])]
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
-                paths = np.zeros((len(sets), trees * LEVELS), np.uint64)
+                paths = np.zeros((len(sets), trees), np.uint64)
                 digests = np.zeros((2, len(sets)), np.uint64)
                 if len(full):
                     tokens = np.concatenate([sets[i] for i in full])
@@ -129,13 +153,11 @@ def _sketches(shingle: int, trees: int, names: list[str]):
                         digests[i, full] = np.add.reduceat(mix(tokens + np.uint64(salt)), first)
                     for tree in range(trees):
                         path = np.full(len(full), tree + 1, np.uint64)
-                        for level in range(LEVELS):
-                            for step in range(TOKENS):
-                                j = (tree * LEVELS + level) * TOKENS + step
-                                path = mix(path + np.minimum.reduceat(
-                                    (tokens ^ flips[j]) * factors[j], first))
-                            paths[full, tree * LEVELS + level] = path
-                offsets = np.concatenate([[0], np.cumsum((sizes > 0) * trees * LEVELS)])
+                        for j in range(tree * TOKENS, (tree + 1) * TOKENS):
+                            path = mix(path + np.minimum.reduceat(
+                                (tokens ^ flips[j]) * factors[j], first))
+                        paths[full, tree] = path
+                offsets = np.concatenate([[0], np.cumsum((sizes > 0) * trees)])
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array(sizes, pa.int64()),
                     pa.array(digests[0].view(np.int64)), pa.array(digests[1].view(np.int64)),
