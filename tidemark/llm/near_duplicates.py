@@ -40,40 +40,45 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
 
     Documents are linked when the Jaccard similarity of their sets of
     ``shingle``-word shingles is at least ``similarity``; a component is what
-    links connect, named by its smallest ``doc_id``, which alone is ``kept``.
-    A text of fewer words is one shingle.  Texts that are null or have no word
-    have no shingles, are linked with nothing and are kept.  A row without a
-    ``doc_id`` is kept, without a component, unless a row with one has the
-    same set.  Rows that repeat a ``doc_id`` are linked like any others; those
-    of the component's own id are all kept.
+    links connect, named by its smallest ``doc_id``.  The text of that id is
+    ``kept``.  A text of fewer words is one shingle.  Texts that are null or have
+    no word have no shingles, are linked with nothing and are kept.  Texts rather
+    than ids are compared, so rows without a ``doc_id`` or with a repeated one are
+    linked like any others.  A component without any id has no name; one of its
+    texts is kept.  Rows equal in id and text are kept or dropped together.
     """
     percent = round(similarity * 10_000)
-    read = docs.select("doc_id", "text", *carry)
+    read = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), *carry)
     schema = read.select("doc_id").schema.add("n_shingles", "long").add("low", "long") \
-        .add("high", "long").add("paths", T.ArrayType(T.LongType()))
+        .add("high", "long").add("paths", T.ArrayType(T.LongType())).add("text_key", "long")
     for name in carry:
         schema = schema.add(read.schema[name])
     sets = stored(read.mapInArrow(_sketches(shingle, trees, schema.names), schema), "sketches")
     same = ["n_shingles", "low", "high"]
+    # The row of the smallest id stands for all of its set; rows without an id come last.
+    row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_key")
     heads = stored(sets.where("n_shingles > 0").groupBy(*same)
-                    .agg(F.min("doc_id").alias("head"), F.first("paths").alias("paths")), "heads")
-    nodes = stored(_nodes(heads.where("head is not null")
-                          .select(F.col("head").alias("id"), "paths")), "nodes")
-    links = stored(_similar(docs, _blocks(nodes), shingle, percent), "links")
+                   .agg(F.min(row).alias("head"), F.first("paths").alias("paths"))
+                   .withColumn("id", F.monotonically_increasing_id()), "heads")
+    texts = heads.select("id", "head.doc_id", "head.text_key")
+    nodes = stored(_nodes(heads), "nodes")
+    links = stored(_similar(read, texts, _blocks(nodes), shingle, percent), "links")
     component = connected_components(links)
     apart = stored(_cells(nodes.where(F.col("n") > NODE), component), "cells")
     if not apart.isEmpty():
-        more = _similar(docs, apart, shingle, percent)
+        more = _similar(read, texts, apart, shingle, percent)
         component = connected_components(
             component.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
-    named = heads.select(*same, "head").join(component, F.col("head") == F.col("id"), "left") \
-        .select(*same, F.coalesce("component", "head").alias("component_id"))
+    linked = component.join(heads.select("id", "head"), "id")
+    first = linked.groupBy("component").agg(F.min("head").alias("first"))
+    named = heads.join(linked.join(first, "component").select("id", "first"), "id", "left") \
+        .select(*same, F.coalesce("first", "head").alias("first"))
+    wordless = F.col("n_shingles") == 0
     return sets.drop("paths").join(named, same, "left").select(
         "doc_id", "n_shingles", *carry,
-        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-        .alias("component_id")
-    ).withColumn("kept", F.when(F.col("component_id").isNull(), True)
-                 .otherwise(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+        F.when(wordless, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (wordless | (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                     & F.col("text_key").eqNullSafe(F.col("first.text_key")))).alias("kept"))
 
 
 def _nodes(heads: DataFrame) -> DataFrame:
@@ -119,10 +124,14 @@ def _cells(crowded: DataFrame, component: DataFrame) -> DataFrame:
                 .alias("node"), "id")
 
 
-def _similar(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between the documents of each node of ``members (node, id)``."""
-    places = members.groupBy("id").agg(F.collect_list("node").alias("nodes"))
-    return docs.select("doc_id", "text").join(places, F.col("doc_id") == F.col("id")) \
+def _similar(docs: DataFrame, texts: DataFrame, members: DataFrame, shingle: int,
+             percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the documents of each node of ``members (node,
+    id)``.  ``texts (id, doc_id, text_key)`` tells which row of ``docs`` an id is."""
+    places = members.groupBy("id").agg(F.collect_list("node").alias("nodes")).join(texts, "id") \
+        .withColumnsRenamed({"doc_id": "named", "text_key": "key"})
+    return docs.select("doc_id", "text", "text_key") \
+        .join(places, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("named"))) \
         .select("id", "text", "nodes") \
         .mapInArrow(_full_sets(shingle), "node long, id long, tokens binary") \
         .repartition("node").sortWithinPartitions("node", "id") \
