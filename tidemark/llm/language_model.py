@@ -6,7 +6,7 @@ in the whole corpus.  The sum of these conditional log-probabilities scores a
 document: low per word means text unlike the corpus.
 
 The counts cover every word of every document.  The network starts from a bounded sample
-and is then refined on all documents: every task trains a copy on its share, and
+and is then refined on every word of all documents: every task trains a copy on its share, and
 the copies are averaged.  What is gathered grows with the corpus, what the
 driver holds does not.
 """
@@ -29,7 +29,6 @@ SIZE = 16
 HIDDEN = 32
 SIDES = (-2, -1, 1, 2)
 SAMPLE = 400             # documents that the network starts from
-EVERY = 4                # in refinement, one word in so many is predicted
 PART = 1 << 14           # parameters that travel together
 
 
@@ -156,8 +155,7 @@ def _refine(model: WindowModel):
         for batch in batches:
             for lo, hi in slices(batch.column(0)):
                 codes, context, _ = _windows(batch.column(0).slice(lo, hi - lo))
-                chosen = slice(seen % EVERY, None, EVERY)
-                _descend(model, codes[chosen], context[chosen], 0.2)
+                _descend(model, codes, context, 0.2)
                 seen += len(codes)
         flat = np.concatenate([w.ravel() for w in model.weights()]).astype(np.float64) * seen
         for part, lo in enumerate(range(0, len(flat), PART)):
