@@ -143,7 +143,9 @@ def _descend(model: WindowModel, codes: np.ndarray, context: np.ndarray, rate: f
         model.mix -= inputs.T @ back
         model.hidden_bias -= back.sum(axis=0)
         # A word's embedding sees few windows of a batch, so it takes longer steps.
-        np.subtract.at(model.embed, around.reshape(-1), 20 * flow)
+        # Single numbers are subtracted several times faster than rows.
+        places = around.reshape(-1, 1) * SIZE + np.arange(SIZE)
+        np.subtract.at(model.embed.reshape(-1), places.reshape(-1), 20 * flow.reshape(-1))
         model.embed[-1] = 0
 
 
