@@ -48,11 +48,14 @@ def train(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageMode
     ``PIECE_CHARS`` from different texts chosen by hash.  Rows without labels give a model that names
     every text ``und``."""
     piece = F.trim(F.substring("text", 1, PIECE_CHARS))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("piece"), "piece")
-    rows = labelled.where("lang is not null and text is not null") \
+    pieces = labelled.where("lang is not null and text is not null") \
         .select("lang", piece.alias("piece")).where(F.length("piece") > 0) \
-        .withColumn("rank", F.row_number().over(order)) \
-        .where(F.col("rank") <= 2 * sample_chars // PIECE_CHARS).orderBy("lang", "rank").collect()
+        .withColumn("hash", F.xxhash64("piece"))
+    chosen = pieces.select("lang", "hash").distinct() \
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))) \
+        .where(F.col("rank") <= 2 * sample_chars // PIECE_CHARS)
+    rows = pieces.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "rank") \
+        .agg(F.min("piece").alias("piece")).orderBy("lang", "rank").collect()
     samples: dict[str, str] = {}
     for row in rows:
         text = samples.get(row.lang, "")
