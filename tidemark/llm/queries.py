@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    decontamination, language, language_model, mixing, packing, sharding, simhash, toxicity, warc)
+    decontamination, fingerprint_trees, language, language_model, mixing, packing, periodic_runs,
+    sharding, simhash, toxicity, warc, whitening)
 from tidemark.llm import near_duplicates as near
 from tidemark.llm.store import read
 from tidemark.session import new_path
@@ -91,3 +92,38 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under a network trained on all of them."""
     docs = read(spark, folder, "documents")
     return language_model.score(docs, language_model.train(docs))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How often words of each text of ``docs (doc_id, text)`` come back at a fixed
+    distance, its longest such run, and digests of all runs and of the text without them."""
+    longest = F.expr("array_max(transform(runs, r -> named_struct('length', r.length, 'start', -r.start, "
+                     "'period', -r.period)))")
+    listed = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"
+    return periodic_runs.find_runs(docs, ["doc_id"]).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.expr(listed).cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, on a grid of 64 steps to the
+    unit that begins 1,000,000 steps below zero, so that usual entries are positive."""
+    on_grid = "transform(embedding, c -> floor(64 * cast(c as double)) + 1000000L)"
+    finite = "forall(embedding, c -> c is not null and not isnan(c) and abs(c) < double('Infinity'))"
+    rows = read(spark, folder, "embeddings").where(finite).select("vec_id", F.expr(on_grid).alias("vector"))
+    white, fit, error = whitening.whiten(rows, ["vec_id"], components=16)
+    shares = [float(v / fit.total) for v in fit.variances] if fit else []
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"),
+        "deviation", "whitened",
+        F.get(F.lit(shares).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"))
+
+
+def fingerprint_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose fingerprints of four-word phrases differ in four bits or fewer."""
+    found = fingerprint_trees.near_duplicates(read(spark, folder, "documents"), ["doc_id"])
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
