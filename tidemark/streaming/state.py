@@ -25,11 +25,23 @@ from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, Stateful
 
 from tidemark.functions.time import bucket_start, epoch_millis
 from tidemark.operators.scan import ordered_scan, running_sum
+from tidemark.session import BASE_CONF
 
 # Processors run in Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def with_keyed_state(rows: DataFrame, key: str, processor: StatefulProcessor, schema: str,
+                     time_mode: str = "none") -> DataFrame:
+    """``processor`` on the rows of each ``key``.  Keyed state needs the RocksDB
+    store, which this sets for the streams that the session starts from now on."""
+    rows.sparkSession.conf.set(STATE_STORE, BASE_CONF[STATE_STORE])
+    return rows.groupBy(key).transformWithStateInPandas(processor, schema, "append", time_mode)
+
+
 # --- delayed follow-ups on processing-time timers ------------------------------------------
 
 DELAYED_SCHEMA = "kind string, id string, seq bigint, at timestamp"
@@ -66,8 +78,7 @@ class DelayedEmit(StatefulProcessor):
 def delayed_emit_stream(records: DataFrame, delay_seconds: int = 10) -> DataFrame:
     """``records``: a stream of ``id, seq, arrived_at``."""
     x = records.select("id", "seq", epoch_millis("arrived_at").alias("at_ms"))
-    return x.groupBy("id").transformWithStateInPandas(
-        DelayedEmit(delay_seconds * 1000), DELAYED_SCHEMA, "append", "processingTime")
+    return with_keyed_state(x, "id", DelayedEmit(delay_seconds * 1000), DELAYED_SCHEMA, "processingTime")
 
 
 # --- periodic view report -------------------------------------------------------------------
@@ -136,8 +147,8 @@ class PeriodicReport(StatefulProcessor):
 def periodic_report_stream(views: DataFrame, interval_ms: int = 1000) -> DataFrame:
     """``views``: a stream of ``seq, username, ts`` with known user and time, in
     any order, copies included.  Read the written rows with :func:`read_reports`."""
-    return views.select("username", "ts", "seq").groupBy("username").transformWithStateInPandas(
-        PeriodicReport(interval_ms), REPORT_SCHEMA, "append", "none")
+    return with_keyed_state(views.select("username", "ts", "seq"), "username", PeriodicReport(interval_ms),
+                            REPORT_SCHEMA)
 
 
 def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -218,8 +229,8 @@ def reconcile_stream(events: DataFrame, timeout_ms: int = 5000) -> DataFrame:
     """``events``: a stream of ``seq, order_id, channel, ts`` from both channels
     with known order, in any order, copies included.  Read the written rows with
     :func:`read_outcomes`."""
-    return events.select("order_id", "channel", "seq", "ts").groupBy("order_id") \
-        .transformWithStateInPandas(Reconcile(timeout_ms), OUTCOME_SCHEMA, "append", "none")
+    return with_keyed_state(events.select("order_id", "channel", "seq", "ts"), "order_id",
+                            Reconcile(timeout_ms), OUTCOME_SCHEMA)
 
 
 def read_outcomes(rows: DataFrame, now: int | None = None) -> DataFrame:
@@ -298,8 +309,7 @@ def running_stream(records: DataFrame, key: str, kind: str, value: str = "vc") -
     and the holder of the largest value."""
     x = records.select(F.col(key).alias("key"), "seq", "ts",
                        F.col(value).cast("bigint").alias("value"))
-    return x.groupBy("key").transformWithStateInPandas(
-        RunningAggregate(kind, ["seq", "ts", "value"]), RUNNING_SCHEMA, "append", "none")
+    return with_keyed_state(x, "key", RunningAggregate(kind, ["seq", "ts", "value"]), RUNNING_SCHEMA)
 
 
 class FlushEvery(StatefulProcessor):
@@ -337,6 +347,5 @@ def flush_every_stream(records: DataFrame, every: int = 10, key: str = "id",
     """Streaming form of the count flush: ``records`` is a stream of ``seq``,
     key and value (distinct, value present)."""
     x = records.select(F.col(key).alias("id"), "seq", F.col(value).cast("bigint").alias("value"))
-    return x.groupBy("id").transformWithStateInPandas(
-        FlushEvery(every), "id string, n bigint, seq bigint, readings bigint, vc_sum bigint",
-        "append", "none")
+    return with_keyed_state(x, "id", FlushEvery(every),
+                            "id string, n bigint, seq bigint, readings bigint, vc_sum bigint")
