@@ -1,4 +1,4 @@
-"""Every job that has a reference statement returns exactly its rows."""
+"""Every stored-table job that has a reference statement returns exactly its rows."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def connections():
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", [n for n in reference_sql_names() if n in JOBS])
 def test_job_equals_reference(spark, connections, name, folder):
     if folder not in connections:
         pytest.skip(f"no {folder} tables")

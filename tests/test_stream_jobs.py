@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tables import rows_of_spark
+from tables import duck, rows_of_duck, rows_of_spark
+from tidemark.plans import reference_sql
 from tidemark.plans.catalog import JOBS
 from tidemark.sources.tables import read_table
 from tidemark.streaming.jobs import STREAM_JOBS
@@ -26,6 +27,23 @@ def test_job_resumes_and_equals_batch(spark, small_dir, tmp_path, job, table):
     assert rows_of_spark(final) == rows_of_spark(JOBS[job](spark, small_dir).select(final.columns))
 
 
+@pytest.mark.parametrize("job", ["interval_join_stream", "purchase_journeys", "abandoned_carts"])
+def test_job_of_two_streams_resumes_and_equals_sql(spark, small_dir, tmp_path, job):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    tables = {"page_views": "seq", "purchases": "ts"}
+    for part in (0, 1):
+        for table, order in tables.items():
+            rows = read_table(spark, small_dir, table)
+            middle = rows.approxQuantile(order, [0.5], 0.01)[0]
+            half = F.col(order) <= middle if part == 0 else F.col(order) > middle - 20
+            rows.where(half).coalesce(1).write.mode("append").parquet(f"{landing}/{table}")
+        ended = {} if job == "interval_join_stream" else {"ended": part}
+        STREAM_JOBS[job](spark, landing, output, **ended)
+    final = spark.read.parquet(f"{output}/{'final' if ended else 'result'}")
+    columns, want = rows_of_duck(duck(small_dir), reference_sql(job.replace("_stream", "")))
+    assert rows_of_spark(final.select(columns)) == want and want
+
+
 @pytest.mark.parametrize("job", ["running_aggregate_stream", "count_flush_stream"])
 def test_keyed_state_follows_deduplication(spark, small_dir, tmp_path, job):
     rows = read_table(spark, small_dir, "sensor_readings").where("seq % 5 = 0")

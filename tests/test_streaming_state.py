@@ -8,10 +8,7 @@ import os
 import tempfile
 import time
 
-from tables import rows_of_spark
-from tidemark.operators import reconcile as batch_reconcile
-from tidemark.operators import timers
-from tidemark.sources.tables import KAFKA_RECORDS, PAGE_VIEWS, PAYMENT_EVENTS
+from tidemark.sources.tables import KAFKA_RECORDS, PAGE_VIEWS
 from tidemark.streaming import closing, state, tables
 from tidemark.streaming.ingest import read_landing
 from tidemark.streaming.windows import event_time_counts_stream
@@ -74,41 +71,6 @@ def test_event_time_counts_stream_drops_late(spark):
     assert got == [(0, 4), (5000, 3), (10000, 3), (15000, 1), (20000, 1)]
 
 
-def test_periodic_reports_apply_late_views_in_time_order(spark):
-    ts = [1500, 1000, 2500, 2000, 5000, 3_599_900, 3_600_500, 3_601_000, 3_599_500]
-    rows = [(i, "u", "/p", t, T0) for i, t in enumerate(ts)]
-    rows += [(50 + i, "v", "/p", t, T0) for i, t in enumerate([1200, 1300, 4000])]
-    rows.append(rows[0])
-    landing = _land(spark, rows, PAGE_VIEWS, files=4)
-    q, out = _run(state.periodic_report_stream(read_landing(spark, landing, PAGE_VIEWS, 1), 1000))
-    q.awaitTermination()
-    got = rows_of_spark(state.read_reports(spark.read.parquet(out)))
-    assert {("u", 2000, 3), ("u", 3500, 4), ("u", 6000, 5)} <= set(got)
-    batch_in = spark.createDataFrame([(s, u, t) for s, u, _, t, _ in rows[:-1]],
-                                     "seq long, username string, ts long")
-    assert got == rows_of_spark(timers.periodic_report(batch_in, 1000))
-    due = state.read_reports(spark.read.parquet(out), now=3500)
-    assert due.where("username = 'u'").count() == 2
-
-
-def test_reconcile_applies_late_confirmations_in_time_order(spark):
-    rows = [(0, "o1", "app", 1000), (1, "o2", "app", 2000), (2, "o1", "third-party", 3000),
-            (3, "o3", "third-party", 4000), (4, "o4", "app", 100), (5, "o4", "app", 200),
-            (6, "o4", "third-party", 5300), (7, "o4", "third-party", 20000),
-            (8, "o5", "app", 30000), (9, "o5", "third-party", 35000),
-            # 6 s apart, the later one first.
-            (10, "o6", "app", 10000), (11, "o6", "third-party", 4000), (0, "o1", "app", 1000)]
-    landing = _land(spark, rows, PAYMENT_EVENTS, files=5)
-    q, out = _run(state.reconcile_stream(read_landing(spark, landing, PAYMENT_EVENTS, 1), 5000))
-    q.awaitTermination()
-    got = spark.read.parquet(out)
-    want = batch_reconcile.reconcile(spark.createDataFrame(
-        rows[:-1], "seq long, order_id string, channel string, ts long"), 5000)
-    assert rows_of_spark(state.read_outcomes(got)) == rows_of_spark(want)
-    pending = state.read_outcomes(got, now=7000).where("order_id = 'o2'")
-    assert pending.count() == 0
-
-
 def test_buys_and_other_records_part_ways(spark, tmp_path):
     # Made-up messages.
     values = [b'{"name":"a","ts":1}', b'{"name":"b","ts":"2"}', b'{"name":"c"}', None, b"junk"]

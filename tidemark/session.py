@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job relies on: UTC so epoch milliseconds map to the same
 # instants everywhere, adaptive execution for skew and partition coalescing,
 # RocksDB so streaming state spills to disk instead of the JVM heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     # Long-lived sessions (streams, many jobs) keep little execution history,
@@ -56,12 +56,13 @@ def apply_runtime_conf(spark: SparkSession) -> None:
                 "spark.sql.adaptive.skewJoin.enabled",
                 "spark.sql.execution.arrow.pyspark.enabled"):
         spark.conf.set(key, BASE_CONF[key])
-    try:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                       BASE_CONF["spark.sql.streaming.stateStore.providerClass"])
-    except Exception:
-        # The provider can only be chosen before the first streaming query.
-        pass
+    use_disk_state(spark)
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep the state of streams that the session starts from now on in RocksDB, which
+    spills to disk and which keyed state and timers need."""
+    spark.conf.set(STATE_STORE, BASE_CONF[STATE_STORE])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

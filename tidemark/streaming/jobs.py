@@ -9,14 +9,14 @@ jobs run until stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import records
 from tidemark.sources import bus
-from tidemark.sources.tables import (PAGE_VIEWS, PAYMENT_EVENTS, SENSOR_LINES,
+from tidemark.sources.tables import (PAGE_VIEWS, PAYMENT_EVENTS, PURCHASES, SENSOR_LINES,
                                      SENSOR_READINGS, read_table)
-from tidemark.streaming import closing, ingest, state, tables, windows
+from tidemark.streaming import closing, ingest, joins, settling, state, tables, windows
 
 
 def _landing_lines(spark: SparkSession, landing: str, output: str, **kw) -> None:
@@ -105,21 +105,55 @@ def _late_drop_stream(spark: SparkSession, landing: str, output: str, delay_ms:
     _count_windows(valid, output, ended, key="id", size_ms=5_000, delay_ms=delay_ms)
 
 
+def _settle(spark: SparkSession, output: str, queries: list, read, ended: int) -> None:
+    """Outcomes are written as they fall due; once the input has ``ended``, all of them
+    go to ``output/final``."""
+    ingest.run_to_end(queries)
+    if ended:
+        _final(read(spark, f"{output}/outcomes", True), output)
+
+
 def _reconcile_stream(spark: SparkSession, landing: str, output: str, timeout_ms: int = 5000,
                       ended: int = 0, files_per_batch: int = 2) -> None:
-    events = ingest.read_landing(spark, landing, PAYMENT_EVENTS, files_per_batch).dropna(subset=["order_id"])
-    _sink(state.reconcile_stream(events, timeout_ms), output)
-    if ended:
-        _final(state.read_outcomes(spark.read.parquet(f"{output}/result")), output)
+    events = ingest.read_landing(spark, landing, PAYMENT_EVENTS, files_per_batch)
+    _settle(spark, output, settling.reconcile_payments(events, f"{output}/outcomes", f"{output}/_checkpoint", timeout_ms),
+            settling.read_payments, ended)
 
 
 def _report_stream(spark: SparkSession, landing: str, output: str, interval_ms: int = 1000,
                    ended: int = 0, files_per_batch: int = 2) -> None:
-    views = ingest.read_landing(spark, landing, PAGE_VIEWS, files_per_batch) \
-        .dropna(subset=["username", "ts"])
-    _sink(state.periodic_report_stream(views, interval_ms), output)
+    views = ingest.read_landing(spark, landing, PAGE_VIEWS, files_per_batch)
+    _settle(spark, output, settling.periodic_reports(views, f"{output}/outcomes", f"{output}/_checkpoint", interval_ms),
+            settling.read_reports, ended)
+
+
+# --- page views and purchases, landing in a folder each -----------------------------------------
+
+def _views_and_buys(spark: SparkSession, landing: str, files_per_batch: int) -> tuple[DataFrame, DataFrame]:
+    return tuple(ingest.read_landing(spark, f"{landing}/{name}", schema, files_per_batch)
+                 for name, schema in (("page_views", PAGE_VIEWS), ("purchases", PURCHASES)))
+
+
+def _cart_stream(spark: SparkSession, landing: str, output: str, wait_ms: int = 600_000,
+                 ended: int = 0, files_per_batch: int = 2) -> None:
+    views, buys = _views_and_buys(spark, landing, files_per_batch)
+    _settle(spark, output, settling.abandoned_carts(views, buys, f"{output}/outcomes", f"{output}/_checkpoint", wait_ms),
+            settling.read_carts, ended)
+
+
+def _pair_stream(spark: SparkSession, landing: str, output: str, before_ms: int = 600_000,
+                 after_ms: int = 300_000, files_per_batch: int = 2) -> None:
+    views, buys = _views_and_buys(spark, landing, files_per_batch)
+    _sink(joins.purchase_view_pairs_stream(buys, views, before_ms, after_ms).select(
+        "purchase_id", "username", F.col("ts").alias("purchase_ts"), "view_seq", "view_ts", "url"), output)
+
+
+def _journey_stream(spark: SparkSession, landing: str, output: str, ended: int = 0,
+                    files_per_batch: int = 2, **kw) -> None:
+    views, buys = _views_and_buys(spark, landing, files_per_batch)
+    ingest.run_to_end(joins.purchase_journeys_stream(buys, views, f"{output}/parts", f"{output}/_checkpoint", **kw))
     if ended:
-        _final(state.read_reports(spark.read.parquet(f"{output}/result")), output)
+        _final(joins.read_journeys(spark, f"{output}/parts"), output)
 
 
 def _feed_readings(spark: SparkSession, feed: str, output: str) -> None:
@@ -199,6 +233,10 @@ STREAM_JOBS.update({
     "window_top_n_stream": _top_n_stream,
     "reconcile_payments_stream": _reconcile_stream,
     "periodic_view_report_stream": _report_stream,
+    # The input is a folder with one landing folder each for page_views and purchases.
+    "abandoned_carts": _cart_stream,
+    "interval_join_stream": _pair_stream,
+    "purchase_journeys": _journey_stream,
     "late_drop_count_stream": _late_drop_stream,
     "delayed_emit_stream": _delayed_stream,
     # The input is the folder of the partitioned feed.

@@ -1,13 +1,12 @@
 """Keyed state and timers on streams (``transformWithStateInPandas``).
 
 These are the streaming forms of the timer-driven jobs whose batch forms are
-in :mod:`tidemark.operators.timers` and :mod:`tidemark.operators.reconcile`.
+in :mod:`tidemark.operators.timers`.
 State lives in the RocksDB state store and is checkpointed with the query,
 so pending timers and pending records survive a restart.
 
-Rows of one key arrive in no particular order.  Reports and reconciliation apply
-them in event-time order all the same: they keep what they need to correct an
-earlier answer, and readers take the newest version of each.
+Rows of one key arrive in no particular order.  View reports apply them in
+event-time order all the same: they keep what they need to correct an earlier answer.
 """
 
 from __future__ import annotations
@@ -18,27 +17,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
 
-from tidemark.functions.time import bucket_start, epoch_millis
-from tidemark.operators.scan import ordered_scan, running_sum
-from tidemark.session import BASE_CONF
+from tidemark.functions.time import epoch_millis
+from tidemark.session import use_disk_state
 
 # Processors run in Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
-
 def with_keyed_state(rows: DataFrame, key: str, processor: StatefulProcessor, schema: str,
                      time_mode: str = "none") -> DataFrame:
-    """``processor`` on the rows of each ``key``.  Keyed state needs the RocksDB
-    store, which this sets for the streams that the session starts from now on."""
-    rows.sparkSession.conf.set(STATE_STORE, BASE_CONF[STATE_STORE])
+    """``processor`` on the rows of each ``key``."""
+    use_disk_state(rows.sparkSession)
     return rows.groupBy(key).transformWithStateInPandas(processor, schema, "append", time_mode)
 
 
@@ -83,7 +77,7 @@ def delayed_emit_stream(records: DataFrame, delay_seconds: int = 10) -> DataFram
 
 # --- periodic view report -------------------------------------------------------------------
 
-REPORT_SCHEMA = "username string, slot bigint, version bigint, report_at bigint, views bigint"
+REPORT_SCHEMA = "username string, slot bigint, reached bigint, report_at bigint, views bigint"
 SLOT_MS = 3_600_000
 
 
@@ -93,8 +87,8 @@ class PeriodicReport(StatefulProcessor):
     A user's views are kept in slots of an hour, each with the deadline that was
     pending when it began and when it ended.  A view that comes late changes its
     own slot, and the next one only if the deadline between them moves.  Every
-    changed slot is written anew under a higher ``version``: its reports and how
-    many views of the slot each of them adds.
+    changed slot is given anew: its reports, how many views of the slot each of them
+    adds, and the latest time that the user's new views have ``reached``.
     """
 
     def __init__(self, interval_ms: int):
@@ -102,10 +96,10 @@ class PeriodicReport(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.slots = handle.getMapState(
-            "slots", "slot bigint", "views binary, begins bigint, ends bigint, version bigint")
+            "slots", "slot bigint", "views binary, begins bigint, ends bigint")
 
     def _stored(self, slot: int) -> tuple:
-        return self.slots.getValue((slot,)) if self.slots.containsKey((slot,)) else (b"", -1, -1, 0)
+        return self.slots.getValue((slot,)) if self.slots.containsKey((slot,)) else (b"", -1, -1)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
                         timerValues: TimerValues) -> Iterator[pd.DataFrame]:
@@ -114,7 +108,7 @@ class PeriodicReport(StatefulProcessor):
         waiting = sorted(set(slot_of.tolist()))
         while waiting:
             slot = waiting.pop(0)
-            old, began, ended, version = self._stored(slot)
+            old, began, ended = self._stored(slot)
             stored = np.frombuffer(old, np.int64).reshape(-1, 2)
             views = np.unique(np.concatenate([stored, new[slot_of == slot]]), axis=0)
             begins = self._stored(slot - 1)[2]
@@ -123,12 +117,12 @@ class PeriodicReport(StatefulProcessor):
             reports, ends = self._reports(views[:, 0], begins), -1
             if reports[-1][0] >= (slot + 1) * self.slot_ms:
                 ends = reports[-1][0]
-            self.slots.updateValue((slot,), (views.tobytes(), begins, ends, version + 1))
+            self.slots.updateValue((slot,), (views.tobytes(), begins, ends))
             if ends != ended and slot + 1 not in waiting[:1] and self.slots.containsKey((slot + 1,)):
                 waiting.insert(0, slot + 1)
             yield pd.DataFrame(reports, columns=["report_at", "views"]).assign(
-                username=key[0], slot=slot, version=version + 1)[
-                ["username", "slot", "version", "report_at", "views"]]
+                username=key[0], slot=slot, reached=new[:, 0].max())[
+                ["username", "slot", "reached", "report_at", "views"]]
 
     def _reports(self, ts: np.ndarray, pending: int) -> list[tuple[int, int]]:
         """Deadlines and the views that each adds; ``pending`` is -1 for none."""
@@ -144,103 +138,13 @@ class PeriodicReport(StatefulProcessor):
         pass
 
 
-def periodic_report_stream(views: DataFrame, interval_ms: int = 1000) -> DataFrame:
+def report_changes(views: DataFrame, interval_ms: int = 1000) -> DataFrame:
     """``views``: a stream of ``seq, username, ts`` with known user and time, in
-    any order, copies included.  Read the written rows with :func:`read_reports`."""
+    any order, copies included.  Each slot that a micro-batch changes comes with all of its reports."""
     return with_keyed_state(views.select("username", "ts", "seq"), "username", PeriodicReport(interval_ms),
                             REPORT_SCHEMA)
 
 
-def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    newest = F.max("version").over(Window.partitionBy(*keys))
-    return rows.withColumn("_newest", newest).where("version = _newest").drop("_newest", "version")
-
-
-def read_reports(rows: DataFrame, now: int | None = None) -> DataFrame:
-    """``username, report_at, views`` of all reports due by the event time ``now``;
-    without it the input has ended, and all are due."""
-    added = _newest(rows, ["username", "slot"]).groupBy("username", "report_at") \
-        .agg(F.sum("views").alias("added"))
-    total = ordered_scan(added, ["username"], ["report_at"], bucket_start("report_at", SLOT_MS),
-                         {"views": running_sum(F.col("added"))})
-    due = total.select("username", "report_at", "views")
-    return due if now is None else due.where(F.col("report_at") <= now)
-
-
-# --- payment reconciliation ------------------------------------------------------------------
-
-OUTCOME_COLUMNS = ["order_id", "status", "app_seq", "app_ts", "third_party_seq", "third_party_ts",
-                   "decided_at"]
-OUTCOME_SCHEMA = ("order_id string, status string, app_seq bigint, app_ts bigint, "
-                  "third_party_seq bigint, third_party_ts bigint, decided_at bigint, version bigint")
-
-
-class Reconcile(StatefulProcessor):
-    """Per order: match app and third-party confirmations within ``timeout_ms``.
-
-    An order has few confirmations.  All are kept, and a new one, however late,
-    settles the order again in time order.  The outcomes are written under a
-    ``version`` that rises with the number of confirmations.
-    """
-
-    def __init__(self, timeout_ms: int):
-        self.timeout_ms = timeout_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getListState("seen", "ts bigint, seq bigint, channel string")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
-                        timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        old = {tuple(r) for r in self.seen.get()}
-        seen = old.union(*(pdf[["ts", "seq", "channel"]].itertuples(index=False, name=None)
-                           for pdf in rows))
-        if len(seen) > len(old):
-            self.seen.put(sorted(seen))
-            out = pd.DataFrame([(key[0], *o, len(seen)) for o in self._settle(sorted(seen))],
-                               columns=[*OUTCOME_COLUMNS, "version"])
-            yield out.astype({c: "Int64" for c in OUTCOME_COLUMNS[2:]})
-
-    def _settle(self, records: list[tuple]) -> Iterator[tuple]:
-        pending = None
-        for ts, seq, channel in records:
-            if pending and pending[0] + self.timeout_ms < ts:
-                yield self._missing(pending)
-                pending = None
-            if pending and pending[2] != channel:
-                app, third = ((ts, seq), pending) if channel == "app" else (pending, (ts, seq))
-                yield "matched", app[1], app[0], third[1], third[0], ts
-                pending = None
-            else:
-                pending = (ts, seq, channel)
-        if pending:
-            yield self._missing(pending)
-
-    def _missing(self, record: tuple) -> tuple:
-        ts, seq, channel = record
-        if channel == "app":
-            return "third_party_missing", seq, ts, None, None, ts + self.timeout_ms
-        return "app_missing", None, None, seq, ts, ts + self.timeout_ms
-
-    def close(self) -> None:
-        pass
-
-
-def reconcile_stream(events: DataFrame, timeout_ms: int = 5000) -> DataFrame:
-    """``events``: a stream of ``seq, order_id, channel, ts`` from both channels
-    with known order, in any order, copies included.  Read the written rows with
-    :func:`read_outcomes`."""
-    return with_keyed_state(events.select("order_id", "channel", "seq", "ts"), "order_id",
-                            Reconcile(timeout_ms), OUTCOME_SCHEMA)
-
-
-def read_outcomes(rows: DataFrame, now: int | None = None) -> DataFrame:
-    """The outcomes decided by the event time ``now``; without it the input has
-    ended, and every pending confirmation has expired."""
-    newest = _newest(rows, ["order_id"]).select(OUTCOME_COLUMNS)
-    return newest if now is None else newest.where(
-        (F.col("status") == "matched") | (F.col("decided_at") < now))
-
-
 # --- per-record running aggregates -----------------------------------------------------------
 
 RUNNING_KINDS = ("sum", "min", "max", "max_by", "count")

@@ -100,7 +100,7 @@ def read_versioned(spark: SparkSession, table: str, keys: list[str],
     return latest_version(rows, keys, values)
 
 
-def _maybe_snapshot(spark: SparkSession, table: str, batch_id: int, keys: list[str],
+def maybe_snapshot(spark: SparkSession, table: str, batch_id: int, keys: list[str],
                     values: list[str], partition_by: list[str] | None = None) -> None:
     """After every ``SNAPSHOT_EVERY``-th batch, write the table's content as of
     that batch as ``snapshot=<batch>``; rewriting it on a replay is harmless."""
@@ -214,7 +214,7 @@ def word_count_table(spark: SparkSession, landing: str, table: str, checkpoint:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             batch.write.mode("overwrite").parquet(_batch_path(table, batch_id))
-            _maybe_snapshot(batch.sparkSession, table, batch_id, ["word"], ["count"])
+            maybe_snapshot(batch.sparkSession, table, batch_id, ["word"], ["count"])
 
     q = (counts.writeStream.outputMode("update")
          .option("checkpointLocation", f"{checkpoint}/words")
@@ -249,7 +249,7 @@ def _merge_partials(batch: DataFrame, batch_id: int, table: str, size_ms: int) -
     (merged.select("url", "window_start", (F.col("window_start") + size_ms).alias("window_end"),
                    "count", "bucket_day")
      .write.mode("overwrite").partitionBy("bucket_day").parquet(_batch_path(table, batch_id)))
-    _maybe_snapshot(spark, table, batch_id, ["url", "window_start", "bucket_day"],
+    maybe_snapshot(spark, table, batch_id, ["url", "window_start", "bucket_day"],
                     ["window_end", "count"], partition_by=["bucket_day"])
     batch.unpersist()
 
@@ -371,7 +371,7 @@ def current_sensor_levels(spark: SparkSession, feed: str, table: str, checkpoint
             levels = levels.unionByName(old).groupBy("id").agg(newest, F.sum("readings").alias("readings"))
         levels.select("id", "newest.seq", "newest.ts", "newest.vc", "readings") \
             .write.mode("overwrite").parquet(_batch_path(table, batch_id))
-        _maybe_snapshot(spark, table, batch_id, ["id"], LEVEL)
+        maybe_snapshot(spark, table, batch_id, ["id"], LEVEL)
 
     return readings.writeStream.option("checkpointLocation", f"{checkpoint}/levels") \
         .foreachBatch(step).trigger(**(trigger or {"processingTime": "1 second"})).start()
