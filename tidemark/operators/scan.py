@@ -14,6 +14,9 @@ two phases:
    chunk totals per key to get each chunk's *offset* (everything before it),
    and join the offsets back on ``(key, chunk)``.
 
+Chunks hold about a million rows, so their number grows with the data and a task's
+work does not.
+
 The large side is shuffled once, by ``(key, chunk)``: the chunk totals are
 read from the windowed rows, both branches share that one exchange, the join
 reuses its partitioning, and only the small chunk table moves again.  Aggregates must be
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK = "_chunk"
+ROWS_PER_CHUNK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -80,14 +84,26 @@ def range_chunk(df: DataFrame, column: str, chunks: int | None = None) -> Column
 
     The boundaries are approximate quantiles (one small aggregation job), so
     outlying values - a reading stamped hours off - do not squeeze the bulk
-    of the data into a few chunks.  A value's chunk is the number of
-    boundaries at or below it; null values fall in chunk 0.
+    of the data into a few chunks.  Ranges of more than ``ROWS_PER_CHUNK`` rows are cut
+    further, evenly by value, so the list of boundaries stays short; the outermost
+    values have narrow ranges of their own.  Null values fall in chunk 0.
     """
     chunks = chunks or default_chunks(df)
-    qs = [i / chunks for i in range(1, chunks)]
-    bounds = df.agg(F.percentile_approx(column, qs, 10 * chunks)).first()[0] if qs else []
-    bounds = sorted(set(b for b in (bounds or []) if b is not None))
-    return _count_at_or_below(F.col(column), bounds)
+    tail = 1 / (50 * chunks)
+    qs = [tail, *[i / chunks for i in range(1, chunks)], 1 - tail] if chunks > 1 else []
+    found = df.agg(F.count(column), F.min(column), F.max(column),
+                   *[F.percentile_approx(column, qs, 100 * chunks)] * bool(qs)).first()
+    rows, low, high = found[:3]
+    bounds = sorted(set(found[3] or [])) if qs else []
+    parts = -(-rows // (chunks * ROWS_PER_CHUNK))
+    place = _count_at_or_below(F.col(column), bounds)
+    if parts <= 1 or not isinstance(df.schema[column].dataType, T.NumericType):
+        return place
+    edges = F.array(*[F.lit(b) for b in [low, *bounds, high + 1]])
+    start, end = F.get(edges, place.cast("int")), F.get(edges, place.cast("int") + 1)
+    inner = F.floor((F.col(column) - start) * F.lit(parts) / F.greatest(end - start, F.lit(1)))
+    return F.coalesce(place * parts + F.greatest(F.lit(0), F.least(inner, F.lit(parts - 1))), F.lit(0)) \
+        .cast("bigint")
 
 
 def _count_at_or_below(v: Column, bounds: list) -> Column:
@@ -141,7 +157,7 @@ def _chunked(df: DataFrame, by: list[str], chunk: Column | str,
 
 def ordered_scan(df: DataFrame, by: list[str], order: list[str | Column],
                  chunk: Column | str, aggs: dict[str, Agg], inclusive: bool = True,
-                 dedupe_on: list[str] | None = None) -> DataFrame:
+                 dedupe_on: list[str] | None = None, coarse: Column | None = None) -> DataFrame:
     """Add one column per ``aggs`` entry: the aggregate over the rows of the
     same ``by`` key that come before this row in ``order`` (and the row itself
     when ``inclusive``).
@@ -151,6 +167,9 @@ def ordered_scan(df: DataFrame, by: list[str], order: list[str | Column],
     must not be null.  ``dedupe_on`` drops redelivered
     copies in the same shuffle (copies share key and chunk).  A row with no
     earlier rows gets null for an exclusive scan.
+
+    Where chunks are many, ``coarse``, a function of the column ``chunk`` that rises
+    with it, groups them, so that no task receives all chunk totals of a key.
     """
     x, pk, name = _chunked(df, by, chunk, dedupe_on)
     w_local = _window(pk).orderBy(*order)
@@ -167,9 +186,14 @@ def ordered_scan(df: DataFrame, by: list[str], order: list[str | Column],
     last = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
     totals = local.groupBy(*pk).agg(*[F.max_by(F.col(f"_li_{n}"), last).alias(f"_t_{n}")
                                       for n in aggs])
-    w_prev = _window(by).orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*pk, *[_AGG_FN[a.kind](F.col(f"_t_{n}")).over(w_prev)
-                                   .alias(f"_o_{n}") for n, a in aggs.items()])
+    if coarse is None:
+        w_prev = _window(by).orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(*pk, *[_AGG_FN[a.kind](F.col(f"_t_{n}")).over(w_prev)
+                                       .alias(f"_o_{n}") for n, a in aggs.items()])
+    else:
+        offsets = ordered_scan(totals.withColumnRenamed(name, "chunk"), by, ["chunk"], coarse,
+                               {f"_o_{n}": Agg(a.kind, F.col(f"_t_{n}")) for n, a in aggs.items()},
+                               inclusive=False).withColumnRenamed("chunk", name)
     joined = local.join(offsets, on=pk, how="inner")
     tag = "_li_" if inclusive else "_le_"
     return joined.select(

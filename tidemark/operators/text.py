@@ -10,6 +10,7 @@ from tidemark.operators.scan import ordered_scan, running_count
 
 # Lines per chunk of a file when a running count is split for parallelism.
 LINES_PER_CHUNK = 64
+CHUNKS_PER_GROUP = 1024
 
 
 def tokenize(df: DataFrame, delimiter: str = ",", line: str = "line") -> DataFrame:
@@ -34,9 +35,11 @@ def running_word_count(tokens: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK
     """For every token in stream order (``file``, ``line_no``, ``pos``), the
     number of occurrences of its word so far, this one included.
 
-    A frequent word is split into chunks of consecutive lines of a file, so
-    its count is computed in parallel (see :mod:`tidemark.operators.scan`).
+    A frequent word is split into chunks of consecutive lines of a file, and the
+    chunks into groups, so its count is computed in parallel however often it occurs
+    (see :mod:`tidemark.operators.scan`).
     """
-    chunk = F.struct(F.col("file"), F.expr(f"line_no div {lines_per_chunk}"))
+    chunk = F.struct(F.col("file"), F.expr(f"line_no div {lines_per_chunk}").alias("part"))
+    group = F.struct(F.col("chunk.file"), F.expr(f"chunk.part div {CHUNKS_PER_GROUP}"))
     return ordered_scan(tokens, ["word"], ["file", "line_no", "pos"], chunk,
-                        {"count": running_count()})
+                        {"count": running_count()}, coarse=group)

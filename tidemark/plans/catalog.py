@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "control_lookup": sensors.control_lookup,
     "delayed_emit": sensors.delayed_emit,
     "sensor_outages": sensors.sensor_outages,
+    "level_alarms": sensors.level_alarms,
     "approx_vc_quantiles": sensors.approx_vc_quantiles,
     # raw sensor lines
     "parse_sensor_lines": lines.parse_sensor_lines,

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import bucket_start, event_time
 from tidemark.operators import event_time as et
 from tidemark.operators import records, running, timers, windows
+from tidemark.operators.alarms import threshold_alarms
 from tidemark.operators.lookup import label_by_latest_control
+from tidemark.operators.scan import range_chunk
 from tidemark.sources.tables import distinct_records, read_table
 
 MARKER_ID = "wm-marker"
@@ -280,3 +282,14 @@ def sensor_outages(spark: SparkSession, root: str, silence_ms: int = 600_000) ->
     end = F.coalesce("silent_until", F.lit(feed_end).cast("bigint"))
     return slots.select("id", "silent_from", until.alias("silent_until")) \
         .withColumn("silent_ms", end - F.col("silent_from")).where(F.col("silent_ms") > silence_ms)
+
+
+def level_alarms(spark: SparkSession, root: str, raise_at: int = 80, clear_below: int = 60) -> DataFrame:
+    """Each sensor's high-water alarms, from the reading that raised one to the one that cleared it.
+
+    Faults and spikes, values outside 0 to 99, are skipped."""
+    raw = _readings(spark, root, "seq", "id", "ts", "vc").where(F.col("vc").between(0, 99))
+    found = threshold_alarms(distinct_records(raw, "sensor_readings"), "id", ["ts", "seq"], "vc",
+                             raise_at, clear_below, range_chunk(raw, "ts"))
+    return found.select("id", F.col("raised.seq").alias("raised_seq"), F.col("raised.ts").alias("raised_at"),
+                        F.col("cleared.ts").alias("cleared_at"), F.col("peak").alias("peak_vc"), "readings")
