@@ -284,7 +284,7 @@ def control_lookup_stream(spark: SparkSession, landing: str, controls_path: str,
                           trigger: dict | None = None) -> list[StreamingQuery]:
     """Label landed readings by the control in force at their time.  Every
     micro-batch re-reads the control table, so new controls apply from the
-    next batch, and joins it as in the batch lookup (broadcast when small)."""
+    next batch, and looks them up as in the batch job."""
     from tidemark.operators.lookup import label_by_latest_control
     from tidemark.sources.tables import CONTROL_EVENTS
 
