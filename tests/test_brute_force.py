@@ -36,13 +36,6 @@ def test_periodic_view_report(spark, folder):
     assert got == brute.periodic_report(_folder(folder))
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_periodic_view_report_by_pointer_jumping(spark, folder):
-    """Every run resolved by pointer jumping instead of the per-run fold."""
-    got = rows_of_spark(clicks.periodic_view_report(spark, _folder(folder), long_run=0))
-    assert got == brute.periodic_report(_folder(folder))
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_kafka_text_source(spark, folder):
     df = bus.kafka_text_source(spark, _folder(folder))

@@ -6,6 +6,7 @@ negative times and keys that dominate the input.
 
 from __future__ import annotations
 
+import random
 import datetime
 
 import pandas as pd
@@ -352,17 +353,19 @@ def _reports_by_fold(ts_by_user: dict[str, list[int]], interval: int) -> list[tu
     return sorted(out)
 
 
-def test_periodic_report_steady_crawler(spark):
-    """A user viewing every 600 ms never pauses for the 1 s interval: one long
-    run whose report chains from neighbouring views never merge."""
-    ts = {"crawler": [600 * i for i in range(300)], "person": [0, 500, 5000, 5400, 9000]}
+@pytest.mark.parametrize("width", [1, 100, 1000, 1001, 7000, 10**6])
+def test_periodic_reports_under_any_chunking(spark, width):
+    """A crawler that views every 600 ms never pauses for the 1 s interval, so chains of
+    reports that begin at neighbouring views never merge."""
+    rng = random.Random(width)
+    ts = {"crawler": [600 * i for i in range(300)], "person": [0, 500, 5000, 5400, 9000],
+          "busy": [rng.randrange(-20_000, 20_000) for _ in range(500)], "once": [7], "twice": [7, 7]}
     rows = [(i, u, t) for i, (u, t) in enumerate((u, t) for u, v in ts.items() for t in v)]
     views = spark.createDataFrame(rows, "seq long, username string, ts long")
     want = _reports_by_fold(ts, 1000)
-    for long_run in (10**9, 10):  # folded per run, then by pointer jumping
-        got = sorted((r.username, r.report_at, r.views)
-                     for r in timers.periodic_report(views, 1000, long_run).collect())
-        assert got == want
+    got = sorted((r.username, r.report_at, r.views)
+                 for r in timers.periodic_report(views, 1000, F.floor(F.col("ts") / width)).collect())
+    assert got == want
 
 
 def test_quarantine_and_valid_buys_make_up_the_topic(spark, small_dir):

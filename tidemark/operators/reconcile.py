@@ -21,7 +21,7 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import (Agg, ordered_neighbors, ordered_scan,
@@ -33,19 +33,21 @@ THIRD_PARTY = "third-party"
 
 
 def reconcile(events: DataFrame, timeout_ms: int = 5_000, key: str = "order_id",
-              channel: str = "channel", first: str = APP) -> DataFrame:
+              channel: str = "channel", first: str = APP, chunk: Column | None = None) -> DataFrame:
     """Outcomes of reconciling ``events`` (``seq``, key, channel, ``ts``;
     distinct, key non-null).
 
     One row per outcome: key, ``status`` (``matched``,
     ``third_party_missing``, ``app_missing``), ``app_seq``, ``app_ts``,
     ``third_party_seq``, ``third_party_ts`` and ``decided_at`` (the later
-    time of a match, or the pending time plus the timeout on expiry).
+    time of a match, or the pending time plus the timeout on expiry).  ``chunk`` rises
+    with ``ts``; without it, an extra pass over the events finds one.
     """
     order = ["ts", "seq"]
     # One chunk column for all three scans, so they share one partitioning
     # and the events are shuffled once.
-    events = events.withColumn("_rc", F.coalesce(range_chunk(events, "ts"), F.lit(0).cast("bigint")))
+    events = events.withColumn("_rc", F.coalesce(range_chunk(events, "ts") if chunk is None else chunk,
+                                                      F.lit(0).cast("bigint")))
     nb = ordered_neighbors(events, [key], order, "_rc", [channel, "ts", "seq"])
     can_match = (F.col("prev").isNotNull()
                  & (F.col(f"prev.{channel}") != F.col(channel))

@@ -7,17 +7,17 @@ same rows for a stored table, where every timer eventually fires.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Agg, ordered_neighbors, ordered_scan, range_chunk, running_count
-from tidemark.session import materialize
+from tidemark.operators.scan import range_chunk
 
-# The per-run fold is shipped to Python workers by value, so executors need
+# Functions over batches of views are shipped to Python workers by value, so executors need
 # numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -37,156 +37,128 @@ def delayed_emit(records: DataFrame, key: str, at: str, delay_seconds: int) -> D
     return arrivals.unionByName(follow)
 
 
-def _fold_runs(pdf: pd.DataFrame, interval_ms: int) -> pd.DataFrame:
-    """Reports of complete runs; ``pdf`` is sorted by run, then time.
+# --- periodic view report -----------------------------------------------------------------------
 
-    Within a run a view with nothing pending schedules a report at
-    ``ts + interval``, and the first view after that deadline schedules the
-    next one; a binary search jumps from deadline to deadline.  ``before`` is
-    the number of the user's views earlier than the run.
-    """
-    ts = pdf["ts"].to_numpy(dtype=np.int64)
-    before = pdf["before"].to_numpy(dtype=np.int64)
-    users = pdf["username"].to_numpy(dtype=object)
-    bounds = np.flatnonzero(np.r_[True, _run_changes(pdf), True])
-    out_user, out_at, out_views = [], [], []
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        seg = ts[a:b]
-        i = 0
-        while i < b - a:
-            d = int(seg[i]) + interval_ms
-            j = int(np.searchsorted(seg, d, side="right"))
-            out_user.append(users[a])
-            out_at.append(d)
-            out_views.append(int(before[a]) + j)
-            i = j
-    return pd.DataFrame({"username": pd.Series(out_user, dtype=object),
-                         "report_at": np.array(out_at, dtype=np.int64),
-                         "views": np.array(out_views, dtype=np.int64)})
-
-
-def _run_changes(pdf: pd.DataFrame) -> np.ndarray:
-    """For each row after the first: does it start a different run?"""
-    change = np.zeros(max(len(pdf) - 1, 0), dtype=bool)
-    for c in ("username", "run_ts", "run_seq"):
-        v = pdf[c].to_numpy()
-        change |= v[1:] != v[:-1]
-    return change
-
-
-def _report_partition(batches, interval_ms: int):
-    """Fold the sorted runs of one partition, carrying a run that straddles
-    two Arrow batches over to the next batch."""
-    carry = None
-    for batch in batches:
-        pdf = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
-        if pdf.empty:
-            continue
-        starts = np.flatnonzero(np.r_[True, _run_changes(pdf)])
-        cut = int(starts[-1])
-        carry = pdf.iloc[cut:]
-        done = pdf.iloc[:cut]
-        if not done.empty:
-            yield _fold_runs(done, interval_ms)
-    if carry is not None and not carry.empty:
-        yield _fold_runs(carry, interval_ms)
-
-
-# Runs with more views than this are resolved by pointer jumping instead of
-# being folded by one task.
-LONG_RUN = 200_000
-
-
-def _long_run_reports(long_runs: DataFrame, user_views: DataFrame,
-                      interval_ms: int) -> DataFrame:
-    """Reports of long runs, found without folding a run in one task.
-
-    ``long_runs``: ``username, pos, ts, run, first`` for every view of a long
-    run (``pos``: the view's 0-based place among the user's views in time
-    order; ``first``: it opens its run).  ``user_views``: ``username, pos, ts``
-    for all views of those users.
-
-    A view's deadline is ``ts + interval``; counting the user's views at or
-    before it (an ordered scan over views and deadlines merged) gives both
-    the report's view count and the place of the first view after the
-    deadline - the view that opens the next report if this one opened a
-    report.  These "next" pointers are doubled ``log2(run length)`` times,
-    then walked back down from each run's first view, which marks exactly
-    the views that open reports.  Every join is keyed by ``(username, pos)``,
-    so a hot user is spread over all tasks; each level is written out.
-    """
-    views = user_views.select("username", "pos", F.col("ts").alias("t"), F.lit(0).alias("_kind"))
-    probes = long_runs.select("username", "pos", (F.col("ts") + interval_ms).alias("t"),
-                              F.lit(1).alias("_kind"))
-    merged = views.unionByName(probes)
-    counted = ordered_scan(merged, ["username"], ["t", "_kind", "pos"], range_chunk(merged, "t"),
-                           {"_views": running_count(F.col("_kind") == 0)})
-    at_deadline = materialize(counted.where(F.col("_kind") == 1).select(
-        "username", "pos", F.col("t").alias("report_at"), F.col("_views").alias("views")))
-    run_end = long_runs.groupBy("username", "run").agg(F.max("pos").alias("_last"))
-    nxt = (at_deadline.join(long_runs.select("username", "pos", "run"), ["username", "pos"])
-           .join(run_end, ["username", "run"])
-           .select("username", "pos",
-                   F.when(F.col("views") <= F.col("_last"), F.col("views")).alias("j")))
-    levels = [materialize(nxt)]
-    while levels[-1].where(F.col("j").isNotNull()).limit(1).count() > 0:
-        a, b = levels[-1].alias("a"), levels[-1].alias("b")
-        doubled = a.join(b, (F.col("a.username") == F.col("b.username"))
-                         & (F.col("a.j") == F.col("b.pos")), "left").select(
-            F.col("a.username").alias("username"), F.col("a.pos").alias("pos"),
-            F.col("b.j").alias("j"))
-        levels.append(materialize(doubled))
-    starts = long_runs.where(F.col("first")).select("username", "pos")
-    for level in reversed(levels):
-        jumped = (starts.join(level, ["username", "pos"]).where(F.col("j").isNotNull())
-                  .select("username", F.col("j").alias("pos")))
-        starts = materialize(starts.unionByName(jumped).distinct())
-    return starts.join(at_deadline, ["username", "pos"]).select("username", "report_at", "views")
-
-
-def periodic_report(views: DataFrame, interval_ms: int, long_run: int = LONG_RUN) -> DataFrame:
+NONE = -(1 << 63)       # no report is pending
+PARTS = "username string, chunk long, n long, upto array<long>, ends array<long>"
+STARTS = "username string, chunk long, before long, skip long, carried long, final long"
+REPORTS = "username string, report_at long, views long"
+
+
+def periodic_report(views: DataFrame, interval_ms: int, chunk: Column | None = None) -> DataFrame:
     """Per user, cumulative view counts at report deadlines.
 
     ``views``: distinct ``(seq, username, ts)`` with non-null user and time.
-    A deadline is ``interval_ms`` after a view that found no report pending;
-    at the deadline the report counts all of the user's views with
-    ``ts <= deadline``.  Views more than ``interval_ms`` after the previous
-    view of the user always start a fresh chain, so each user's timeline is
-    cut at those gaps into independent runs (found with parallel neighbour
-    and prefix scans) and only a run is folded in one task, with binary
-    search from deadline to deadline.  Runs longer than ``long_run`` views
-    (a user who never pauses) are resolved by pointer jumping instead, so no
-    task holds such a run whole.
+    A view that finds no report pending schedules one ``interval_ms`` later, which
+    counts all of the user's views with ``ts <= deadline``.
+
+    Whether a view schedules a report depends on all before it.  Each user's views are
+    cut into chunks of time (``chunk`` must rise with ``ts``), and a chunk is first
+    described by what it does to a deadline pending at its start: which one is pending at
+    its end.  A deadline reaches only ``interval_ms`` into a chunk, so this is a short
+    list.  The descriptions are then followed from chunk to chunk, and with the
+    deadline at its start known, each chunk gives its reports by itself.
     """
-    order = ["ts", "seq"]
-    nb = ordered_neighbors(views, ["username"], order, range_chunk(views, "ts"), ["ts"])
-    starts_run = F.col("prev").isNull() | (F.col("ts") - F.col("prev.ts") > interval_ms)
-    nb = materialize(nb.withColumn("_start", F.when(starts_run, F.struct("ts", "seq"))))
-    runs = ordered_scan(nb, ["username"], order, range_chunk(views, "ts"),
-                        {"_pos": running_count(), "_run": Agg("max", F.col("_start"))})
-    grouped = materialize(runs.select(
-        "username", "ts", "seq", (F.col("_pos") - 1).alias("before"),
-        F.col("_run.ts").alias("run_ts"), F.col("_run.seq").alias("run_seq")))
-    run_keys = ["username", "run_ts", "run_seq"]
-    long_keys = (grouped.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") > long_run).select(*run_keys))
-    has_long = long_keys.limit(1).count() > 0
-    short = grouped.join(long_keys, run_keys, "left_anti") if has_long else grouped
-    # Runs are hashed to tasks whole and sorted, then folded in one Arrow
-    # pass per task instead of one Python call per run.
-    ordered = (short.repartition("username", "run_ts")
-               .sortWithinPartitions("username", "run_ts", "run_seq", "ts", "seq"))
-    folded = ordered.select("username", "ts", "before", "run_ts", "run_seq").mapInPandas(
-        lambda it: _report_partition(it, interval_ms),
-        schema="username string, report_at bigint, views bigint")
-    if not has_long:
-        return folded
-    long_runs = grouped.join(long_keys, run_keys, "left_semi")
-    long_runs = long_runs.select(
-        "username", F.col("before").alias("pos"), "ts",
-        F.struct("run_ts", "run_seq").alias("run"),
-        ((F.col("ts") == F.col("run_ts")) & (F.col("seq") == F.col("run_seq"))).alias("first"))
-    users = long_runs.select("username").distinct()
-    user_views = grouped.join(users, "username", "left_semi").select(
-        "username", F.col("before").alias("pos"), "ts")
-    return folded.unionByName(_long_run_reports(long_runs, user_views, interval_ms))
+    chunk = range_chunk(views, "ts") if chunk is None else chunk
+    keys = ["username", "chunk"]
+    placed = views.select("username", chunk.cast("long").alias("chunk"), "ts").repartition(*keys)
+    starts = placed.sortWithinPartitions(*keys, "ts") \
+        .mapInPandas(lambda it: (_describe(x, interval_ms) for x in _whole_groups(it, keys)), PARTS) \
+        .repartition("username").sortWithinPartitions(*keys).mapInPandas(_follow, STARTS)
+    return placed.join(starts, keys).sortWithinPartitions(*keys, "ts") \
+        .mapInPandas(lambda it: (_reports(x, interval_ms) for x in _whole_groups(it, keys)), REPORTS)
+
+
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The same sorted rows, cut so that no group of ``keys`` is split."""
+    kept = None
+    for batch in batches:
+        rows = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+        if len(rows):
+            cut = _group_starts(rows, keys)[-1]
+            kept = rows.iloc[cut:]
+            if cut:
+                yield rows.iloc[:cut]
+    if kept is not None:
+        yield kept
+
+
+def _group_starts(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    new = np.zeros(len(rows), bool)
+    new[:1] = True
+    for key in keys:
+        values = rows[key].to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
+def _next_reports(rows: pd.DataFrame, interval_ms: int) -> tuple[np.ndarray, ...]:
+    """Times, the start and end of each group, and for each view the first one after
+    its deadline (the end of its group, if there is none)."""
+    ts = rows["ts"].to_numpy(np.int64)
+    first = _group_starts(rows, ["username", "chunk"])
+    end = np.append(first[1:], len(rows))
+    after = np.concatenate([a + np.searchsorted(ts[a:b], ts[a:b] + interval_ms, side="right")
+                            for a, b in zip(first, end)])
+    return ts, first, end, after
+
+
+def _describe(rows: pd.DataFrame, interval_ms: int) -> pd.DataFrame:
+    """For each chunk: if the first view after the pending deadline is the one at
+    ``upto[i]``, then ``ends[i]`` is pending when the chunk ends."""
+    ts, first, end, after = _next_reports(rows, interval_ms)
+    counts = np.minimum(after[first] + 1, end) - first
+    group = np.repeat(np.arange(len(first)), counts)
+    origin = np.arange(len(group)) - np.repeat(np.cumsum(counts) - counts, counts) + first[group]
+    last, moving = origin.copy(), np.arange(len(origin))
+    while len(moving):
+        following = after[last[moving]]
+        inside = following < end[group[moving]]
+        moving = moving[inside]
+        last[moving] = following[inside]
+    cuts = np.cumsum(counts)[:-1]
+    return pd.DataFrame({
+        "username": rows["username"].to_numpy()[first], "chunk": rows["chunk"].to_numpy()[first], "n": end - first,
+        "upto": np.split(ts[origin], cuts), "ends": np.split(ts[last] + interval_ms, cuts)})
+
+
+def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What each chunk starts with: the number of the user's views ``before`` it, how many
+    views to ``skip`` because they belong to the pending report, that report's deadline if
+    it is ``carried`` into this chunk and ends there, and the one left at the user's end."""
+    columns = [c.split()[0] for c in STARTS.split(", ")]
+    held, before, pending = None, 0, NONE
+    for batch in batches:
+        out = []
+        for user, chunk, n, upto, ends in batch.itertuples(index=False):
+            if held and held[0] != user:
+                held[5], before, pending = pending, 0, NONE
+            if held:
+                out.append(held)
+            skip = int(np.searchsorted(upto, pending, side="right")) if pending != NONE else 0
+            held = [user, chunk, before, skip, NONE, NONE]
+            if skip < len(upto):
+                held[4], pending = pending, int(ends[skip])
+            before += n
+        yield pd.DataFrame(out, columns=columns)
+    if held:
+        held[5] = pending
+        yield pd.DataFrame([held], columns=columns)
+
+
+def _reports(rows: pd.DataFrame, interval_ms: int) -> pd.DataFrame:
+    ts, first, end, after = _next_reports(rows, interval_ms)
+    users = rows["username"].to_numpy()
+    before, skip, carried, final = (rows[c].to_numpy(np.int64)[first] for c in ("before", "skip", "carried", "final"))
+    found = [(first[there], at[there], (before + more)[there])
+             for at, more in ((carried, skip), (final, end - first)) for there in [at != NONE]]
+    group = np.flatnonzero(first + skip < end)
+    opener = (first + skip)[group]
+    while len(group):
+        following = after[opener]
+        inside = following < end[group]          # others are carried into the next chunk
+        group, opener, following = group[inside], opener[inside], following[inside]
+        found.append((opener, ts[opener] + interval_ms, before[group] + following - first[group]))
+        opener = following
+    at, deadlines, views = (np.concatenate(x) for x in zip(*found))
+    return pd.DataFrame({"username": users[at], "report_at": deadlines, "views": views})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import reconcile
+from tidemark.operators.scan import range_chunk
 from tidemark.sources.tables import distinct_records, read_table
 
 TIMEOUT_MS = 5_000
@@ -20,7 +21,8 @@ def reconcile_payments(spark: SparkSession, root: str,
                        timeout_ms: int = TIMEOUT_MS) -> DataFrame:
     """Matched app/third-party confirmations per order, and confirmations
     whose partner did not arrive within the timeout."""
-    return reconcile.reconcile(_payments(spark, root), timeout_ms)
+    return reconcile.reconcile(_payments(spark, root), timeout_ms,
+                               chunk=range_chunk(read_table(spark, root, "payment_events"), "ts"))
 
 
 def reconciliation_summary(spark: SparkSession, root: str,
