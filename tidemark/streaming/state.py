@@ -98,27 +98,31 @@ class PeriodicReport(StatefulProcessor):
         self.slots = handle.getMapState(
             "slots", "slot bigint", "views binary, begins bigint, ends bigint")
 
-    def _stored(self, slot: int) -> tuple:
-        return self.slots.getValue((slot,)) if self.slots.containsKey((slot,)) else (b"", -1, -1)
+    def _stored(self, slot: int, known: dict[int, tuple]) -> tuple:
+        """The slot as ``known`` in this call, or else from the state store."""
+        if slot not in known:
+            known[slot] = self.slots.getValue((slot,)) or (b"", -1, -1)
+        return known[slot]
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
                         timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         new = np.concatenate([pdf[["ts", "seq"]].to_numpy(np.int64) for pdf in rows])
         slot_of = new[:, 0] // self.slot_ms
-        waiting = sorted(set(slot_of.tolist()))
+        waiting, known = sorted(set(slot_of.tolist())), {}
         while waiting:
             slot = waiting.pop(0)
-            old, began, ended = self._stored(slot)
+            old, began, ended = self._stored(slot, known)
             stored = np.frombuffer(old, np.int64).reshape(-1, 2)
             views = np.unique(np.concatenate([stored, new[slot_of == slot]]), axis=0)
-            begins = self._stored(slot - 1)[2]
+            begins = self._stored(slot - 1, known)[2]
             if len(views) == len(stored) and begins == began:
                 continue
             reports, ends = self._reports(views[:, 0], begins), -1
             if reports[-1][0] >= (slot + 1) * self.slot_ms:
                 ends = reports[-1][0]
-            self.slots.updateValue((slot,), (views.tobytes(), begins, ends))
-            if ends != ended and slot + 1 not in waiting[:1] and self.slots.containsKey((slot + 1,)):
+            known[slot] = (views.tobytes(), begins, ends)
+            self.slots.updateValue((slot,), known[slot])
+            if ends != ended and slot + 1 not in waiting[:1] and self._stored(slot + 1, known)[0]:
                 waiting.insert(0, slot + 1)
             yield pd.DataFrame(reports, columns=["report_at", "views"]).assign(
                 username=key[0], slot=slot, reached=new[:, 0].max())[
