@@ -15,7 +15,8 @@ from tidemark.streaming.jobs import STREAM_JOBS
 
 @pytest.mark.parametrize("job, table", [
     ("window_top_n", "page_views"), ("late_drop_count", "sensor_lines"),
-    ("reconcile_payments", "payment_events"), ("periodic_view_report", "page_views")])
+    ("reconcile_payments", "payment_events"), ("periodic_view_report", "page_views"),
+    ("marker_closed_windows", "sensor_readings")])
 def test_job_resumes_and_equals_batch(spark, small_dir, tmp_path, job, table):
     rows = read_table(spark, small_dir, table)
     middle = rows.approxQuantile("seq", [0.5], 0.01)[0]
@@ -44,6 +45,15 @@ def test_job_of_two_streams_resumes_and_equals_sql(spark, small_dir, tmp_path, j
     assert rows_of_spark(final.select(columns)) == want and want
 
 
+def test_mean_levels_resume_and_equal_sql(spark, small_dir, tmp_path):
+    rows = read_table(spark, small_dir, "sensor_readings")
+    for part in (F.col("seq") <= 500, F.col("seq") > 480):
+        rows.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        STREAM_JOBS["hourly_mean_levels"](spark, str(tmp_path / "landing"), str(tmp_path / "output"), ended=1)
+    columns, want = rows_of_duck(duck(small_dir), reference_sql("hourly_mean_levels"))
+    assert rows_of_spark(spark.read.parquet(str(tmp_path / "output/final")).select(columns)) == want and want
+
+
 @pytest.mark.parametrize("job", ["running_aggregate_stream", "count_flush_stream"])
 def test_keyed_state_follows_deduplication(spark, small_dir, tmp_path, job):
     rows = read_table(spark, small_dir, "sensor_readings").where("seq % 5 = 0")

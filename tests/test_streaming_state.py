@@ -10,7 +10,7 @@ import time
 
 from tidemark.sources.tables import KAFKA_RECORDS, PAGE_VIEWS
 from tidemark.streaming import closing, state, tables
-from tidemark.streaming.ingest import read_landing
+from tidemark.streaming.ingest import read_landing, run_to_end
 from tidemark.streaming.windows import event_time_counts_stream
 
 T0 = datetime.datetime(2024, 6, 3, 0, 0, 0)
@@ -44,15 +44,41 @@ def test_windows_close_once_and_leave_out_late_views(spark, tmp_path):
     urls = ["/a", "/a", "/b", "/c", "/b", "/c", "/b", "/a"]
     rows = [(i, "u", u, t, T0) for i, u, t in zip(seqs, urls, times)]
     views = read_landing(spark, _land(spark, rows, PAGE_VIEWS, files=3), PAGE_VIEWS, 1)
-    best, out = closing.best_urls(2), str(tmp_path / "out")
-    for q in closing.count_closing_windows(views, out, str(tmp_path / "ck"), "url", 10_000, 5_000,
-                                           finish=best):
-        q.awaitTermination()
+    job, out = closing.counting("url", 10_000, 5_000, finish=closing.best_urls(2)), str(tmp_path / "out")
+    run_to_end(closing.close_windows(views, job, out, str(tmp_path / "ck")))
     closed = [tuple(r) for r in closing.read_closed_windows(spark, out).collect()]
     assert sorted(closed) == [(-5000, 5000, 1, "/a", 2), (-5000, 5000, 2, "/b", 1),
                               (0, 10000, 1, "/a", 2), (0, 10000, 2, "/b", 2)]
-    every = closing.read_closed_windows(spark, out, ended=True, finish=best).collect()
-    assert len(every) == len(closed) + 3
+    assert closing.read_closed_windows(spark, out, job).count() == len(closed) + 3
+    assert [(r.seq, r.window_end) for r in closing.read_late_records(spark, out).collect()] == [(4, 5000)]
+
+
+def test_a_record_that_lands_after_higher_numbers_counts(spark, tmp_path):
+    rows = [[(8, 1000), (11, 1200)], [(9, 1100), (8, 1000)], [(12, 1300), (9, 1100), (11, 1200)]]
+    out = str(tmp_path / "out")
+    for i, part in enumerate(rows):          # a new start for each file
+        spark.createDataFrame([(s, "u", "/a", t, None) for s, t in part], PAGE_VIEWS).coalesce(1) \
+            .write.parquet(str(tmp_path / f"in/{i}"))
+        views = read_landing(spark, str(tmp_path / "in"), PAGE_VIEWS)
+        job = closing.counting("url", 10_000)
+        run_to_end(closing.close_windows(views, job, out, str(tmp_path / "ck")))
+    assert [r["count"] for r in closing.read_closed_windows(spark, out, job).collect()] == [4]
+
+
+def test_only_markers_close_hours(spark, tmp_path):
+    hour = 3_600_000
+    rows = [[(0, "s", 0, 10), (1, "s", hour // 4, 30), (2, "s", hour // 2, None), (3, "s", 5 * hour, 50)],
+            [(4, "tick", hour - 1, 0), (5, "s", 3 * hour // 4, 70), (6, "tick", hour + 1, 0), (7, "s", 5, 99)],
+            [(8, "s", hour + 5, -1), (9, "tick", 2 * hour + 1, 0), (9, "tick", 2 * hour + 1, 0)]]
+    out, seen = str(tmp_path / "out"), []
+    for i, part in enumerate(rows):
+        spark.createDataFrame(part, "seq long, id string, ts long, vc int").coalesce(1) \
+            .write.parquet(str(tmp_path / f"in/{i}"))
+        readings = read_landing(spark, str(tmp_path / "in"), "seq long, id string, ts long, vc int")
+        run_to_end(closing.close_windows(readings, closing.mean_levels("tick"), out, str(tmp_path / "ck")))
+        seen.append([tuple(r) for r in closing.read_closed_windows(spark, out).collect()])
+    assert seen == [[], [("s", 0, 3, 10 / 4 + 30 / 2 + 70 / 4)], [("s", 0, 3, 35.0)]]
+    assert [r.seq for r in closing.read_late_records(spark, out).collect()] == [7]
 
 
 def test_event_time_counts_stream_drops_late(spark):
@@ -163,7 +189,6 @@ def test_control_lookup_stream(spark):
                           CONTROL_EVENTS).write.parquet(f"{w}/controls")
     rows = [(10 + i, "s", t, 1, T0) for i, t in enumerate([5, 10, 25, 35, 30])]
     landing = _land(spark, rows, SENSOR_READINGS, files=2)
-    from tidemark.streaming.ingest import run_to_end
     run_to_end(tables.control_lookup_stream(spark, landing, f"{w}/controls", f"{w}/out",
                                             f"{w}/ck"))
     got = {r.seq: (r.control_seq, r.label) for r in spark.read.parquet(f"{w}/out").collect()}

@@ -83,26 +83,40 @@ def _final(rows, output: str) -> None:
     rows.write.mode("overwrite").parquet(f"{output}/final")
 
 
-def _count_windows(records_, output: str, ended: int, finish=lambda counts: counts, **kw) -> None:
-    """Closed windows go to ``output/closed``; once the input has ``ended``, all
-    of them go to ``output/final``."""
-    ingest.run_to_end(closing.count_closing_windows(records_, output, f"{output}/_checkpoint",
-                                                    finish=finish, **kw))
+def _windows(records_, job: closing.WindowJob, output: str, ended: int, markers_close: bool = False) -> None:
+    """Closed windows go to ``output/closed``.  Once the input has ``ended``, all of them
+    go to ``output/final``, also those still open, unless only markers close windows."""
+    ingest.run_to_end(closing.close_windows(records_, job, output, f"{output}/_checkpoint"))
     if ended:
-        _final(closing.read_closed_windows(records_.sparkSession, output, True, finish), output)
+        _final(closing.read_closed_windows(records_.sparkSession, output, None if markers_close else job), output)
 
 
 def _top_n_stream(spark: SparkSession, landing: str, output: str, n: int = 2, ended: int = 0,
                   files_per_batch: int = 2) -> None:
     views = ingest.read_landing(spark, landing, PAGE_VIEWS, files_per_batch).dropna(subset=["url", "ts"])
-    _count_windows(views, output, ended, closing.best_urls(n), key="url", size_ms=10_000, slide_ms=5_000)
+    _windows(views.select("seq", "ts", "url"), closing.counting("url", 10_000, 5_000, finish=closing.best_urls(n)),
+             output, ended)
 
 
 def _late_drop_stream(spark: SparkSession, landing: str, output: str, delay_ms: int = 2_000,
                       ended: int = 0, files_per_batch: int = 2) -> None:
     lines = ingest.read_landing(spark, landing, SENSOR_LINES, files_per_batch)
     valid = records.parse_delimited_reading(lines).where(F.col("valid"))
-    _count_windows(valid, output, ended, key="id", size_ms=5_000, delay_ms=delay_ms)
+    _windows(valid.select("seq", "ts", "id"), closing.counting("id", 5_000, delay_ms=delay_ms), output, ended)
+
+
+def _marker_stream(spark: SparkSession, landing: str, output: str, marker: str = "wm-marker",
+                   ended: int = 0, files_per_batch: int = 2) -> None:
+    readings = ingest.read_landing(spark, landing, SENSOR_READINGS, files_per_batch).select("seq", "ts", "id")
+    is_marker = F.col("id") == marker
+    _windows(readings, closing.counting("id", 5_000, clock=F.when(is_marker, F.col("ts")), counted=~is_marker),
+             output, ended, markers_close=True)
+
+
+def _level_stream(spark: SparkSession, landing: str, output: str, marker: str = "wm-marker",
+                  ended: int = 0, files_per_batch: int = 2) -> None:
+    readings = ingest.read_landing(spark, landing, SENSOR_READINGS, files_per_batch).drop("arrived_at")
+    _windows(readings, closing.mean_levels(marker), output, ended, markers_close=True)
 
 
 def _settle(spark: SparkSession, output: str, queries: list, read, ended: int) -> None:
@@ -238,6 +252,8 @@ STREAM_JOBS.update({
     "interval_join_stream": _pair_stream,
     "purchase_journeys": _journey_stream,
     "late_drop_count_stream": _late_drop_stream,
+    "marker_closed_windows_stream": _marker_stream,
+    "hourly_mean_levels": _level_stream,
     "delayed_emit_stream": _delayed_stream,
     # The input is the folder of the partitioned feed.
     "custom_sensor_source": _feed_readings,
