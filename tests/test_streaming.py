@@ -8,9 +8,13 @@ import datetime
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.sources.custom import SensorFeedSource
+from tidemark.sources.parts import TextPartWriter
 from tidemark.sources.tables import PAGE_VIEWS, SENSOR_LINES, SENSOR_READINGS
 from tidemark.sources.text import read_text_folder
 from tidemark.streaming import ingest, tables
@@ -190,6 +194,58 @@ def test_feed_source_replays_partitions(spark):
     assert batch.count() == 41
 
 
+def _feed_file(path, seqs, mtime):
+    """One file of a feed partition, with several row groups, of a given age."""
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    table = pa.table({"seq": seqs, "id": ["s"] * len(seqs), "ts": [1000 * i for i in seqs],
+                      "vc": pa.array([1] * len(seqs), pa.int32()), "arrived_at": [_at(i) for i in seqs]})
+    pq.write_table(table, path, row_group_size=3)
+    os.utime(path, (mtime, mtime))
+
+
+def test_feed_files_in_any_order_under_a_row_limit(spark, tmp_path):
+    """An older file that appears later shifts no position, also across a restart."""
+    spark.dataSource.register(SensorFeedSource)
+    feed, sizes = str(tmp_path / "feed"), []
+    steps = [[("p=0/b", range(10, 20), 2000), ("p=1/a", range(100, 104), 2000)],
+             [("p=0/a", range(0, 10), 1000), ("p=2/a", range(200, 207), 500)], [], [("p=0/c", range(30, 31), 1)]]
+    for files in steps:
+        for name, seqs, mtime in files:
+            _feed_file(f"{feed}/{name}.parquet", list(seqs), mtime)
+        stream = spark.readStream.format("sensor_feed").option("log", str(tmp_path / "log")) \
+            .option("maxRowsPerPartition", 4).load(feed)
+        q = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck")) \
+            .start(str(tmp_path / "out"))
+        q.processAllAvailable()
+        sizes += [p.numInputRows for p in q.recentProgress]
+        q.stop()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(r.seq for r in got.collect()) == [*range(20), 30, *range(100, 104), *range(200, 207)]
+    assert 0 < max(sizes) <= 3 * 4
+    with pytest.raises(Exception, match="log"):
+        spark.readStream.format("sensor_feed").load(feed).writeStream.format("noop") \
+            .option("checkpointLocation", str(tmp_path / "ck2")).start().processAllAvailable()
+
+
+def _texts(*columns):
+    return iter([pa.RecordBatch.from_arrays([pa.array(c, pa.string())], ["value"]) for c in columns])
+
+
+def test_parts_stay_under_their_limit_and_appear_once(tmp_path):
+    lines = ["é" * (i % 7) for i in range(200)] + [None, "x" * 90, "end"]
+    writer = TextPartWriter(str(tmp_path), 50)
+    first, repeated = (writer.write(_texts(lines[:120], [], lines[120:])) for _ in range(2))
+    assert not list(tmp_path.glob("part-*"))                       # nothing is visible before the commit
+    writer.commit([first, None], 3)
+    parts = sorted(tmp_path.glob("part-*"))
+    assert "".join(p.read_text() for p in parts) == "".join(f"{line or ''}\n" for line in lines)
+    assert [p.stat().st_size for p in parts if p.stat().st_size > 50] == [91]     # the long line, alone
+    # The micro-batch is repeated, after a stop between listing and naming its parts.
+    parts[0].rename(tmp_path / first.parts[0])
+    writer.commit([repeated], 3)
+    assert sorted(tmp_path.glob("part-*")) == parts and not list(tmp_path.glob("_hidden/*"))
+
+
 def test_snapshots_give_the_same_tables(spark, monkeypatch):
     """With a snapshot after every batch, merges and reads use the snapshots
     and still give the same totals across a restart."""

@@ -1,137 +1,168 @@
 """A user-defined, partitioned and replayable source for the sensor feed.
 
-The feed is a set of partition logs, like the partitions of a message bus:
-``<feed>/p=<n>/`` holds Parquet files, appended one after another, each
-with ``seq, id, ts, vc, arrived_at`` rows in arrival order.  A position in a
-partition is the number of its rows already consumed, so an offset is one
-position per partition and a partition can be replayed from any recorded
-position.  Planning reads only Parquet footers (row counts); the rows are
-read by the executors, one task per partition and batch.
+The feed is a set of partitions, like those of a message bus: ``<feed>/p=<n>/`` holds
+Parquet files with ``seq, id, ts, vc, arrived_at`` rows.  A stream keeps a numbered log of
+the files that it has found, each with the position of its first row in its partition.
+Files may appear in any order: a new one always goes to the end of the log, whatever its
+name or time, so positions never shift.  An offset is one position for each partition, and any
+part of a partition can be read again from its position.  Only new files are looked at
+when a micro-batch is planned; executors read the rows, one task for each piece of a file.
 
 Register with ``spark.dataSource.register(SensorFeedSource)`` and read with
-``spark.readStream.format("sensor_feed").load(feed_folder)``.
+``spark.readStream.format("sensor_feed").option("log", folder).load(feed)``.  The log
+belongs to one query, like its checkpoint.  ``maxRowsPerPartition`` limits a micro-batch.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql.datasource import (DataSource, DataSourceReader,
                                     DataSourceStreamReader, InputPartition)
 
+from tidemark.sources.files import filesystem, write_whole
+
 # Readers run in Python workers; ship this module by value so executors
 # need only pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCHEMA = "seq bigint, id string, ts bigint, vc int, arrived_at timestamp, event_time timestamp"
+COLUMNS = ["seq", "id", "ts", "vc", "arrived_at"]
 
 
-def _filesystem(feed: str):
-    """The filesystem and root path of the feed (local, HDFS, S3, ...)."""
-    from pyarrow import fs
-    if "://" not in feed and not feed.startswith("file:"):
-        return fs.LocalFileSystem(), feed
-    if feed.startswith("file:") and not feed.startswith("file://"):
-        feed = "file://" + feed[len("file:"):]
-    return fs.FileSystem.from_uri(feed)
-
-
-def _partition_files(feed: str) -> dict[str, list[str]]:
-    """Each partition's Parquet files in append (modification time) order."""
+def _found_files(feed: str) -> list[tuple[str, str]]:
+    """``(partition, path)`` of all Parquet files, oldest first."""
     from pyarrow import fs
-    filesystem, root = _filesystem(feed)
-    out: dict[str, list[str]] = {}
-    for entry in filesystem.get_file_info(fs.FileSelector(root)):
-        name = entry.base_name
-        if entry.type != fs.FileType.Directory or not name.startswith("p="):
-            continue
-        files = [f for f in filesystem.get_file_info(fs.FileSelector(entry.path))
-                 if f.base_name.endswith(".parquet") and not f.base_name.startswith((".", "_"))]
-        files.sort(key=lambda f: (f.mtime_ns or 0, f.base_name))
-        out[name[2:]] = [f.path for f in files]
-    return dict(sorted(out.items()))
+    files, root = filesystem(feed)
+    found = []
+    for entry in files.get_file_info(fs.FileSelector(root)):
+        if entry.type == fs.FileType.Directory and entry.base_name.startswith("p="):
+            found += [(f.mtime_ns or 0, f.path, entry.base_name[2:])
+                      for f in files.get_file_info(fs.FileSelector(entry.path))
+                      if f.base_name.endswith(".parquet") and not f.base_name.startswith((".", "_"))]
+    return [(partition, path) for _, path, partition in sorted(found)]
 
 
 def _open(feed: str, path: str):
     import pyarrow.parquet as pq
-    filesystem, _ = _filesystem(feed)
-    return pq.ParquetFile(filesystem.open_input_file(path))
-
+    return pq.ParquetFile(filesystem(feed)[0].open_input_file(path))
 
-def _row_counts(feed: str, files: list[str]) -> list[int]:
-    return [_open(feed, f).metadata.num_rows for f in files]
 
+class FilePiece(InputPartition):
+    """Rows ``[start, end)`` of one file."""
 
-class FeedSlice(InputPartition):
-    """Rows ``[start, end)`` of one partition log."""
+    def __init__(self, feed: str, path: str, start: int, end: int):
+        self.feed, self.path, self.start, self.end = feed, path, start, end
 
-    def __init__(self, feed: str, partition: str, files: list[str], start: int, end: int):
-        self.feed, self.partition, self.files = feed, partition, files
-        self.start, self.end = start, end
 
-
-def _read_slice(part: FeedSlice):
-    """Arrow batches of the slice's rows, stamped with their event time."""
+def _read_piece(piece: FilePiece):
+    """Arrow batches of the piece's rows, stamped with their event time.  Row groups
+    outside the piece are not read."""
     import pyarrow as pa
     import pyarrow.compute as pc
     utc = pa.timestamp("us", tz="UTC")
-    pos = 0
-    for f in part.files:
-        meta = _open(part.feed, f)
-        n = meta.metadata.num_rows
-        lo, hi = max(part.start - pos, 0), min(part.end - pos, n)
-        pos += n
-        if lo < hi:
-            t = meta.read(columns=["seq", "id", "ts", "vc", "arrived_at"]).slice(lo, hi - lo)
-            arrived = t.column("arrived_at")
-            if arrived.type.tz is None:
-                # Spark stores instants as UTC values without a zone.
-                arrived = arrived.cast(pa.timestamp("us")).cast(utc)
-            ts = t.column("ts").cast(pa.int64())
-            stamp = pc.multiply(ts, 1000).cast(pa.timestamp("us")).cast(utc)
-            table = pa.table({"seq": t.column("seq").cast(pa.int64()),
-                              "id": t.column("id").cast(pa.string()),
-                              "ts": ts, "vc": t.column("vc").cast(pa.int32()),
-                              "arrived_at": arrived.cast(utc), "event_time": stamp})
-            yield from table.to_batches()
-        if pos >= part.end:
-            break
+    file, at = _open(piece.feed, piece.path), 0
+    for group in range(file.metadata.num_row_groups):
+        rows = file.metadata.row_group(group).num_rows
+        lo, hi = max(piece.start - at, 0), min(piece.end - at, rows)
+        at += rows
+        if lo >= hi:
+            continue
+        t = file.read_row_group(group, columns=COLUMNS).slice(lo, hi - lo)
+        arrived = t.column("arrived_at")
+        if arrived.type.tz is None:
+            # Spark stores instants as UTC values without a zone.
+            arrived = arrived.cast(pa.timestamp("us")).cast(utc)
+        ts = t.column("ts").cast(pa.int64())
+        stamp = pc.multiply(ts, 1000).cast(pa.timestamp("us")).cast(utc)
+        yield from pa.table({"seq": t.column("seq").cast(pa.int64()), "id": t.column("id").cast(pa.string()),
+                             "ts": ts, "vc": t.column("vc").cast(pa.int32()),
+                             "arrived_at": arrived.cast(utc), "event_time": stamp}).to_batches()
+
+
+class FeedLog:
+    """The files of a feed in the order in which a query found them.
+
+    Entry ``N`` of the log names new files with their rows, and how far the query may read.
+    """
+
+    def __init__(self, feed: str, folder: str):
+        from pyarrow import fs
+        self.feed, self.known = feed, set()
+        self.files: dict[str, list[tuple[str, int, int]]] = {}       # path, first row, row after the last
+        self.disk, self.folder = filesystem(folder)
+        self.disk.create_dir(self.folder, recursive=True)
+        entries = self.disk.get_file_info(fs.FileSelector(self.folder))
+        self.entries, self.end = 0, {}
+        for entry in sorted(e.path for e in entries if e.base_name.endswith(".json")):
+            with self.disk.open_input_stream(entry) as stream:
+                self._apply(json.loads(stream.read()))
+
+    def _apply(self, entry: dict) -> None:
+        for partition, path, rows in entry["files"]:
+            listed = self.files.setdefault(partition, [])
+            first = listed[-1][2] if listed else 0
+            listed.append((path, first, first + rows))
+            self.known.add(path)
+        self.end = entry["end"]
+        self.entries += 1
+
+    def advance(self, most: int | None) -> dict[str, int]:
+        """Log what is new, and return the positions up to which to read: at most
+        ``most`` rows of each partition beyond the last ones."""
+        files = [(partition, path, _open(self.feed, path).metadata.num_rows)
+                 for partition, path in _found_files(self.feed) if path not in self.known]
+        sizes = {p: listed[-1][2] for p, listed in self.files.items()}
+        for partition, _, rows in files:
+            sizes[partition] = sizes.get(partition, 0) + rows
+        end = {p: size if most is None else min(size, self.end.get(p, 0) + most) for p, size in sizes.items()}
+        if files or end != self.end:
+            entry = {"files": files, "end": end}
+            write_whole(self.disk, f"{self.folder}/{self.entries:012d}.json", json.dumps(entry).encode())
+            self._apply(entry)
+        return dict(end)
+
+    def pieces(self, start: dict, end: dict) -> list[FilePiece]:
+        return [FilePiece(self.feed, path, max(int(start.get(p, 0)) - first, 0), min(int(end[p]), last) - first)
+                for p in sorted(end) for path, first, last in self.files.get(p, [])
+                if first < int(end[p]) and last > int(start.get(p, 0))]
 
 
 class SensorFeedStreamReader(DataSourceStreamReader):
-    def __init__(self, feed: str):
-        self.feed = feed
+    def __init__(self, feed: str, log: str, most: int | None):
+        self.log, self.most = FeedLog(feed, log), most
 
     def initialOffset(self) -> dict:
-        return {p: 0 for p in _partition_files(self.feed)}
+        return {}
 
     def latestOffset(self) -> dict:
-        return {p: sum(_row_counts(self.feed, files))
-                for p, files in _partition_files(self.feed).items()}
+        return self.log.advance(self.most)
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        files = _partition_files(self.feed)
-        return [FeedSlice(self.feed, p, files[p], int(start.get(p, 0)), int(end[p]))
-                for p in sorted(end) if int(end[p]) > int(start.get(p, 0))]
+        return self.log.pieces(start, end)
 
-    def read(self, partition: FeedSlice):
-        return _read_slice(partition)
+    def read(self, partition: FilePiece):
+        return _read_piece(partition)
 
     def commit(self, end: dict) -> None:
         """Positions are kept in the query checkpoint; nothing to release."""
 
+    def __getstate__(self) -> dict:
+        return {}              # tasks only read the pieces that they are given
+
 
 class SensorFeedReader(DataSourceReader):
     def __init__(self, feed: str):
         self.feed = feed
 
     def partitions(self) -> list[InputPartition]:
-        return [FeedSlice(self.feed, p, files, 0, sum(_row_counts(self.feed, files)))
-                for p, files in _partition_files(self.feed).items()]
+        return [FilePiece(self.feed, path, 0, _open(self.feed, path).metadata.num_rows)
+                for _, path in _found_files(self.feed)]
 
-    def read(self, partition: FeedSlice):
-        return _read_slice(partition)
+    def read(self, partition: FilePiece):
+        return _read_piece(partition)
 
 
 class SensorFeedSource(DataSource):
@@ -148,4 +179,7 @@ class SensorFeedSource(DataSource):
         return SensorFeedReader(self.options["path"])
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return SensorFeedStreamReader(self.options["path"])
+        if "log" not in self.options:
+            raise ValueError("a stream of the sensor feed needs the option log: a folder of its own")
+        most = self.options.get("maxRowsPerPartition")
+        return SensorFeedStreamReader(self.options["path"], self.options["log"], int(most) if most else None)

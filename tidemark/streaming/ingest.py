@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.time import event_time
 from tidemark.operators import records
+from tidemark.sources.parts import GIB, TextParts
 from tidemark.sources.tables import PAGE_VIEWS, SENSOR_LINES, SENSOR_READINGS
 
 LANDING_LINES = T.StructType([
@@ -121,7 +122,6 @@ def ingest_page_views(spark: SparkSession, landing: str, accepted: str, quaranti
 
 # Part files roll at 15 minutes of age, 5 minutes without input, or 1 GiB.
 ROLL_INTERVAL = "5 minutes"
-BYTES_PER_PART = 1 << 30
 
 
 def reading_line(df: DataFrame) -> DataFrame:
@@ -133,23 +133,19 @@ def reading_line(df: DataFrame) -> DataFrame:
 
 
 def rolling_text_sink(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                      files_per_batch: int = 2, approx_line_bytes: int = 40,
+                      files_per_batch: int = 2, max_bytes: int = GIB,
                       trigger: dict | None = None) -> list[StreamingQuery]:
-    """Write landed readings as UTF-8 text lines into part files.
-
-    Spark's file sink closes every part at the end of its micro-batch and
-    publishes it through the commit log, so a part is open at most one
-    trigger interval: a 5-minute processing-time trigger bounds both the age
-    (under 15 minutes) and the idle time (under 5 minutes) of an open part,
-    and ``maxRecordsPerFile`` caps a part below 1 GiB.  Readers that go
-    through the commit log see only committed parts.
+    """Write landed readings as UTF-8 text lines into part files of at most ``max_bytes``.
+
+    Every part is closed and published at the end of its micro-batch (see
+    :mod:`tidemark.sources.parts`), so a 5-minute processing-time trigger bounds both the
+    age (under 15 minutes) and the idle time (under 5 minutes) of an open part.
     """
     readings = drop_redelivered(read_landing(spark, landing, SENSOR_READINGS, files_per_batch),
                                 ["seq"])
-    max_records = max(1, BYTES_PER_PART // approx_line_bytes)
-    return [start_sink(reading_line(readings), output, f"{checkpoint}/text", fmt="text",
-                   trigger=trigger or {"processingTime": ROLL_INTERVAL},
-                   options={"maxRecordsPerFile": str(max_records)})]
+    spark.dataSource.register(TextParts)
+    return [start_sink(reading_line(readings), output, f"{checkpoint}/text", fmt="text_parts",
+                       trigger=trigger or {"processingTime": ROLL_INTERVAL}, options={"maxBytes": str(max_bytes)})]
 
 
 def read_committed_text(spark: SparkSession, output: str) -> DataFrame:
@@ -170,7 +166,7 @@ def ingest_sensor_feed(spark: SparkSession, feed: str, output: str, checkpoint:
     """
     from tidemark.sources.custom import SensorFeedSource
     spark.dataSource.register(SensorFeedSource)
-    feed_rows = spark.readStream.format("sensor_feed").load(feed)
+    feed_rows = spark.readStream.format("sensor_feed").option("log", f"{checkpoint}/feed_log").load(feed)
     kept = drop_redelivered(feed_rows, ["seq"]).select(
         "seq", "id", "ts", "vc", "event_time")
     return start_sink(kept, output, f"{checkpoint}/feed", trigger={"processingTime": "1 second"})

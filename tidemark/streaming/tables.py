@@ -357,8 +357,8 @@ def current_sensor_levels(spark: SparkSession, feed: str, table: str, checkpoint
     Read the table with :func:`read_sensor_levels`.
     """
     spark.dataSource.register(SensorFeedSource)
-    readings = spark.readStream.format("sensor_feed").load(feed).select("seq", "id", "ts", "vc") \
-        .dropDuplicates(["seq"])
+    readings = spark.readStream.format("sensor_feed").option("log", f"{checkpoint}/feed_log").load(feed) \
+        .select("seq", "id", "ts", "vc").dropDuplicates(["seq"])
     newest = F.max("newest").alias("newest")
 
     def step(batch: DataFrame, batch_id: int) -> None:
