@@ -83,7 +83,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1.0,), share: float = 1.0,
     """
     docs = docs.drop("source_size", "target", "taken") \
         .withColumn("size", F.coalesce(F.col("size"), F.lit(0)).cast("long"))
-    spark = docs.sparkSession
+    spark, asked = docs.sparkSession, docs.columns
+    # Further columns travel in one of their own, so that no name is taken.
+    further = [c for c in asked if c not in ("doc_id", "source", "size")]
+    docs = docs.select("doc_id", "source", "size", F.struct(
+        F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in further]).alias("_further"))
     rows = docs.groupBy("source").agg(F.sum("size").alias("size")).collect()
     rows.sort(key=lambda r: (r.source is None, (r.source or "").encode()))
     sizes = [int(r["size"]) for r in rows]
@@ -117,4 +121,5 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1.0,), share: float = 1.0,
     return placed.join(
         cells.withColumnRenamed("source", "_source").withColumnRenamed("_shard", "_cell"),
         F.col("source").eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_cell"))) \
-        .select(*docs.columns, "source_size", "target", taken.cast("long").alias("taken"))
+        .select(*[F.col(f"_further.`{c}`").alias(c) if c in further else F.col(c) for c in asked],
+                "source_size", "target", taken.cast("long").alias("taken"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from base64 import b32decode
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ CHUNK = 8_192            # bytes of a transfer chunk
 RECORDS = 2_000          # in one archive: at most 64 MiB, read as one row
 REVISIT_FROM = 1_000     # shorter payloads are always stored
 
+PAGES = ("response", "revisit", "continuation")
 _END = b"\r\n\r\n"
 
 
@@ -107,7 +109,9 @@ def _record(kind: str, name: str, fields: dict[str, str], block: bytes) -> bytes
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The pages of the archives at ``path``: ``record_id``, ``url``,
     ``record_type`` (``response`` or ``revisit``), ``refers_to`` (record id),
-    ``payload`` (null for a revisit), ``payload_bytes`` and ``payload_digest``.
+    ``payload`` (null for a revisit), ``payload_bytes`` (null for a revisit that doesn't
+    state it) and ``payload_digest``.  Archives may be compressed as a whole, record by record
+    or not at all.  Records that hold no page, such as requests and metadata, are passed over.
 
     A response whose segments are missing or don't add up to the stated length,
     or whose framing or digest is wrong, fails the job.
@@ -130,35 +134,68 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         "payload binary, payload_bytes long, payload_digest string")
 
 
+def _members(content: memoryview) -> Iterator[bytes]:
+    """The parts of an archive that are compressed by themselves, often one for each
+    record; an archive that isn't compressed is one part."""
+    if bytes(content[:2]) != b"\x1f\x8b":
+        yield bytes(content)
+        return
+    at = 0
+    while at < len(content):
+        member, out = zlib.decompressobj(31), []
+        while not member.eof:
+            if at >= len(content):
+                raise ValueError("the archive ends within a record")
+            piece = content[at:at + (1 << 16)]
+            out.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        yield b"".join(out)
+
+
+def _hex_digest(field: str) -> str | None:
+    """The SHA-1 in hexadecimal; archives state it so or in base 32."""
+    kind, _, digest = field.rpartition(":")
+    if kind not in ("", "sha1"):
+        return None
+    return (b32decode(digest).hex() if len(digest) == 32 else digest.lower()) or None
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["record_id", "url", "record_type", "refers_to", "digest", "segment", "origin", "total",
              "block"]
     types = [pa.string()] * 5 + [pa.int32(), pa.string(), pa.int64(), pa.binary()]
+    rows, size = [], 0
+
+    def flush() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
     for batch in batches:
         for content in batch.column(0):
-            data = zlib.decompress(content.as_buffer(), 31) if len(content.as_buffer()) else b""
-            at, rows, size = 0, [], 0
-            while at < len(data):
-                body = data.index(_END, at) + 4
-                lines = data[at:body - 4].decode().split("\r\n")
-                head = dict(line.split(": ", 1) for line in lines[1:])
-                end = body + int(head["Content-Length"])
-                if not lines[0].startswith("WARC/") or data[end:end + 4] != _END:
-                    raise ValueError(f"no WARC record at byte {at}")
-                strip = lambda name: head[name].strip("<>") if name in head else None
-                number = lambda name: int(head[name]) if name in head else None
-                rows.append((strip("WARC-Record-ID"), head.get("WARC-Target-URI"), head["WARC-Type"],
-                             strip("WARC-Refers-To"),
-                             head.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None,
-                             number("WARC-Segment-Number"),
-                             strip("WARC-Segment-Origin-ID") or strip("WARC-Record-ID"),
-                             number("WARC-Segment-Total-Length"), data[body:end]))
-                size += end - body
-                at = end + 4
-                if size > 1 << 23 or at >= len(data):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                    rows, size = [], 0
+            for data in _members(memoryview(content.as_buffer())):
+                at = 0
+                while at < len(data):
+                    body = data.index(_END, at) + 4
+                    version, *lines = data[at:body - 4].decode(errors="replace").split("\r\n")
+                    head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+                    end = body + int(head["content-length"])
+                    if not version.startswith("WARC/") or data[end:end + 4] != _END:
+                        raise ValueError(f"no WARC record at byte {at}")
+                    at = end + 4
+                    if head["warc-type"] not in PAGES:
+                        continue
+                    strip = lambda name: head[name].strip("<>") if name in head else None
+                    number = lambda name: int(head[name]) if name in head else None
+                    rows.append((strip("warc-record-id"), strip("warc-target-uri"), head["warc-type"],
+                                 strip("warc-refers-to"), _hex_digest(head.get("warc-payload-digest", "")),
+                                 number("warc-segment-number"),
+                                 strip("warc-segment-origin-id") or strip("warc-record-id"),
+                                 number("warc-segment-total-length"), data[body:end]))
+                    size += end - body
+                    if size > 1 << 23:
+                        yield flush()
+                        rows, size = [], 0
+    if rows:
+        yield flush()
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +208,14 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 raise ValueError(f"{name}: segments of {len(block)} bytes, {total} stated")
             head, _, body = block.partition(_END)
             if kind == "revisit":
-                size = int(re.search(rb"(?im)^content-length: *(\d+)", head)[1])
+                size = re.search(rb"(?im)^content-length: *(\d+)", head)
+                size = int(size[1]) if size else None
                 rows.append((name, url, kind, refers, None, size, digest))
                 continue
             payload = dechunk(body) if re.search(rb"(?im)^transfer-encoding: *chunked", head) else body
             found = hashlib.sha1(payload).hexdigest()
-            if digest and digest != found:
+            # Some archives state the digest of the body as it was sent.
+            if digest and digest not in (found, hashlib.sha1(body).hexdigest()):
                 raise ValueError(f"{name}: payload digest {found}, {digest} stated")
             rows.append((name, url, kind, refers, payload, len(payload), found))
         types = [pa.string()] * 4 + [pa.binary(), pa.int64(), pa.string()]
