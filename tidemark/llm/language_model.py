@@ -1,9 +1,10 @@
 """Masked pseudo-likelihood of documents under a bidirectional window network.
 
-The network hides a word and predicts it from the two words on either side.  It
-predicts the word's class; within a class, a word is as likely as it is frequent
-in the whole corpus.  The sum of these conditional log-probabilities scores a
-document: low per word means text unlike the corpus.
+The network hides a word and predicts it from the two words on either side: first its
+class, then the word within the class, in steps that each choose one half of the words
+left.  Without context a step follows the words' counts in the corpus, and the context shifts
+it.  The sum of these conditional log-probabilities scores a document: low per word means
+text unlike the corpus.
 
 The counts cover every word of every document.  The network starts from a bounded sample
 and is then refined on every word of all documents: every task trains a copy on its share, and
@@ -30,22 +31,27 @@ HIDDEN = 32
 SIDES = (-2, -1, 1, 2)
 SAMPLE = 400             # documents that the network starts from
 PART = 1 << 14           # parameters that travel together
+TRAINED = ("embed", "mix", "hidden_bias", "output", "bias", "steps")
 
 
 @dataclass
 class WindowModel:
-    """``embed`` has a last row of zeros, for places outside the text."""
+    """``embed`` has a last row of zeros, for places outside the text.  ``turns`` tells for each
+    step towards a word which half it is in (1 or -1; 0 after the last step), and
+    ``odds`` the log-odds of that half by count."""
 
     embed: np.ndarray
     mix: np.ndarray
     hidden_bias: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    steps: np.ndarray
     word_class: np.ndarray
-    within: np.ndarray
+    turns: np.ndarray
+    odds: np.ndarray
 
     def weights(self) -> list[np.ndarray]:
-        return [self.embed, self.mix, self.hidden_bias, self.output, self.bias]
+        return [getattr(self, name) for name in TRAINED]
 
 
 def train(docs: DataFrame, seed: int = 0) -> WindowModel:
@@ -96,14 +102,32 @@ def _start(counts: np.ndarray, rng: np.random.Generator) -> WindowModel:
     upto = np.cumsum(share[order])
     word_class = np.empty(WORDS, np.int64)
     word_class[order] = np.minimum((upto - share[order]) / upto[-1] * CLASSES, CLASSES - 1)
+    turns, odds = _halves(counts + 1, order, np.searchsorted(word_class[order], np.arange(CLASSES + 1)))
     in_class = np.bincount(word_class, counts + 1, CLASSES)
     embed = rng.normal(0, 0.3, (WORDS + 1, SIZE)).astype(np.float32)
     embed[-1] = 0
     return WindowModel(
         embed, rng.normal(0, 0.2, (len(SIDES) * SIZE, HIDDEN)).astype(np.float32),
         np.zeros(HIDDEN, np.float32), rng.normal(0, 0.1, (HIDDEN, CLASSES)).astype(np.float32),
-        np.log(np.maximum(in_class, 1) / max(in_class.sum(), 1)).astype(np.float32), word_class,
-        np.log((counts + 1) / in_class[word_class]))
+        np.log(np.maximum(in_class, 1) / max(in_class.sum(), 1)).astype(np.float32),
+        np.zeros((HIDDEN, turns.shape[1]), np.float32), word_class, turns, odds)
+
+
+def _halves(counts: np.ndarray, order: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``turns`` and ``odds`` of every word; class ``c`` holds the words
+    ``order[begin[c]:begin[c + 1]]``, and each step halves their number."""
+    depth = max(int(np.diff(begin).max()) - 1, 1).bit_length()
+    turns, odds = np.zeros((WORDS, depth), np.float32), np.zeros((WORDS, depth), np.float32)
+    waiting = [(lo, hi, 0) for lo, hi in zip(begin[:-1], begin[1:])]
+    while waiting:
+        lo, hi, step = waiting.pop()
+        if hi - lo > 1:
+            middle = (lo + hi) // 2
+            left, right = order[lo:middle], order[middle:hi]
+            turns[left, step], turns[right, step] = 1, -1
+            odds[order[lo:hi], step] = np.log(counts[left].sum() / counts[right].sum())
+            waiting += [(lo, middle, step + 1), (middle, hi, step + 1)]
+    return turns, odds
 
 
 def _windows(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,18 +152,27 @@ def _class_scores(model: WindowModel, context: np.ndarray
     return inputs, hidden, raw - np.log(np.exp(raw).sum(axis=1, keepdims=True))
 
 
+def _step_scores(model: WindowModel, hidden: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The turns towards each word, and the log-odds of each."""
+    turns = model.turns[codes]
+    return turns, turns * (model.odds[codes] + hidden @ model.steps)
+
+
 def _descend(model: WindowModel, codes: np.ndarray, context: np.ndarray, rate: float) -> None:
-    """Gradient descent on the classes of ``codes``, 2,048 words at a time."""
+    """Gradient descent on the classes and steps of ``codes``, 2,048 words at a time."""
     for lo in range(0, len(codes), 2048):
-        around = context[lo:lo + 2048]
+        around, words = context[lo:lo + 2048], codes[lo:lo + 2048]
         inputs, hidden, scores = _class_scores(model, around)
         error = np.exp(scores)
-        error[np.arange(len(around)), model.word_class[codes[lo:lo + 2048]]] -= 1
+        error[np.arange(len(around)), model.word_class[words]] -= 1
         error *= rate / len(around)
-        back = (error @ model.output.T) * (hidden > 0)
+        turns, sure = _step_scores(model, hidden, words)
+        missed = turns * (-rate / len(around)) / (1 + np.exp(np.minimum(sure, 80)))
+        back = (error @ model.output.T + missed @ model.steps.T) * (hidden > 0)
         flow = (back @ model.mix.T).reshape(-1, SIZE)
         model.output -= hidden.T @ error
         model.bias -= error.sum(axis=0)
+        model.steps -= hidden.T @ missed
         model.mix -= inputs.T @ back
         model.hidden_bias -= back.sum(axis=0)
         # A word's embedding sees few windows of a batch, so it takes longer steps.
@@ -149,9 +182,21 @@ def _descend(model: WindowModel, codes: np.ndarray, context: np.ndarray, rate: f
         model.embed[-1] = 0
 
 
+def _log_probs(model: WindowModel, codes: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """The log-probability of each word given those around it."""
+    each = np.empty(len(codes))
+    for at in range(0, len(codes), 8192):
+        words = codes[at:at + 8192]
+        _, hidden, scores = _class_scores(model, context[at:at + 8192])
+        turns, sure = _step_scores(model, hidden, words)
+        each[at:at + 8192] = scores[np.arange(len(words)), model.word_class[words]] \
+            - (np.logaddexp(0, -sure) * np.abs(turns)).sum(axis=1)
+    return each
+
+
 def _refine(model: WindowModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for w in ("embed", "mix", "hidden_bias", "output", "bias"):
+        for w in TRAINED:
             setattr(model, w, getattr(model, w).copy())
         seen = 0
         for batch in batches:
@@ -159,7 +204,7 @@ def _refine(model: WindowModel):
                 codes, context, _ = _windows(batch.column(0).slice(lo, hi - lo))
                 _descend(model, codes, context, 0.2)
                 seen += len(codes)
-        flat = np.concatenate([w.ravel() for w in model.weights()]).astype(np.float64) * seen
+        flat = np.concatenate([w.ravel() for w in model.weights()])
         for part, lo in enumerate(range(0, len(flat), PART)):
             yield _part(part, seen, flat[lo:lo + PART])
     return run
@@ -172,12 +217,12 @@ def _part(part: int, weight: float, sums: np.ndarray) -> pa.RecordBatch:
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the copies of each part as they stream by."""
+    """Add up the copies of each part, times their words, as they stream by."""
     totals: dict[int, tuple[float, np.ndarray]] = {}
     for batch in batches:
         for row in batch.to_pylist():
             weight, sums = totals.get(row["part"], (0.0, 0.0))
-            totals[row["part"]] = (weight + row["weight"], sums + np.frombuffer(row["sums"]))
+            totals[row["part"]] = (weight + row["weight"], sums + row["weight"] * np.frombuffer(row["sums"], np.float32).astype(float))
     for part, (weight, sums) in totals.items():
         yield _part(part, weight, sums)
 
@@ -191,12 +236,7 @@ def score(docs: DataFrame, model: WindowModel) -> DataFrame:
             for lo, hi in slices(batch.column(1), 1 << 20):
                 part = batch.slice(lo, hi - lo)
                 codes, context, first = _windows(part.column(1))
-                each = model.within[codes]
-                for at in range(0, len(codes), 8192):
-                    scores = _class_scores(model, context[at:at + 8192])[2]
-                    each[at:at + 8192] += scores[np.arange(len(scores)),
-                                                 model.word_class[codes[at:at + 8192]]]
-                upto = np.concatenate([[0.0], np.cumsum(each)])
+                upto = np.concatenate([[0.0], np.cumsum(_log_probs(model, codes, context))])
                 total, n = upto[first[1:]] - upto[first[:-1]], np.diff(first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(n, pa.int64()), pa.array(total),
