@@ -31,6 +31,7 @@ HIDDEN = 32
 SIDES = (-2, -1, 1, 2)
 SAMPLE = 400             # documents that the network starts from
 PART = 1 << 14           # parameters that travel together
+SLICE = 64               # rows multiplied at once
 TRAINED = ("embed", "mix", "hidden_bias", "output", "bias", "steps")
 
 
@@ -143,11 +144,33 @@ def _windows(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, context, first
 
 
+def _slices(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``x`` as a stack of ``SLICE`` rows each, and the rows left over."""
+    whole = len(x) - len(x) % SLICE
+    return x[:whole].reshape(-1, SLICE, x.shape[1]), x[whole:]
+
+
+def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights`` for many rows and small weights.
+
+    In one piece, the product would be large enough for several threads, which then wait
+    for each other longer than they work.
+    """
+    stack, rest = _slices(x)
+    return np.concatenate([(stack @ weights).reshape(-1, weights.shape[1]), rest @ weights])
+
+
+def _summed(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``x.T @ y``, likewise."""
+    (xs, x_rest), (ys, y_rest) = _slices(x), _slices(y)
+    return (xs.transpose(0, 2, 1) @ ys).sum(axis=0) + x_rest.T @ y_rest
+
+
 def _class_scores(model: WindowModel, context: np.ndarray
                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inputs = model.embed[context].reshape(len(context), len(SIDES) * SIZE)
-    hidden = np.maximum(inputs @ model.mix + model.hidden_bias, 0)
-    raw = hidden @ model.output + model.bias
+    hidden = np.maximum(_times(inputs, model.mix) + model.hidden_bias, 0)
+    raw = _times(hidden, model.output) + model.bias
     raw -= raw.max(axis=1, keepdims=True)
     return inputs, hidden, raw - np.log(np.exp(raw).sum(axis=1, keepdims=True))
 
@@ -155,7 +178,7 @@ def _class_scores(model: WindowModel, context: np.ndarray
 def _step_scores(model: WindowModel, hidden: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The turns towards each word, and the log-odds of each."""
     turns = model.turns[codes]
-    return turns, turns * (model.odds[codes] + hidden @ model.steps)
+    return turns, turns * (model.odds[codes] + _times(hidden, model.steps))
 
 
 def _descend(model: WindowModel, codes: np.ndarray, context: np.ndarray, rate: float) -> None:
@@ -168,12 +191,12 @@ def _descend(model: WindowModel, codes: np.ndarray, context: np.ndarray, rate: f
         error *= rate / len(around)
         turns, sure = _step_scores(model, hidden, words)
         missed = turns * (-rate / len(around)) / (1 + np.exp(np.minimum(sure, 80)))
-        back = (error @ model.output.T + missed @ model.steps.T) * (hidden > 0)
-        flow = (back @ model.mix.T).reshape(-1, SIZE)
-        model.output -= hidden.T @ error
+        back = (_times(error, model.output.T) + _times(missed, model.steps.T)) * (hidden > 0)
+        flow = _times(back, model.mix.T).reshape(-1, SIZE)
+        model.output -= _summed(hidden, error)
         model.bias -= error.sum(axis=0)
-        model.steps -= hidden.T @ missed
-        model.mix -= inputs.T @ back
+        model.steps -= _summed(hidden, missed)
+        model.mix -= _summed(inputs, back)
         model.hidden_bias -= back.sum(axis=0)
         # A word's embedding sees few windows of a batch, so it takes longer steps.
         # Single numbers are subtracted several times faster than rows.
