@@ -245,7 +245,8 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             weight, sums = totals.get(row["part"], (0.0, 0.0))
-            totals[row["part"]] = (weight + row["weight"], sums + row["weight"] * np.frombuffer(row["sums"], np.float32).astype(float))
+            copy = np.frombuffer(row["sums"], np.float32).astype(float)
+            totals[row["part"]] = (weight + row["weight"], sums + row["weight"] * copy)
     for part, (weight, sums) in totals.items():
         yield _part(part, weight, sums)
 
