@@ -70,8 +70,8 @@ def test_alarms_match_a_loop(spark, chunks):
 
 def test_chunks_grow_in_number_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(scan, "ROWS_PER_CHUNK", 50)
-    df = spark.range(5000).select(F.expr("cast(if(id < 4990, 1000000 + pmod(id * 7919, 4990), (id - 4995) * 1000000000) as long)")
-                                  .alias("t"), F.when(F.col("id") == 3, None).otherwise(F.col("id")).alias("seq"))
+    times = "cast(if(id < 4990, 1000000 + pmod(id * 7919, 4990), (id - 4995) * 1000000000) as long)"
+    df = spark.range(5000).select(F.expr(times).alias("t"), F.when(F.col("id") == 3, None).otherwise(F.col("id")).alias("seq"))
     sized = df.select("t", range_chunk(df, "t", 8).alias("c")).groupBy("c").agg(
         F.count("*").alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).orderBy("c").collect()
     assert all(a.hi < b.lo for a, b in zip(sized, sized[1:])) and max(r.n for r in sized) < 120

@@ -100,30 +100,29 @@ def test_parse_and_route(spark):
 # --- ordered scans ------------------------------------------------------------------
 
 def _rolling_fixture(spark):
-    rows = [(0, "sensor_1", BASE + 2000, 20), (1, "sensor_1", BASE + 4000, 50),
-            (2, "sensor_1", BASE + 6000, 50), (3, "sensor_2", BASE + 3000, 10),
-            (4, "sensor_2", BASE + 5000, 30)]
+    rows = [(0, "pier", BASE + 100, 31), (1, "pier", BASE + 900, 12), (2, "dam", BASE + 350, 7),
+            (3, "pier", BASE + 1700, 31), (4, "dam", BASE + 360, 5)]
     return sensors_df(spark, rows)
 
 
 def test_rolling_aggregates(spark):
     df = _rolling_fixture(spark)
-    for kind, want in [("sum", [20, 70, 120, 10, 40]), ("min", [20, 20, 20, 10, 10]),
-                       ("max", [20, 50, 50, 10, 30])]:
+    for kind, want in [("sum", [31, 43, 7, 74, 12]), ("min", [31, 12, 7, 12, 5]),
+                       ("max", [31, 31, 7, 31, 7])]:
         out = running.rolling(df, "id", "seq", "vc", kind, "v", chunks=2)
         got = out.orderBy("seq").collect()
         assert [r.v for r in got] == want
-        assert [r["_first"]["ts"] - BASE for r in got] == [2000, 2000, 2000, 3000, 3000]
+        assert [r["_first"]["ts"] - BASE for r in got] == [100, 100, 350, 100, 350]
     holder = running.running_holder(df, "id", "seq", "vc", chunks=3).orderBy("seq").collect()
     assert [(r.holder.ts - BASE, r.holder.vc) for r in holder] == [
-        (2000, 20), (4000, 50), (6000, 50), (3000, 10), (5000, 30)]
+        (100, 31), (100, 31), (350, 7), (1700, 31), (350, 7)]
 
 
 def test_lane_totals(spark):
     df = _rolling_fixture(spark)
     dealt = running.lanes(df, "seq", 2)
     out = running.running_total(dealt, ["lane"], "seq", "vc", "t").orderBy("seq").collect()
-    assert [(r.lane, r.t) for r in out] == [(0, 20), (1, 50), (0, 70), (1, 60), (0, 100)]
+    assert [(r.lane, r.t) for r in out] == [(0, 31), (1, 12), (0, 38), (1, 43), (0, 43)]
 
 
 def test_count_flush(spark):

@@ -55,7 +55,7 @@ class TextPartWriter(DataSourceStreamArrowWriter):
             while at < len(lines):
                 done = int(ends[at - 1]) if at else 0
                 fit = int(np.searchsorted(ends, done + self.most - size, side="right"))
-                if fit == at and size:
+                if fit <= at and size:
                     out.close()
                     out, size = None, 0
                     continue
