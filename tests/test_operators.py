@@ -7,6 +7,7 @@ negative times and keys that dominate the input.
 from __future__ import annotations
 
 import random
+import re
 import datetime
 
 import pandas as pd
@@ -22,9 +23,11 @@ from tidemark.operators import event_time as et
 from tidemark.operators import joins, reconcile, records, running, text, timers, windows
 from tidemark.operators.lookup import label_by_latest_control
 from tidemark.plans import bus as bus_plans
+from tidemark.plans import clicks
 from tidemark.sources.bus import decode_buy
 from tidemark.operators.scan import Agg, ordered_neighbors, ordered_scan, range_chunk
 from tidemark.plans.lines import route_readings
+from tidemark.sources.tables import PAGE_VIEWS, PURCHASES
 
 SENSORS = "seq long, id string, ts long, vc int"
 BASE = 1607527990000
@@ -372,3 +375,16 @@ def test_quarantine_and_valid_buys_make_up_the_topic(spark, small_dir):
     held = bus_plans.quarantined_buys(spark, small_dir)
     assert held.columns == ["topic", "partition", "offset", "kafka_ts", "value"]
     assert 0 < held.count() == decoded.where("not valid").count()
+
+
+def test_purchases_count_once_for_each_url_they_follow(spark, tmp_path):
+    buys = [(i, "u", 1_000_000 + i, 5) for i in range(3)] + [(3, "u", 1_700_000, 5), (4, "v", 1_000_000, 5)]
+    views = [(i, "u", "/a", 400_000 + 40_000 * i, None) for i in range(16)] \
+        + [(20, "u", "/b", 400_000, None), (21, "u", "/b", 1_100_000, None), (22, "v", "/b", 1_000_000, None),
+           (23, "v", "/b", 1_000_000, None), (24, "v", None, 1_000_000, None)]
+    spark.createDataFrame(buys, PURCHASES).write.parquet(str(tmp_path / "purchases.parquet"))
+    spark.createDataFrame(views, PAGE_VIEWS).write.parquet(str(tmp_path / "page_views.parquet"))
+    top = clicks.top_urls_before_purchase(spark, str(tmp_path))
+    assert [tuple(r) for r in top.collect()] == [(1, "/a", 3), (2, "/b", 3)]
+    # No table of all purchases and URLs is built to tell repeated ones apart.
+    assert not re.search(r"Aggregate \[purchase_id#\d+L?, url#", top._jdf.queryExecution().optimizedPlan().toString())
