@@ -421,6 +421,20 @@ def test_one_label_alone_gives_one_low_score(spark):
     assert {(round(r.score, 9), r.predicted) for r in found} == {(toxicity.UNKNOWN, 0)}
 
 
+def test_all_labelled_texts_that_are_not_fitted_set_the_thresholds(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TOXIC", 20)
+    monkeypatch.setattr(toxicity, "CLEAN", 20)
+    monkeypatch.setattr(toxicity, "STEPS", 1)
+    judged, calibrate = {}, toxicity._calibrate
+    monkeypatch.setattr(toxicity, "_calibrate", lambda model, guessed, raw, toxic, texts, fold: judged.update(
+        toxic=toxic[fold].sum(), texts=texts[fold].sum()) or calibrate(model, guessed, raw, toxic, texts, fold))
+    docs = spark.range(1000).selectExpr("id as doc_id", "concat('word', id, ' text') as text", "'en' as lang",
+                                        "int(id % 2) as toxic")
+    held = docs.where("pmod(xxhash64(text), 5) = 0")
+    toxicity.train(docs, docs.select("doc_id", "toxic"))
+    assert judged == {"toxic": held.where("toxic = 1").count(), "texts": held.count()}
+
+
 def test_long_labelled_texts_set_the_thresholds(spark):
     """Long clean texts, which the network is not fitted on, are not called toxic."""
     rng = random.Random(5)
