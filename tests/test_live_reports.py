@@ -108,6 +108,23 @@ def test_pairs_come_with_the_later_record_and_old_state_is_dropped(spark, tmp_pa
     assert max(kept[3:]) <= max(kept[:3])
 
 
+def _busy_user(spark, tmp_path):
+    """One user with 300 views and 20 purchases within five minutes, and copies of them."""
+    landing = Landing(spark, tmp_path, PAGE_VIEWS, PURCHASES)
+    views, buys = [view(i, "u", 1000 * i) for i in range(1, 301)], [(i, "u", 15_000 * i, 5) for i in range(1, 21)]
+    landing.add(views + views[:9], buys + buys[:9])
+    return reversed(landing.streams())
+
+
+def test_views_of_a_busy_user_are_joined_in_packs(spark, tmp_path):
+    q = joins.purchase_view_pairs_stream(*_busy_user(spark, tmp_path)).writeStream.format("parquet") \
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(str(tmp_path / "out"))
+    q.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).distinct().count() == 20 * 300
+    joined = [s.numRowsTotal for p in q.recentProgress for s in p.stateOperators if "Join" in s.operatorName]
+    assert 0 < max(joined) <= 3                        # one pack of views, and one of purchases in each slot
+
+
 def test_jobs_start_in_a_session_without_the_librarys_settings(spark, tmp_path):
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     plain = spark.newSession()
