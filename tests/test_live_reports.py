@@ -125,6 +125,14 @@ def test_views_of_a_busy_user_are_joined_in_packs(spark, tmp_path):
     assert 0 < max(joined) <= 3                        # one pack of views, and one of purchases in each slot
 
 
+def test_journeys_do_not_spread_out_the_views(spark, tmp_path):
+    near = joins.purchases_with_views_stream(*_busy_user(spark, tmp_path))
+    near.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck")) \
+        .trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
+    found = spark.read.parquet(str(tmp_path / "out")).select("purchase_id", F.size("near").alias("views")).collect()
+    assert sorted(map(tuple, found)) == [(i, 300) for i in range(1, 21)]
+
+
 def test_jobs_start_in_a_session_without_the_librarys_settings(spark, tmp_path):
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     plain = spark.newSession()
