@@ -137,6 +137,16 @@ def test_bucket_merge_restart(spark):
     assert got == [("/a", 0, 3), ("/a", 5000, 1)]
 
 
+def test_bucket_merge_tells_copies_without_a_state_store(spark):
+    w = _work()
+    for i, seqs in enumerate(([5, 9, 9], [9, 7, 5], [12, 7, 5])):
+        _land(spark, [(s, "u", "/a", 1000, _at(0)) for s in seqs], PAGE_VIEWS, f"{w}/in", f"f{i}")
+        queries = tables.bucket_count_merge(spark, f"{w}/in", f"{w}/t", f"{w}/ck")
+        ingest.run_to_end(queries)
+        assert not queries[0].lastProgress.stateOperators
+    assert [r["count"] for r in tables.read_bucket_totals(spark, f"{w}/t").collect()] == [4]
+
+
 def test_text_folder_numbers_lines(spark):
     w = _work()
     os.makedirs(f"{w}/docs/sub")
