@@ -122,6 +122,17 @@ def test_word_count_table_restart(spark):
     assert got == {"a": 2, "b": 2, "c": 1, "": 1}
 
 
+def test_word_counts_are_kept_in_the_table_alone(spark):
+    w = _work()
+    for i in range(3):
+        spark.createDataFrame([("a,b",), (f"a,{i}",)], "value string").coalesce(1).write.text(f"{w}/in/{i}")
+    query, = tables.word_count_table(spark, f"{w}/in", f"{w}/t", f"{w}/ck", files_per_batch=1)
+    ingest.run_to_end([query])
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+    assert {r.word: r["count"] for r in tables.read_word_counts(spark, f"{w}/t").collect()} == \
+        {"a": 6, "b": 3, "0": 1, "1": 1, "2": 1}
+
+
 def test_bucket_merge_restart(spark):
     w = _work()
     rows = [(0, "u", "/a", 1000, _at(0)), (1, "u", "/a", 2000, _at(1)),
