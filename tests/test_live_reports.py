@@ -76,6 +76,17 @@ def test_view_reports_wait_for_their_deadline(spark, tmp_path):
         rows_of_spark(timers.periodic_report(distinct, 1000))
 
 
+def test_view_reports_take_many_users_together(spark, tmp_path):
+    landing, out = Landing(spark, tmp_path, PAGE_VIEWS), str(tmp_path / "out")
+    rows = [view(i, f"u{i % 1000}", -500 + 400 * (i // 1000)) for i in range(3000)]       # from before 1970 on
+    landing.add(rows)
+    query, = settling.periodic_reports(landing.streams()[0], out, str(tmp_path / "ck"), 1000)
+    run_to_end([query])
+    assert 0 < max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]) <= 512
+    found = {(r.username, r.report_at, r.views) for r in settling.read_reports(spark, out, ended=True).collect()}
+    assert found == {(f"u{i}", 500, 3) for i in range(1000)}
+
+
 def test_carts_are_reported_when_both_streams_have_passed_and_withdrawn(spark, tmp_path):
     landing, out = Landing(spark, tmp_path, PAGE_VIEWS, PURCHASES), str(tmp_path / "out")
     steps = [([view(1, "a", 0, "/cart"), view(2, "b", 0, "/cart"), view(3, "b", 10 * MINUTE, "/cart")],
