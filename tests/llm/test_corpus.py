@@ -398,6 +398,29 @@ def test_word_probabilities_add_up_and_follow_the_context():
         assert (chances[0] > 2 * chances[1]) if trained else np.isclose(*chances)
 
 
+def test_embeddings_move_by_all_windows_that_hold_the_word():
+    """Training moves a number by its share in the mean loss, also next to the ends of texts."""
+    texts = pa.array(["amber", "lamp amber", None, "amber lamp glows amber amber", "stone rests by amber lamp"] * 3)
+    codes, context, _ = language_model._windows(texts)
+    model = language_model._start(np.bincount(codes, minlength=language_model.WORDS), np.random.default_rng(0))
+    model.steps += np.random.default_rng(1).normal(0, 0.3, model.steps.shape).astype(np.float32)
+    before = model.embed.copy()
+
+    def loss(word, i, by):
+        model.embed[word, i] = before[word, i] + by
+        found = -language_model._log_probs(model, codes, context).mean()
+        model.embed[word, i] = before[word, i]
+        return found
+
+    amber, lamp = language_model._codes(pa.array(["amber lamp"]))[0]
+    places = [(word, i) for word in (amber, lamp) for i in range(language_model.SIZE)]
+    slopes = [(loss(*place, 0.004) - loss(*place, -0.004)) / 0.008 for place in places]
+    language_model._descend(model, codes, context, 0.01)
+    moved = [(before[place] - model.embed[place]) / (20 * 0.01) for place in places]
+    assert np.abs(slopes).max() > 0.02 and np.allclose(moved, slopes, atol=2e-3)
+    assert not model.embed[-1].any()
+
+
 def test_likelihood_prefers_text_in_order(spark):
     rng = random.Random(10)
     chain = [prose(rng, 2) .replace(" ", "") + str(i) for i in range(40)]
